@@ -1,4 +1,7 @@
-"""Referring to columns by any name, and telling when they hold nothing."""
+"""Naming columns and constants, and telling when a column holds nothing."""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +13,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant_list(values: Iterable, element_type: str) -> Column:
+    """A typed list literal, which may be empty. Unlike `lit`, it is built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def is_missing(field: StructField) -> Column:
     """True for null and NaN. Empty text and fill tokens are values like any other."""
     value = column(field.name)

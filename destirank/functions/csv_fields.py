@@ -4,10 +4,14 @@ Spark's CSV reader repairs broken quoting and its casts accept spaces and suffix
 tell such lines from good ones, so these expressions check the shape first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
+from destirank.functions.columns import constant_list
+
 # Field contents that mean "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -30,8 +34,10 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def null_if_missing(field: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    return F.when(~field.isin(*tokens), field)
+def nulls_for_tokens(fields: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """A list of fields with null in place of every missing-value token."""
+    is_token = constant_list(tokens, "string")
+    return F.transform(fields, lambda field: F.when(~F.array_contains(is_token, field), field))
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:

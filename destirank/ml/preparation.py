@@ -14,17 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from destirank.functions.columns import column, constant_list
+from destirank.functions.numbers import truncated_total, whole_and_millionths
 from destirank.functions.sampling import in_validation_sample
 from destirank.operators.aggregates import value_rows
-from destirank.operators.encoding import replace_with_codes
-from destirank.operators.events import event_counts, value_totals
+from destirank.operators.events import fill_events, value_totals
 from destirank.operators.pivot import MAX_COLUMNS, WideLayout
 from destirank.operators.users import both_cohorts, categorical_columns, clean_users, numeric_columns
 from destirank.runtime.arrays import flat, to_lists
 from destirank.runtime.bounded import collect_bounded, small_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import run_concurrently
-from destirank.schema import ACCOUNT_PARTS, DESTINATION, TOTAL
+from destirank.schema import ACCOUNT_PARTS, DESTINATION, EVENT_COUNT, SECONDS, TOTAL
 from destirank.sources.tables import write_table
 
 _CATALOGUE = (
@@ -48,8 +49,10 @@ class Feature(NamedTuple):
         return self.column_name if self.value is None else f"{self.column_name}={self.value}"
 
 
-def _entry(position: Column, amount: Column) -> Column:
-    return F.struct(position.alias("position"), amount.cast("double").alias("amount"))
+def _place_in(values: Sequence[str], name: str, first: int = 0) -> Column:
+    """The place of column `name` among `values`, counted from `first`; null if it is not there."""
+    found = F.array_position(constant_list(values, "string"), column(name)).cast("int")
+    return F.nullifzero(found) + (first - 1)
 
 
 @dataclass(frozen=True)
@@ -69,18 +72,53 @@ class Preparation:
 
     def country_of(self, code: str) -> Column:
         """The destination that the class code in column `code` stands for."""
-        return F.get(F.lit(list(self.labels)).cast("array<string>"), F.col(code)).alias("country")
-
-    def encode_events(self, counts: DataFrame) -> DataFrame:
-        """(id, event_entries) from event counts in long form. Values outside the vocabulary drop out."""
-        known = [
-            (TOTAL, feature.column_name, at) if feature.value is None else (feature.column_name, feature.value, at)
-            for at, feature in enumerate(self.features)
-            if feature.from_events
-        ]
-        positions = small_table(counts.sparkSession, known, "family string, value string, position int")
-        entries = F.collect_list(_entry(F.col("position"), F.col("amount")))
-        return counts.join(positions, ["family", "value"]).groupBy("id").agg(entries.alias("event_entries"))
+        return F.get(constant_list(self.labels, "string"), F.col(code)).alias("country")
+
+    def _vocabularies(self, from_events: bool) -> dict[str, tuple[int, list[str]]]:
+        """Per encoded column: the position of its first value, and its values, whose positions follow on."""
+        vocabularies = {}
+        for position, feature in enumerate(self.features):
+            if feature.from_events == from_events and feature.value is not None:
+                vocabularies.setdefault(feature.column_name, (position, []))[1].append(feature.value)
+        return vocabularies
+
+    def _numbers(self, from_events: bool) -> dict[str, int]:
+        """The positions of the numeric columns."""
+        features = enumerate(self.features)
+        return {each.column_name: at for at, each in features if each.from_events == from_events and each.value is None}
+
+    def encode_events(self, sessions: DataFrame) -> DataFrame:
+        """(id, event_positions, event_amounts). Values outside the vocabulary count in the totals only.
+
+        Values are swapped for their positions before they are counted, so no text but the id is shuffled.
+        """
+        events = fill_events(sessions.where(F.col("user_id").isNotNull()))
+        totals, vocabularies = self._numbers(from_events=True), self._vocabularies(from_events=True)
+        for family, (first, values) in vocabularies.items():
+            lookup = small_table(events.sparkSession, enumerate(values, first), f"{family}_at int, {family} string")
+            events = events.join(lookup, family, "left")
+
+        whole, millionths = whole_and_millionths(SECONDS)
+        positions = F.array(F.lit(totals[EVENT_COUNT]), *[f"{family}_at" for family in vocabularies])
+        counts = (
+            events.select("id", whole.alias("whole"), millionths.alias("millionths"), positions.alias("position"))
+            .withColumn("position", F.explode("position"))
+            .where(F.col("position").isNotNull())
+            .groupBy("id", "position")
+            .agg(F.count("*").alias("amount"), F.sum("whole").alias("whole"), F.sum("millionths").alias("millionths"))
+        )
+        seconds = F.when(F.col("position") == totals[EVENT_COUNT], truncated_total(F.col("whole"), F.col("millionths")))
+        per_id = (
+            counts.select("id", "position", "amount", seconds.alias("seconds"))
+            .repartition("id")
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("position", "amount")).alias("entries"), F.max("seconds").alias("seconds"))
+        )
+        return per_id.select(
+            "id",
+            F.array_append("entries.position", totals[SECONDS]).alias("event_positions"),
+            F.array_append("entries.amount", F.col("seconds")).cast("array<double>").alias("event_amounts"),
+        )
 
     def encode(self, users: DataFrame, encoded_events: DataFrame) -> DataFrame:
         """(cohort, id, label, account_year, positions, amounts) for raw users with a `cohort`.
@@ -88,25 +126,21 @@ class Preparation:
         Unseen values set no indicator. Without a destination the label is null.
         """
         cleaned = clean_users(users)
-        if DESTINATION not in cleaned.columns:
-            cleaned = cleaned.withColumn(DESTINATION, F.lit(None).cast("string"))
-        profile = [(at, feature) for at, feature in enumerate(self.features) if not feature.from_events]
-        codes = [(feature.column_name, feature.value, at) for at, feature in profile if feature.value is not None]
-        categorical = sorted({name for name, _, _ in codes})
-        codes += [(DESTINATION, country, code) for code, country in enumerate(self.labels)]
-        dictionary = small_table(users.sparkSession, codes, "column_name string, value string, code int")
-        coded = replace_with_codes(cleaned, [*categorical, DESTINATION], dictionary)
-
-        numbers = [
-            _entry(F.lit(at), F.zeroifnull(feature.column_name)) for at, feature in profile if feature.value is None
-        ]
-        indicators = [F.when(F.isnotnull(name), _entry(F.col(name), F.lit(1))) for name in categorical]
-        entries = F.concat(F.array_compact(F.array(*numbers, *indicators)), F.coalesce("event_entries", F.array()))
-        return (
-            coded.join(encoded_events, "id", "left")
-            .withColumn("entries", entries)
-            .select("cohort", "id", DESTINATION, "account_year", "entries.position", "entries.amount")
-            .toDF("cohort", "id", "label", "account_year", "positions", "amounts")
+        numbers, vocabularies = self._numbers(from_events=False), self._vocabularies(from_events=False)
+        ones = [_place_in(values, name, first) for name, (first, values) in vocabularies.items()]
+        label = _place_in(self.labels, DESTINATION) if DESTINATION in cleaned.columns else F.lit(None).cast("int")
+        profiles = cleaned.select(
+            "cohort",
+            "id",
+            label.alias("label"),
+            "account_year",
+            F.array(*map(F.zeroifnull, numbers)).cast("array<double>").alias("numbers"),
+            F.array_compact(F.array(*ones)).alias("ones"),
+        )
+        positions = constant_list(numbers.values(), "int"), "ones", F.coalesce("event_positions", F.array())
+        amounts = "numbers", F.array_repeat(F.lit(1.0), F.size("ones")), F.coalesce("event_amounts", F.array())
+        return profiles.join(encoded_events, "id", "left").select(
+            *profiles.columns[:4], F.concat(*positions).alias("positions"), F.concat(*amounts).alias("amounts")
         )
 
     def scale(self, encoded: DataFrame, positions: Sequence[int] | None = None) -> DataFrame:
@@ -193,7 +227,7 @@ class FeatureMatrix:
     def fit(cls, train: DataFrame, sessions: DataFrame, test: DataFrame | None = None) -> Self:
         unscaled = _fit_vocabularies(train, sessions)
         users = both_cohorts(train, train.limit(0) if test is None else test)
-        encoded = materialize(unscaled.encode(users, unscaled.encode_events(event_counts(sessions))))
+        encoded = materialize(unscaled.encode(users, unscaled.encode_events(sessions)))
         return cls(_fit_scaling(unscaled, encoded.where(F.col("cohort") == "train")), encoded)
 
     @property

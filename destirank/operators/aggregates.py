@@ -13,7 +13,8 @@ def value_rows(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name"
 ) -> DataFrame:
     """One row per input row and column: the `keep` columns, the column's name and its `value` as text."""
-    as_text = rows.select(*keep, *[column(each).cast("string").alias(each) for each in columns])
+    types = dict(rows.dtypes)
+    as_text = rows.withColumns({each: column(each).cast("string") for each in columns if types[each] != "string"})
     return as_text.unpivot(list(keep), [column(each) for each in columns], name, "value")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from destirank.functions.columns import or_else
+from destirank.functions.columns import constant_list, or_else
 from destirank.functions.ranking import TOP_K, gain_at, is_hit
 from destirank.functions.sampling import in_holdout
 from destirank.runtime.scratch import materialize
@@ -34,7 +34,7 @@ def frequency_baselines(train: DataFrame) -> DataFrame:
     fitted = cells.where(F.col("fitted") > 0)
     overall = fitted.groupBy("country").agg(F.sum("fitted").alias("overall"))
     leaders = overall.orderBy(F.desc("overall"), "country").take(TOP_K)
-    overall_ranking = F.lit([row.country for row in leaders]).cast("array<string>")
+    overall_ranking = constant_list([row.country for row in leaders], "string")
 
     order = Window.partitionBy("channel").orderBy(F.desc("fitted"), F.desc("overall"), "country")
     channel_leaders = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from destirank.functions.columns import column
+from destirank.functions.columns import column, constant_list
 from destirank.schema import UNKNOWN
 
 
@@ -56,7 +56,7 @@ def assemble_features(rows: DataFrame, columns: Sequence[str], output: str = "fe
 
 def slice_features(rows: DataFrame, positions: Sequence[int], features: str = "features") -> DataFrame:
     """Narrow a list column to the given positions, counted from 0."""
-    wanted = F.lit(list(positions)).cast("array<int>")
+    wanted = constant_list(positions, "int")
     return rows.withColumn(features, F.transform(wanted, lambda position: F.get(features, position)))
 
 

@@ -39,23 +39,27 @@ class Threshold:
 FREQUENT = Threshold()
 
 
-def fill_events(sessions: DataFrame) -> DataFrame:
-    """Name the user column `id`, read missing text as 'NULL' and missing seconds as 0."""
+def fill_events(sessions: DataFrame, fill_ids: bool = True) -> DataFrame:
+    """Name the user column `id`, read missing text as 'NULL' and missing seconds as 0.
+
+    Before a join with users, pass `fill_ids=False`, so that anonymous events cannot match any account.
+    """
     events = project(sessions, keep=["user_id", *FAMILIES, SECONDS], rename={"user_id": "id"})
-    return fill_numeric(fill_categorical(events, token=NULL_TOKEN))
+    return fill_numeric(fill_categorical(events, None if fill_ids else FAMILIES, NULL_TOKEN))
 
 
 def _entry(value: Column | str, amount: Column, millionths: Column | int = 0) -> Column:
     return F.struct(F.lit(value).alias("value"), amount.alias("amount"), F.lit(millionths).alias("millionths"))
 
 
-def tally(sessions: DataFrame) -> DataFrame:
+def tally(sessions: DataFrame, fill_ids: bool = True) -> DataFrame:
     """Counts in their additive form, which carries fractions of seconds in a `millionths` column.
 
     Both totals and all four families come out of one scan and one shuffle.
     """
     whole, millionths = whole_and_millionths(SECONDS)
-    events = fill_events(sessions).withColumns({"whole": whole, "millionths": millionths, TOTAL: F.lit(EVENT_COUNT)})
+    events = fill_events(sessions, fill_ids)
+    events = events.withColumns({"whole": whole, "millionths": millionths, TOTAL: F.lit(EVENT_COUNT)})
     is_total = F.col("family") == TOTAL
     sums = (
         value_rows(events, [TOTAL, *FAMILIES], keep=["id", "whole", "millionths"], name="family")
@@ -81,9 +85,9 @@ def settle(tallies: DataFrame) -> DataFrame:
     return tallies.select(*COUNT_KEY, truncated_total(F.col("amount"), F.col("millionths")).alias("amount"))
 
 
-def event_counts(sessions: DataFrame) -> DataFrame:
+def event_counts(sessions: DataFrame, fill_ids: bool = True) -> DataFrame:
     """(id, family, value, amount): two rows of family 'total' per id, and one per value that it has."""
-    return settle(tally(sessions))
+    return settle(tally(sessions, fill_ids))
 
 
 def counts_of_users(users: DataFrame, counts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from destirank.functions.columns import constant_list
 from destirank.functions.dates import account_year
 from destirank.functions.ranking import top_label
 from destirank.operators.aggregates import count_by_period
@@ -61,7 +62,7 @@ def forecast_report(train: DataFrame, predictions: DataFrame, countries: DataFra
     # A year has four digits, which bounds this list.
     years = [row.account_year for row in cells.select("account_year").distinct().collect()]
     blanks = cells.select("country_iso").distinct()
-    blanks = blanks.withColumn("account_year", F.explode(F.lit(years).cast("array<int>")))
+    blanks = blanks.withColumn("account_year", F.explode(constant_list(years, "int")))
     filled = union_all(cells, blanks).fillna(0, ["actual", "predicted"]).groupBy("account_year", "country_iso")
     totals = filled.agg(F.sum("actual").alias("actual"), F.sum("predicted").alias("predicted"))
     return totals.withColumn("counts", F.col("actual") + F.col("predicted"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from destirank.functions.columns import constant_list
 from destirank.operators.ordering import running_totals
 
 _QUANTILES = 1_000
@@ -60,7 +61,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     so it holds however rare a class is and however its scores crowd together.
     """
     keys = [*by, "class_code"]
-    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})")
+    levels = constant_list([(step + 0.5) / _QUANTILES for step in range(_QUANTILES)], "double")
     is_positive = F.col("is_positive")
     sides = (
         _class_scores(scored, by)

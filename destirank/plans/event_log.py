@@ -28,7 +28,7 @@ from destirank.sources.tables import Inputs, write_table, write_tables
 def build_session_features(inputs: Inputs, output: str) -> DataFrame:
     """Write `wide`, one zero-filled row per user, and `columns`, its legend. Returns the same counts in long form."""
     users = both_cohorts(inputs["train_users"], inputs["test_users"]).select("cohort", "id")
-    counts = materialize(event_counts(inputs["sessions"]))
+    counts = materialize(event_counts(inputs["sessions"], fill_ids=False))
     layout = WideLayout.of(counts).with_totals()
     write_tables(output, wide=attach_features(users, layout.spread(counts)), columns=layout.table(inputs.spark))
     return counts_of_users(users, counts)

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from destirank.functions.columns import constant_list
 from destirank.functions.sampling import in_validation_sample
 from destirank.ml.preparation import FeatureMatrix
 from destirank.ml.selection import L1Selection, L1Selector
@@ -100,7 +101,7 @@ def write_selected_features(inputs: Inputs, output: str) -> DataFrame:
         "cohort",
         "id",
         ((F.col("cohort") == "train") & in_validation_sample()).alias("in_sample"),
-        F.lit(selected.positions).alias("positions"),
+        constant_list(selected.positions, "int").alias("positions"),
         "features",
     )
 

@@ -15,6 +15,7 @@ from destirank.operators.metrics import top_k_labels
 from destirank.plans.features import SelectedMatrix, feature_matrix
 from destirank.plans.run_log import RunLog
 from destirank.runtime import files
+from destirank.runtime.bounded import small_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import map_concurrently, run_concurrently
 from destirank.schema import MODEL_INPUTS
@@ -64,7 +65,7 @@ def holdout_scores(ranked: DataFrame) -> DataFrame:
 
 
 def publish(ranked: DataFrame, output: str) -> DataFrame:
-    """Replace the CSV outputs `rankings` and `predictions` and the table `holdout_scores`, which is returned."""
+    """Replace the CSV outputs `rankings` and `predictions` and the table `holdout_scores`; returns a copy of it."""
     test = ranked.where(F.col("cohort") == "test")
     scores, *_ = run_concurrently(
         ranked.sparkSession,
@@ -72,9 +73,10 @@ def publish(ranked: DataFrame, output: str) -> DataFrame:
         lambda: write_rankings(test, f"{output}/rankings", keep_other_models=False),
         lambda: write_predictions(test.where(F.col("rank") == 1), f"{output}/predictions", keep_other_models=False),
     )
-    for score in scores.collect():
-        log.info("%s: NDCG@5 is %.4f on %d holdout users.", score.model, score.holdout_ndcg, score.n_holdout)
-    return scores
+    per_model = scores.collect()
+    for model, users, ndcg in per_model:
+        log.info("%s: NDCG@5 is %.4f on %d holdout users.", model, ndcg, users)
+    return small_table(ranked.sparkSession, per_model, scores.schema.toDDL())
 
 
 def rank_destinations(inputs: Inputs, output: str, classifier: Classifier, select_features: bool = True) -> DataFrame:

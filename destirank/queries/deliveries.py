@@ -52,22 +52,24 @@ def infer_csv_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 INFERRED_TYPES_SQL = f"""
 WITH {USER_LINES}, {SESSION_LINES},
+layouts AS (
+    SELECT source, unnest(names) AS column_name, generate_subscripts(names, 1) - 1 AS position
+    FROM (VALUES ('users', {TRAIN_USERS.names}), ('sessions', {SESSIONS.names})) AS given (source, names)),
 fields AS (
-    SELECT 'users' AS source, list_position({TRAIN_USERS.names}, column_name) - 1 AS position, *
-    FROM {stacked("user_fields", tuple(TRAIN_USERS.names), "well_formed,")}
-    UNION ALL SELECT 'sessions', list_position({SESSIONS.names}, column_name) - 1, *
-    FROM {stacked("session_fields", tuple(SESSIONS.names), "well_formed,")}),
+    SELECT 'users' AS source, * FROM {stacked("user_fields", TRAIN_USERS.names, "well_formed,")}
+    UNION ALL SELECT 'sessions', * FROM {stacked("session_fields", SESSIONS.names, "well_formed,")}),
 kinds AS (
     SELECT *, CASE WHEN value IS NULL THEN 'missing'
-                   WHEN regexp_full_match(value, {INTEGER_SHAPE}) AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'integer'
+                   WHEN regexp_full_match(value, {INTEGER_SHAPE})
+                        AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'integer'
                    WHEN regexp_full_match(value, {NUMBER_SHAPE}) THEN 'decimal' ELSE 'text' END AS kind
     FROM fields WHERE well_formed)
 SELECT *, CASE WHEN n_text > 0 THEN 'string' WHEN n_integer > 0 AND n_decimal = 0 THEN 'bigint'
                ELSE 'double' END AS inferred_type
-FROM (SELECT source, column_name, position, count(*) FILTER (kind = 'missing') AS n_missing,
+FROM (SELECT source, column_name, position::INT AS position, count(*) FILTER (kind = 'missing') AS n_missing,
              count(*) FILTER (kind = 'integer') AS n_integer, count(*) FILTER (kind = 'decimal') AS n_decimal,
              count(*) FILTER (kind = 'text') AS n_text
-      FROM kinds GROUP BY ALL)"""
+      FROM layouts LEFT JOIN kinds USING (source, column_name) GROUP BY ALL)"""
 
 
 def upsert_users(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from destirank.operators.columns import union_all
 from destirank.operators.joins import keep_values
 from destirank.operators.pivot import WideLayout, pivot_counts
 from destirank.plans.event_log import build_session_features, spread_families, study_event_log
-from destirank.queries.sql_fragments import EVENTS, TOTAL_SECONDS, USERS
+from destirank.queries.sql_fragments import EVENTS, TOTAL_SECONDS, USER_EVENTS, USERS
 from destirank.runtime.scratch import new_location
 from destirank.schema import FAMILIES
 from destirank.sources.tables import Inputs
@@ -20,7 +20,7 @@ def session_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SESSION_FEATURES_SQL = f"""
-WITH {USERS}, {EVENTS}
+WITH {USERS}, {USER_EVENTS}
 SELECT cohort, id, family, value, amount FROM users JOIN counts USING (id)
 UNION ALL
 SELECT cohort, id, 'total', unnest(['secs_elapsed', 'num_of_action']), 0 FROM users ANTI JOIN counts USING (id)"""

@@ -79,7 +79,9 @@ def scaler_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SCALER_STATISTICS_SQL = f"""
 WITH {MATRIX}
-SELECT position, column_name, value, mean, divisor, constant FROM positions JOIN scaling USING (position)"""
+SELECT position, column_name, value, coalesce(mean, 0) AS mean, coalesce(divisor, 1) AS divisor,
+       coalesce(constant, true) AS constant
+FROM positions LEFT JOIN scaling USING (position)"""
 
 
 def select_features_l1(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,11 +39,12 @@ def rank_with_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
 KNN_RANKING_SQL = f"""
 WITH {MATRIX},
 sides AS (SELECT *, CASE WHEN cohort = 'test' THEN 'test' WHEN {IN_HOLDOUT} THEN 'holdout' END AS side FROM matrix),
+distances AS MATERIALIZED (
+    SELECT q.side AS cohort, q.id, c.id AS neighbour, c.country, list_distance(q.features, c.features) AS distance
+    FROM (FROM sides WHERE side IS NOT NULL) q, (FROM sides WHERE cohort = 'train') c),
 votes AS (
-    SELECT q.side AS cohort, q.id, c.country
-    FROM sides q JOIN sides c ON q.side IS NOT NULL AND c.cohort = 'train' AND c.side IS DISTINCT FROM q.side
-    QUALIFY row_number() OVER (PARTITION BY q.side, q.id
-                               ORDER BY round(list_distance(q.features, c.features), 9), c.id) <= 58),
+    FROM distances WHERE cohort = 'test' OR neighbour IN (SELECT id FROM sides WHERE side IS NULL)
+    QUALIFY row_number() OVER (PARTITION BY cohort, id ORDER BY round(distance, 9), neighbour) <= 58),
 shares AS (
     SELECT cohort, id, labels.country, avg((votes.country = labels.country)::INT) AS probability
     FROM votes, labels GROUP BY ALL)

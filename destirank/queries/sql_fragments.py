@@ -1,11 +1,13 @@
 """DuckDB expressions and common table expressions that several reference statements share."""
 
+from collections.abc import Sequence
+
 from destirank.schema import ACTIVITY_PARTS, FAMILIES, SESSIONS, TEXT_ATTRIBUTES, TRAIN_USERS
 
 CATEGORICAL = (*TEXT_ATTRIBUTES, *ACTIVITY_PARTS)
 
 
-def stacked(table: str, columns: tuple[str, ...], keep: str = "", name: str = "column_name") -> str:
+def stacked(table: str, columns: Sequence[str], keep: str = "", name: str = "column_name") -> str:
     """One row per row and column of `table`, with the value as text."""
     selects = (f"SELECT {keep} '{each}' AS {name}, {each}::VARCHAR AS value FROM {table}" for each in columns)
     return f"({' UNION ALL '.join(selects)})"
@@ -51,11 +53,12 @@ AGES = f"""
 ages AS (SELECT age FROM (SELECT trunc({number_or_zero("age")}) AS age FROM train_users) WHERE age < 100)"""
 
 
-def event_tables(source: str = "sessions") -> str:
+def event_tables(source: str = "sessions", anonymous_id: str = "'NULL'") -> str:
     """`filled` events, their `event_values`, `counts` per id, and the `frequent` values."""
     return f"""
 filled AS (
-    SELECT coalesce(user_id, 'NULL') AS id, {", ".join(f"coalesce({name}, 'NULL') AS {name}" for name in FAMILIES)},
+    SELECT coalesce(user_id, {anonymous_id}) AS id,
+           {", ".join(f"coalesce({name}, 'NULL') AS {name}" for name in FAMILIES)},
            {number_or_zero("secs_elapsed")} AS secs_elapsed
     FROM {source}),
 event_values AS {stacked("filled", FAMILIES, "id,", "family")},
@@ -70,6 +73,7 @@ frequent AS (
 
 
 EVENTS = event_tables()
+USER_EVENTS = event_tables(anonymous_id="NULL")
 
 SCORES = """
 class_ranks AS (
@@ -130,20 +134,24 @@ current_users AS (
     SELECT *, CASE WHEN id IN (SELECT id FROM train_users) THEN 'updated' ELSE 'inserted' END AS outcome FROM delivered
     UNION ALL BY NAME SELECT *, 'kept' AS outcome FROM train_users ANTI JOIN delivered USING (id))"""
 
-MATRIX = f"""{USERS}, {EVENTS},
+_NUMBERS = ["age", "signup_flow", "account_year", "account_month", "account_day"]
+_TOTALS = ["secs_elapsed", "num_of_action"]
+MATRIX = f"""{USERS}, {USER_EVENTS},
+indicators AS {stacked("users", CATEGORICAL, "cohort, id,")},
 raw AS (
-    SELECT cohort, id, unnest([0, 1, 2, 3, 4]) AS block,
-           unnest(['age', 'signup_flow', 'account_year', 'account_month', 'account_day']) AS column_name,
-           NULL::VARCHAR AS value, unnest([age, signup_flow, account_year, account_month, account_day]) AS amount
+    SELECT cohort, id, unnest({_NUMBERS}) AS column_name, NULL::VARCHAR AS value,
+           unnest([{", ".join(_NUMBERS)}]) AS amount
     FROM users
-    UNION ALL SELECT cohort, id, 5, column_name, value, 1 FROM {stacked("users", CATEGORICAL, "cohort, id,")}
-    UNION ALL
-    SELECT cohort, id, 5 + list_position(['secs_elapsed', 'num_of_action'] || {list(FAMILIES)}, name), name,
-           CASE WHEN family <> 'total' THEN value END, amount
-    FROM (SELECT *, CASE WHEN family = 'total' THEN value ELSE family END AS name FROM counts) LEFT JOIN users USING (id)),
+    UNION ALL SELECT *, 1 FROM indicators
+    UNION ALL SELECT cohort, id, value, NULL, amount FROM counts JOIN users USING (id) WHERE family = 'total'
+    UNION ALL SELECT cohort, id, family, value, amount FROM counts JOIN users USING (id) WHERE family <> 'total'),
 positions AS (
-    SELECT (row_number() OVER (ORDER BY block, column_name, value) - 1)::INT AS position, column_name, value
-    FROM (SELECT DISTINCT block, column_name, value FROM raw WHERE block <> 5 OR cohort = 'train')),
+    SELECT *, (row_number() OVER (
+        ORDER BY list_position({[*_NUMBERS, *sorted(CATEGORICAL), *_TOTALS, *FAMILIES]}, column_name), value
+    ) - 1)::INT AS position
+    FROM (SELECT unnest({_NUMBERS + _TOTALS}) AS column_name, NULL::VARCHAR AS value
+          UNION SELECT column_name, value FROM indicators WHERE cohort = 'train'
+          UNION SELECT family, value FROM event_values)),
 dense AS (
     SELECT u.cohort, u.id, p.position, coalesce(r.amount, 0) AS amount
     FROM (SELECT cohort, id, unnest(range((SELECT count(*) FROM positions))) AS position FROM users) u

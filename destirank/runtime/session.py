@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Event logs compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Most aggregations here have a group per user, far more than the first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Jobs repeat the same plans for many folds, batches and models.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 MAX_CONCURRENT_JOBS = 12

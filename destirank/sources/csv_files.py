@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from destirank.functions.columns import column
-from destirank.functions.csv_fields import MISSING_TOKENS, null_if_missing, parse_field
+from destirank.functions.csv_fields import MISSING_TOKENS, parse_field
 
 _INFERRED_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
@@ -63,14 +63,16 @@ def scan_csv(
     path: str,
     schema: StructType | None = None,
     missing_tokens: tuple[str, ...] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files whose header names the columns.
 
     Missing-value tokens become null. Columns in `schema` get their declared type, and a value that does
     not fit stops the job. Any other column is typed from all its values, which costs one more pass.
+    `multi_line` allows line breaks inside quotes, at the price of reading each file in a single task.
     """
-    text = csv_reader(spark).load(path)
-    fields = text.select(*[null_if_missing(column(name), missing_tokens).alias(name) for name in text.columns])
+    text = csv_reader(spark).load(path, multiLine=multi_line)
+    fields = text.replace(list(missing_tokens), None)
     types = {field.name: field.dataType for field in schema or [] if field.name in text.columns}
     undeclared = [column(name) for name in text.columns if name not in types]
     if undeclared:

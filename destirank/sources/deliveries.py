@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from destirank.functions.csv_fields import null_if_missing, parse_field, split_fields
+from destirank.functions.columns import constant_list
+from destirank.functions.csv_fields import nulls_for_tokens, parse_field, split_fields
 from destirank.runtime.scratch import materialize
 from destirank.schema import DESTINATION, SESSIONS, TRAIN_USERS
 
@@ -75,7 +76,7 @@ def header_mismatches(lines: DataFrame, layout: Layout) -> DataFrame:
     """(file_name, position, expected, found) wherever a header departs from the layout."""
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
-        F.lit(layout.schema.names).alias("expected"),
+        constant_list(layout.schema.names, "string").alias("expected"),
         F.coalesce(split_fields(F.col("line_text")), F.array("line_text")).alias("found"),
     )
     pairs = headers.select("file_name", F.posexplode(F.arrays_zip("expected", "found")).alias("position", "pair"))
@@ -87,11 +88,15 @@ def text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Data lines with one text column per field, and `well_formed`."""
     # Going through a generator keeps later filters from being rewritten in terms of the raw line,
     # which would split it once per field.
-    split = data_lines(lines).withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-    return split.select(
-        *lines.columns,
-        F.array_size("fields").eqNullSafe(len(layout.schema)).alias("well_formed"),
-        *[null_if_missing(F.get("fields", place)).alias(name) for place, name in enumerate(layout.schema.names)],
+    fields = F.explode(F.array(nulls_for_tokens(split_fields(F.col("line_text")))))
+    return (
+        data_lines(lines)
+        .withColumn("fields", fields)
+        .selectExpr(
+            *lines.columns,
+            f"array_size(fields) <=> {len(layout.schema)} AS well_formed",
+            *[f"get(fields, {place}) AS `{name}`" for place, name in enumerate(layout.schema.names)],
+        )
     )
 
 
@@ -101,17 +106,20 @@ def _any(conditions: Sequence[Column]) -> Column:
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Data lines with a `status` and the layout's typed columns, which are null unless the line is ok."""
-    values = {field.name: parse_field(F.col(field.name), field.dataType) for field in layout.schema}
-    numbers = [field.name for field in layout.schema if field.dataType != StringType()]
+    numbers = {
+        field.name: parse_field(F.col(field.name), field.dataType)
+        for field in layout.schema
+        if field.dataType != StringType()
+    }
     status = (
         F.when(~F.col("well_formed"), MALFORMED)
-        .when(_any([F.col(name).isNotNull() & values[name].isNull() for name in numbers]), BAD_NUMBER)
-        .when(_any([F.col(name).isNull() for name in layout.required]), INCOMPLETE)
+        .when(_any([F.isnotnull(name) & F.isnull(number) for name, number in numbers.items()]), BAD_NUMBER)
+        .when(_any([F.isnull(name) for name in layout.required]), INCOMPLETE)
         .otherwise(OK)
     )
-    judged = text_fields(lines, layout).withColumn("status", status)
-    typed = [F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()]
-    return judged.select(*lines.columns, "status", *typed)
+    judged = text_fields(lines, layout).withColumns({"status": status, **numbers})
+    typed = [f"if(status = '{OK}', `{name}`, NULL) AS `{name}`" for name in layout.schema.names]
+    return judged.selectExpr(*lines.columns, "status", *typed)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from destirank.runtime import files
 from destirank.runtime.session import map_concurrently
-from destirank.schema import TABLES
+from destirank.schema import CSV_LINES, TABLES
 from destirank.sources.csv_files import scan_csv
+from destirank.sources.deliveries import read_lines
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job needs."""
+class MissingInputError(ValueError):
+    """An input, or a column of one, that the job needs is not there."""
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
@@ -25,11 +26,19 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet, or CSV with a header, and insist on the columns of `schema`. Further columns stay."""
-    rows = scan_csv(spark, path, schema) if _is_csv(spark, path) else spark.read.parquet(path)
+    """Read Parquet, or CSV with a header, and insist on the columns of `schema`. Further columns stay.
+
+    Where delivered lines are expected, CSV files are read as numbered lines and left unparsed.
+    """
+    if not _is_csv(spark, path):
+        rows = spark.read.parquet(path)
+    elif schema == CSV_LINES:
+        rows = read_lines(spark, path)
+    else:
+        rows = scan_csv(spark, path, schema)
     absent = [name for name in schema.names if name not in rows.columns]
     if absent:
-        raise MissingColumnsError(f"{path} lacks the required columns: {', '.join(absent)}")
+        raise MissingInputError(f"{path} lacks the required columns: {', '.join(absent)}")
     return rows
 
 
@@ -63,7 +72,7 @@ class Inputs:
         if name in self.locations:
             return self.locations[name]
         if self.folder is None:
-            raise ValueError(f"No location was given for the input {name}.")
+            raise MissingInputError(f"No location was given for the input {name}.")
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:

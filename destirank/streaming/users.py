@@ -75,7 +75,7 @@ class DestinationReporter(StreamJob):
 
 
 class NewUserScorer(StreamJob):
-    """Raw accounts with a `cohort` in; their ranked destinations out, by a frozen scorer and stored event features."""
+    """Raw accounts in; their ranked destinations out, by a frozen scorer and stored event features."""
 
     tables = {"rankings": Keep.ALL}
 

@@ -1,6 +1,7 @@
 """The queries whose result SQL can state, each with its statement."""
 
 from destirank.queries import (
+    building_blocks,
     deliveries,
     evaluation,
     events,
@@ -68,4 +69,41 @@ EXACT_QUERIES = [
     (streams.stream_first_activity_counts, streams.FIRST_ACTIVITY_SQL),
     (streams.stream_destination_report, streams.CURRENT_DESTINATIONS_SQL),
     (streams.stream_ndcg_monitor, streams.RUNNING_QUALITY_SQL),
+    (building_blocks.scan_csv, building_blocks.EXPORTED_EVENTS_SQL),
+    (building_blocks.project, building_blocks.WITHOUT_BOOKING_DATE_SQL),
+    (building_blocks.select_by_type, building_blocks.TEXT_COLUMNS_SQL),
+    (building_blocks.fill_categorical, building_blocks.ACQUISITION_SQL),
+    (building_blocks.fill_numeric, building_blocks.FILLED_NUMBERS_SQL),
+    (building_blocks.cast_columns, building_blocks.CONVERTED_NUMBERS_SQL),
+    (building_blocks.filter_rows, building_blocks.IMPLAUSIBLE_AGES_SQL),
+    (building_blocks.date_parts, building_blocks.BOOKING_DATE_SQL),
+    (building_blocks.packed_timestamp_parts, building_blocks.FIRST_ACTIVE_DAY_SQL),
+    (building_blocks.union_all, building_blocks.ALL_USERS_SQL),
+    (building_blocks.null_ratio, building_blocks.EVENT_GAPS_SQL),
+    (building_blocks.value_counts, building_blocks.TYPES_AND_DEVICES_SQL),
+    (building_blocks.distinct_values, building_blocks.SIGNUP_YEARS_SQL),
+    (building_blocks.column_min, building_blocks.START_YEAR_SQL),
+    (building_blocks.count_by_period, building_blocks.BOOKINGS_PER_YEAR_SQL),
+    (building_blocks.sum_by_key, building_blocks.SECONDS_PER_ID_SQL),
+    (building_blocks.count_by_key, building_blocks.EVENTS_PER_ID_SQL),
+    (building_blocks.count_columns_by_key, building_blocks.FILLED_PER_DEVICE_SQL),
+    (building_blocks.pair_counts, building_blocks.DEVICES_PER_ID_SQL),
+    (building_blocks.total_pair_counts, building_blocks.DEVICE_TOTALS_SQL),
+    (building_blocks.frequent_values, building_blocks.FREQUENT_TYPES_AND_DEVICES_SQL),
+    (building_blocks.merge_feature_blocks, building_blocks.BOTH_TOTALS_SQL),
+    (building_blocks.stack_counts, building_blocks.STACKED_TOTALS_SQL),
+    (building_blocks.attach_features, building_blocks.TEST_USER_ACTIVITY_SQL),
+    (building_blocks.keep_values, building_blocks.BOOKERS_EVENTS_SQL),
+    (building_blocks.exclude_values, building_blocks.TELLING_DETAILS_SQL),
+    (building_blocks.assemble_features, building_blocks.NUMERIC_PROFILE_SQL),
+    (building_blocks.slice_features, building_blocks.AGE_AND_YEAR_SQL),
+    (building_blocks.standardize, building_blocks.STANDARD_AGE_SQL),
+    (building_blocks.top_label, building_blocks.BEST_CLASS_SQL),
+    (building_blocks.decode_label, building_blocks.BEST_DESTINATION_SQL),
+    (building_blocks.lookup_code, building_blocks.BEST_CODE_SQL),
+    (building_blocks.top_k_labels, building_blocks.BEST_CLASSES_SQL),
+    (building_blocks.dcg, building_blocks.DCG_PER_USER_SQL),
+    (building_blocks.ndcg, building_blocks.NDCG_PER_FOLD_SQL),
+    (building_blocks.accuracy, building_blocks.ACCURACY_PER_CLASS_SQL),
+    (building_blocks.ndcg_evaluator, building_blocks.NDCG_PER_MODEL_SQL),
 ]

@@ -1,10 +1,16 @@
 """Comparing results with DuckDB, and building small input tables."""
 
+import csv
+import io
 import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from destirank.runtime.arrays import to_lists
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -45,3 +51,37 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
     assert actual.columns == columns
     assert_same_rows(actual, rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def read_csv_files(folder: Path) -> list[list[list[str]]]:
+    """The records of each CSV file in `folder`, header first, read without Spark."""
+    return [list(csv.reader(io.StringIO(file.read_text("utf-8")))) for file in sorted(folder.glob("*.csv"))]
+
+
+def points_table(spark: SparkSession, points: np.ndarray, labels=None, folds=None) -> DataFrame:
+    """(id, fold, label, features) rows whose ids sort like their row numbers."""
+    blank = np.zeros(len(points))
+    columns = {
+        "id": [f"{number:06d}" for number in range(len(points))],
+        "fold": np.asarray(blank if folds is None else folds, np.int32),
+        "label": np.asarray(blank if labels is None else labels, np.int32),
+        "features": to_lists(np.asarray(points, float)),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def column_by_id(rows: DataFrame, name: str) -> np.ndarray:
+    return np.array([row[name] for row in sorted(rows.select("id", name).collect())])
+
+
+def clustered_points(n: int, width: int = 6, classes: int = 3, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping classes of unequal size. Class c is shifted along feature c; the other features are noise."""
+    rng = np.random.default_rng(seed)
+    labels = np.minimum(rng.geometric(0.45, n) - 1, classes - 1)
+    points = rng.normal(size=(n, width))
+    points[np.arange(n), labels] += 2.5
+    return points, labels
