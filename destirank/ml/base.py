@@ -47,8 +47,10 @@ def feature_list(rows: DataFrame) -> Column:
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    # NumPy reduces much faster over a few long rows than over many short ones.
+    by_class = np.ascontiguousarray(scores.T)
+    odds = np.exp(by_class - by_class.max(axis=0))
+    return (odds / odds.sum(axis=0)).T
 
 
 @dataclass(frozen=True)

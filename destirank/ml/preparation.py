@@ -22,7 +22,7 @@ from destirank.operators.events import fill_events, value_totals
 from destirank.operators.pivot import MAX_COLUMNS, WideLayout
 from destirank.operators.users import both_cohorts, categorical_columns, clean_users, numeric_columns
 from destirank.runtime.arrays import flat, to_lists
-from destirank.runtime.bounded import collect_bounded, small_table
+from destirank.runtime.bounded import collect_bounded, lookup_table, small_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import run_concurrently
 from destirank.schema import ACCOUNT_PARTS, DESTINATION, EVENT_COUNT, SECONDS, TOTAL
@@ -95,7 +95,7 @@ class Preparation:
         events = fill_events(sessions.where(F.col("user_id").isNotNull()))
         totals, vocabularies = self._numbers(from_events=True), self._vocabularies(from_events=True)
         for family, (first, values) in vocabularies.items():
-            lookup = small_table(events.sparkSession, enumerate(values, first), f"{family}_at int, {family} string")
+            lookup = lookup_table(events.sparkSession, enumerate(values, first), f"{family}_at int, {family} string")
             events = events.join(lookup, family, "left")
 
         whole, millionths = whole_and_millionths(SECONDS)
@@ -135,10 +135,11 @@ class Preparation:
             label.alias("label"),
             "account_year",
             F.array(*map(F.zeroifnull, numbers)).cast("array<double>").alias("numbers"),
-            F.array_compact(F.array(*ones)).alias("ones"),
+            F.array(*ones).alias("ones"),
         )
-        positions = constant_list(numbers.values(), "int"), "ones", F.coalesce("event_positions", F.array())
-        amounts = "numbers", F.array_repeat(F.lit(1.0), F.size("ones")), F.coalesce("event_amounts", F.array())
+        seen = F.array_compact("ones")
+        positions = constant_list(numbers.values(), "int"), seen, F.coalesce("event_positions", F.array())
+        amounts = "numbers", F.array_repeat(F.lit(1.0), F.size(seen)), F.coalesce("event_amounts", F.array())
         return profiles.join(encoded_events, "id", "left").select(
             *profiles.columns[:4], F.concat(*positions).alias("positions"), F.concat(*amounts).alias("amounts")
         )

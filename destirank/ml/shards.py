@@ -5,20 +5,24 @@ then across tasks by a shuffle, so only results of the size of the model ever le
 are checkpointed as well as cached: a lost executor costs a reread, not a rerun of earlier passes.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from destirank.runtime.scratch import checkpoint
 
 MAX_SHARD_BYTES = 64 * 2**20
 _SHARDS_PER_TASK = 8
 _FAN_IN = 64
+_COMBINE_BYTES = 256 * 2**20
+_BATCH_BYTES = 8 * 2**20
 
 _BLOCKS = "shard int, records binary"
 _SUMS = "key array<int>, source int, sums binary"
@@ -29,6 +33,14 @@ Emit = Callable[[int, np.ndarray], Iterable[tuple[Key, np.ndarray]]]
 Finish = Callable[[Key, np.ndarray], np.ndarray]
 
 
+class _Part(NamedTuple):
+    """The sums of one key from one source: a task, or later a group of tasks."""
+
+    key: Key
+    source: int
+    sums: np.ndarray
+
+
 def shard_count(rows: int, row_bytes: int, min_rows: int, parallelism: int) -> int:
     """As many shards as there are cores if each gets `min_rows`, and more if memory demands it."""
     return max(math.ceil(rows * row_bytes / MAX_SHARD_BYTES), min(parallelism, math.ceil(rows / min_rows)))
@@ -44,28 +56,47 @@ def _read_blocks(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterato
             yield shard.as_py(), np.frombuffer(content.as_buffer(), record)
 
 
-def _add_up(parts: Iterable[tuple[Key, int, np.ndarray]], finish: Finish | None) -> Iterator[pa.RecordBatch]:
-    totals: dict[tuple[Key, int], np.ndarray] = {}
+def _to_batches(parts: Iterable[_Part], finish: Finish | None, precision: type) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
     for key, source, sums in parts:
-        if (key, source) in totals:
-            totals[key, source] += sums.ravel()
+        content = np.asarray(finish(key, sums) if finish else sums, precision).tobytes()
+        rows.append({"key": key, "source": source, "sums": content})
+        size += len(content)
+        if size > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_SUMS)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _ARROW_SUMS)
+
+
+def _combine_in_task(parts: Iterable[_Part]) -> Iterator[_Part]:
+    """Add up equal keys as far as memory allows, and pass the rest on as it is."""
+    held, size = {}, 0
+    for part in parts:
+        if part.key in held:
+            held[part.key].sums[:] += part.sums
+        elif size < _COMBINE_BYTES:
+            held[part.key] = part._replace(sums=part.sums.copy())
+            size += part.sums.nbytes
         else:
-            totals[key, source] = sums.astype(np.float64).ravel()
-    if totals:
-        keys, sources = zip(*totals, strict=True)
-        contents = [(finish(key, sums) if finish else sums).tobytes() for (key, _), sums in totals.items()]
-        yield from pa.table([list(keys), list(sources), contents], schema=_ARROW_SUMS).to_batches()
+            yield part
+    yield from held.values()
 
 
-def _merge_sources(partial: DataFrame, partitions: int, fan_in: int, finish: Finish | None) -> DataFrame:
+def _merge_sources(
+    partial: DataFrame, partitions: int, fan_in: int, finish: Finish | None, precision: type
+) -> DataFrame:
     """Add up the sums of every `fan_in` sources, so that no task receives a key from all of them."""
 
+    def total(rows: Iterable[dict]) -> np.ndarray:
+        return sum(np.frombuffer(row["sums"], precision).astype(np.float64) for row in rows)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        return _add_up(((tuple(row["key"]), row["source"] // fan_in, np.frombuffer(row["sums"])) for row in rows), finish)
+        groups = itertools.groupby(rows, lambda row: (tuple(row["key"]), row["source"] // fan_in))
+        return _to_batches((_Part(*group, total(members)) for group, members in groups), finish, precision)
 
-    grouped = partial.repartition(partitions, "key", (partial["source"] / fan_in).cast("int"))
-    return grouped.sortWithinPartitions("source").mapInArrow(merge, _SUMS)
+    grouped = partial.repartition(partitions, "key", F.expr(f"source div {fan_in}"))
+    return grouped.sortWithinPartitions("key", "source").mapInArrow(merge, _SUMS)
 
 
 class Shards:
@@ -89,10 +120,11 @@ class Shards:
             return pa.Table.from_batches([_block(group["shard"][0].as_py(), records)])
 
         self._parallelism = rows.sparkSession.sparkContext.defaultParallelism
+        self._count = count
         self._record = record
         self._fan_in = fan_in
-        self.tasks = min(count, max(self._parallelism, math.ceil(count / _SHARDS_PER_TASK)))
-        blocks = rows.repartitionById(self.tasks, "shard").groupBy("shard").applyInArrow(packed, _BLOCKS)
+        self._tasks = min(count, max(self._parallelism, math.ceil(count / _SHARDS_PER_TASK)))
+        blocks = rows.repartitionById(self._tasks, "shard").groupBy("shard").applyInArrow(packed, _BLOCKS)
         self._blocks = checkpoint(blocks).persist()
 
     def __enter__(self) -> Self:
@@ -111,25 +143,33 @@ class Shards:
 
         return self._blocks.mapInArrow(run, schema)
 
-    def sum(self, emit: Emit, finish: Finish | None = None, keys_are_local: bool = False) -> dict[Key, np.ndarray]:
+    def sum(
+        self, emit: Emit, finish: Finish | None = None, keys_are_local: bool = False, precision: type = np.float64
+    ) -> dict[Key, np.ndarray]:
         """One pass: add up by key what `emit(shard, records)` yields, and condense each total with `finish`.
 
         `keys_are_local` promises that no key comes from two shards, which makes the shuffle needless.
+        Sums travel in the given `precision` but are always added in double precision.
         """
-        record, sources = self._record, 1 if keys_are_local else self.tasks
-        finish_at_once = finish if sources == 1 else None
+        record, is_complete = self._record, keys_are_local or self._count == 1
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task = TaskContext.get().partitionId()
-            parts = ((key, task, sums) for block in _read_blocks(batches, record) for key, sums in emit(*block))
-            return _add_up(parts, finish_at_once)
-
-        totals = self._blocks.mapInArrow(run, _SUMS)
-        while sources > 1:
+            parts = (
+                _Part(key, task, np.asarray(sums, np.float64).ravel())
+                for block in _read_blocks(batches, record)
+                for key, sums in emit(*block)
+            )
+            if is_complete:
+                return _to_batches(parts, finish, precision)
+            return _to_batches(_combine_in_task(parts), None, precision)
+
+        totals, sources, merged = self._blocks.mapInArrow(run, _SUMS), self._tasks, is_complete
+        while not merged:
             sources = math.ceil(sources / self._fan_in)
-            partitions = max(sources, min(self.tasks, self._parallelism))
-            totals = _merge_sources(totals, partitions, self._fan_in, finish if sources == 1 else None)
-        return {tuple(row["key"]): np.frombuffer(row["sums"]) for row in totals.toArrow().to_pylist()}
+            merged, partitions = sources == 1, max(sources, min(self._tasks, self._parallelism))
+            totals = _merge_sources(totals, partitions, self._fan_in, finish if merged else None, precision)
+        return {tuple(row["key"]): np.frombuffer(row["sums"], precision) for row in totals.toArrow().to_pylist()}
 
     def update(self, change: Callable[[int, np.ndarray], np.ndarray]) -> None:
         """Replace every block by `change(shard, records)`."""

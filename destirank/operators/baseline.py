@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from destirank.functions.columns import constant_list, or_else
 from destirank.functions.ranking import TOP_K, gain_at, is_hit
 from destirank.functions.sampling import in_holdout
-from destirank.runtime.scratch import materialize
+from destirank.runtime.scratch import checkpoint
 from destirank.schema import DESTINATION, UNKNOWN
 
 
@@ -25,7 +25,7 @@ def frequency_baselines(train: DataFrame) -> DataFrame:
 
     A channel's ranking breaks ties by the overall order and is filled up from it.
     """
-    cells = materialize(
+    cells = checkpoint(
         train.select(or_else("affiliate_channel", UNKNOWN), DESTINATION, in_holdout())
         .toDF("channel", "country", "in_holdout")
         .groupBy("channel", "country")

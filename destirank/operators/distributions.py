@@ -10,7 +10,7 @@ from destirank.functions.columns import is_missing, or_else
 from destirank.operators.aggregates import count_by_key
 from destirank.operators.ordering import running_totals
 from destirank.runtime.bounded import small_table
-from destirank.runtime.scratch import materialize
+from destirank.runtime.scratch import checkpoint
 
 MAX_BINS = 50
 DENSITY_POINTS = 100
@@ -44,7 +44,7 @@ def _bin_count(frequencies: DataFrame, n: int, span: float) -> int:
 
 def histogram(rows: DataFrame, name: str, bins: int | None = None) -> DataFrame:
     """(bin, low, high, n, density) in bins of equal width, empty ones included. The last bin holds the maximum."""
-    frequencies = materialize(_frequencies(rows, name))
+    frequencies = checkpoint(_frequencies(rows, name))
     n, low, high = frequencies.agg(F.sum("n"), F.min("value"), F.max("value")).first()
     if not n:
         return small_table(rows.sparkSession, [], "bin int, low double, high double, n bigint, density double")
@@ -72,7 +72,7 @@ def kernel_density(
 
     There is no curve for fewer than two distinct values.
     """
-    frequencies = materialize(_frequencies(rows, name))
+    frequencies = checkpoint(_frequencies(rows, name))
     value, weight = F.col("value"), F.col("n")
     n, low, high, total = frequencies.agg(F.sum(weight), F.min(value), F.max(value), F.sum(value * weight)).first()
     if low == high:

@@ -15,7 +15,7 @@ from destirank.functions.columns import is_missing, or_else
 from destirank.functions.numbers import truncated_sum, truncated_total, whole_and_millionths
 from destirank.operators.aggregates import count_by_key, pair_counts, value_counts, value_rows
 from destirank.operators.columns import fill_categorical, fill_numeric, project
-from destirank.runtime.scratch import materialize
+from destirank.runtime.scratch import checkpoint
 from destirank.schema import DESTINATION, EVENT_COUNT, FAMILIES, NULL_TOKEN, SECONDS, TOTAL, UNKNOWN
 
 COUNT_KEY = ("id", "family", "value")
@@ -118,7 +118,7 @@ def frequent_values(
     sessions: DataFrame, families: Sequence[str] = LONG_TAILED_FAMILIES, threshold: Threshold = FREQUENT
 ) -> DataFrame:
     """(family, value, num) of the values that are common enough to become feature columns."""
-    return frequent_among(materialize(value_totals(sessions, families)), threshold).drop("share")
+    return frequent_among(checkpoint(value_totals(sessions, families)), threshold).drop("share")
 
 
 def activity_totals(sessions: DataFrame) -> DataFrame:

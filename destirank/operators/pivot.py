@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from destirank.operators.aggregates import pair_counts, stack_counts, value_rows
 from destirank.operators.events import FREQUENT, Threshold, fill_events, frequent_values, value_totals
-from destirank.runtime.bounded import collect_bounded, small_table
+from destirank.runtime.bounded import collect_bounded, lookup_table, small_table
 from destirank.schema import EVENT_COUNT, FAMILIES, NULL_TOKEN, SECONDS, TOTAL
 
 MAX_COLUMNS = 100_000
+_LEGEND = "position int, column_name string, family string, value string"
 _NAME_LENGTH = 48
 _PLAIN = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
@@ -73,12 +73,14 @@ class WideLayout:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The map from column name back to family and exact value."""
-        rows = [(position, *each) for position, each in enumerate(self.columns)]
-        return small_table(spark, rows, "position int, column_name string, family string, value string")
+        return small_table(spark, self._entries(), _LEGEND).coalesce(1)
+
+    def _entries(self) -> list[tuple]:
+        return [(position, *each) for position, each in enumerate(self.columns)]
 
     def spread(self, counts: DataFrame) -> DataFrame:
         """One zero-filled row for each id that has a value of this layout."""
-        positions = self.table(counts.sparkSession).drop("column_name")
+        positions = lookup_table(counts.sparkSession, self._entries(), _LEGEND)
         placed = counts.join(positions, ["family", "value"]).select("id", "position", "amount")
         # A pivot aggregates twice. Partitioning by id first lets both share one shuffle.
         wide = placed.repartition("id").groupBy("id").pivot("position", list(range(len(self.columns))))
@@ -89,7 +91,8 @@ class WideLayout:
         spark = wide.sparkSession
         if not self.columns:
             return small_table(spark, [], "family string, id string, value string, num bigint")
-        return stack_counts(wide, ["id"]).join(self.table(spark), "column_name").select("family", "id", "value", "num")
+        named = stack_counts(wide, ["id"]).join(lookup_table(spark, self._entries(), _LEGEND), "column_name")
+        return named.select("family", "id", "value", "num")
 
 
 def pivot_counts(sessions: DataFrame, family: str, layout: WideLayout | None = None) -> DataFrame:

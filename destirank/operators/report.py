@@ -14,7 +14,7 @@ from destirank.functions.ranking import top_label
 from destirank.operators.aggregates import count_by_period
 from destirank.operators.columns import union_all
 from destirank.operators.joins import decode_label, lookup_code
-from destirank.runtime.scratch import materialize
+from destirank.runtime.scratch import checkpoint
 from destirank.schema import DESTINATION
 
 # The tops of the map's colour scales: one for ordinary countries, one for the leading destination.
@@ -58,7 +58,7 @@ def _count_sources(rows: DataFrame, countries: DataFrame, keys: Sequence[str]) -
 
 def forecast_report(train: DataFrame, predictions: DataFrame, countries: DataFrame) -> DataFrame:
     """Like `destination_report`, with `actual` and `predicted` apart and a row for every year and code."""
-    cells = materialize(_count_sources(_by_source(train, predictions), countries, ["account_year"]))
+    cells = checkpoint(_count_sources(_by_source(train, predictions), countries, ["account_year"]))
     # A year has four digits, which bounds this list.
     years = [row.account_year for row in cells.select("account_year").distinct().collect()]
     blanks = cells.select("country_iso").distinct()

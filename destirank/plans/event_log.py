@@ -41,7 +41,9 @@ def spread_families(inputs: Inputs, output: str) -> DataFrame:
     wide = {family: layout.only(family).spread(counts) for family in FAMILIES}
     stored = write_tables(output, **wide, columns=layout.table(inputs.spark))
     listed = [
-        stored[family].selectExpr(f"'{family}' AS family", "id", f"array({', '.join(layout.only(family).names)}) AS counts")
+        stored[family].selectExpr(
+            f"'{family}' AS family", "id", f"array({', '.join(layout.only(family).names)}) AS counts"
+        )
         for family in FAMILIES
     ]
     rows = union_all(*listed).withColumn("counts", F.col("counts").cast("array<bigint>"))

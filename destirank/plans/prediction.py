@@ -15,7 +15,7 @@ from destirank.operators.metrics import top_k_labels
 from destirank.plans.features import SelectedMatrix, feature_matrix
 from destirank.plans.run_log import RunLog
 from destirank.runtime import files
-from destirank.runtime.bounded import small_table
+from destirank.runtime.bounded import lookup_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import map_concurrently, run_concurrently
 from destirank.schema import MODEL_INPUTS
@@ -76,7 +76,7 @@ def publish(ranked: DataFrame, output: str) -> DataFrame:
     per_model = scores.collect()
     for model, users, ndcg in per_model:
         log.info("%s: NDCG@5 is %.4f on %d holdout users.", model, ndcg, users)
-    return small_table(ranked.sparkSession, per_model, scores.schema.toDDL())
+    return lookup_table(ranked.sparkSession, per_model, scores.schema.toDDL())
 
 
 def rank_destinations(inputs: Inputs, output: str, classifier: Classifier, select_features: bool = True) -> DataFrame:
@@ -117,7 +117,9 @@ def predict_destinations(inputs: Inputs, output: str, classifiers: Sequence[Clas
     rows, preparation = spark.read.parquet(f"{features}/rows"), Preparation.load(spark, f"{features}/preparation")
 
     def run_model(classifier: Classifier) -> str:
-        return run.stage(classifier.name, lambda folder: write_table(train_and_rank(classifier, rows, preparation), folder))
+        return run.stage(
+            classifier.name, lambda folder: write_table(train_and_rank(classifier, rows, preparation), folder)
+        )
 
     ranked = spark.read.parquet(*map_concurrently(spark, run_model, classifiers))
     scores = publish(ranked, output)

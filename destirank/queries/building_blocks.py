@@ -24,7 +24,7 @@ from destirank.queries.sql_fragments import (
 from destirank.runtime.bounded import collect_bounded, small_table
 from destirank.runtime.scratch import new_location
 from destirank.runtime.session import map_concurrently
-from destirank.schema import ACCOUNT_PARTS, ACTIVITY_PARTS, DESTINATION, EVENT_COUNT, FAMILIES, NULL_TOKEN, SECONDS
+from destirank.schema import ACCOUNT_PARTS, ACTIVITY_PARTS, DESTINATION, EVENT_COUNT, FAMILIES, SECONDS
 from destirank.sources import csv_files
 from destirank.sources.tables import Inputs
 
@@ -72,7 +72,8 @@ def fill_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
     return columns.fill_categorical(train.select("id", "affiliate_channel", "first_affiliate_tracked"))
 
 
-ACQUISITION_SQL = f"WITH {USERS} SELECT id, affiliate_channel, first_affiliate_tracked FROM users WHERE cohort = 'train'"
+ACQUISITION_SQL = f"""
+WITH {USERS} SELECT id, affiliate_channel, first_affiliate_tracked FROM users WHERE cohort = 'train'"""
 
 
 def fill_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +140,8 @@ def null_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 EVENT_GAPS_SQL = " UNION ALL ".join(
     [
-        "SELECT 'secs_elapsed' AS column_name, avg(coalesce(isnan(secs_elapsed), true)::INT) AS null_ratio FROM sessions",
+        "SELECT 'secs_elapsed' AS column_name,"
+        " avg(coalesce(isnan(secs_elapsed), true)::INT) AS null_ratio FROM sessions",
         *(f"SELECT '{name}', avg(({name} IS NULL)::INT) FROM sessions" for name in ("user_id", *FAMILIES)),
     ]
 )
@@ -301,7 +303,8 @@ def exclude_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TELLING_DETAILS_SQL = """
-SELECT action_detail AS value, count(*) AS num FROM sessions WHERE action_detail NOT IN ('NULL', '-unknown-') GROUP BY 1"""
+SELECT action_detail AS value, count(*) AS num FROM sessions
+WHERE action_detail NOT IN ('NULL', '-unknown-') GROUP BY 1"""
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -406,7 +409,7 @@ def ndcg_evaluator(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored model's NDCG@5 as Spark ML's tuning tools would see it."""
     scores = Inputs(spark, sf_dir)["class_scores"].where(F.col("label").isNotNull())
     models = [row.model for row in collect_bounded(scores.select("model").distinct(), MAX_MODELS, "models")]
-    values = map_concurrently(spark, lambda model: NdcgEvaluator().evaluate(scores.where(scores.model == model)), models)
+    values = map_concurrently(spark, NdcgEvaluator().evaluate, [scores.where(scores.model == name) for name in models])
     return small_table(spark, zip(models, values, strict=True), "model string, ndcg double")
 
 

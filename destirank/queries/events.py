@@ -110,7 +110,8 @@ def wide_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 WIDE_EVENT_COUNTS_SQL = f"""
 WITH {EVENTS}
 SELECT family, id, list(coalesce(amount, 0) ORDER BY value) AS counts, sum(amount)::BIGINT AS total
-FROM (SELECT DISTINCT family, id FROM event_values) JOIN (SELECT DISTINCT family, value FROM event_values) USING (family)
+FROM (SELECT DISTINCT family, id FROM event_values)
+JOIN (SELECT DISTINCT family, value FROM event_values) USING (family)
 LEFT JOIN counts USING (family, id, value) GROUP BY family, id"""
 
 

@@ -54,7 +54,8 @@ ORDINAL_CODES_SQL = f"""
 WITH {USERS}, pairs AS {stacked("users", CATEGORICAL, "cohort, id,")},
 codes AS (
     SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code
-    FROM (SELECT column_name, value FROM pairs WHERE cohort = 'train' UNION SELECT column_name, '-unknown-' FROM pairs)),
+    FROM (SELECT column_name, value FROM pairs WHERE cohort = 'train'
+          UNION SELECT column_name, '-unknown-' FROM pairs)),
 coded AS (
     SELECT cohort, id, column_name, coalesce(code, fallback) AS code
     FROM pairs LEFT JOIN codes USING (column_name, value)

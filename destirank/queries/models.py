@@ -120,11 +120,13 @@ WITH users AS (
     SELECT coalesce(affiliate_channel, '-unknown-') AS channel, country_destination AS country, {IN_HOLDOUT} AS held_out
     FROM train_users),
 overall AS (
-    SELECT country, row_number() OVER (ORDER BY count(*) DESC, country) AS rank FROM users WHERE NOT held_out GROUP BY 1),
+    SELECT country, row_number() OVER (ORDER BY count(*) DESC, country) AS rank
+    FROM users WHERE NOT held_out GROUP BY country),
 per_channel AS (
     SELECT channel, country, row_number() OVER (PARTITION BY channel ORDER BY coalesce(n, 0) DESC, overall.rank) AS rank
     FROM (SELECT DISTINCT channel FROM users) JOIN overall ON true
-    LEFT JOIN (SELECT channel, country, count(*) AS n FROM users WHERE NOT held_out GROUP BY ALL) USING (channel, country))
+    LEFT JOIN (SELECT channel, country, count(*) AS n FROM users WHERE NOT held_out GROUP BY ALL)
+    USING (channel, country))
 SELECT 'overall' AS baseline, count(*) AS n_holdout, avg({GAIN}) AS ndcg, avg({HIT}) AS accuracy
 FROM users LEFT JOIN overall USING (country) WHERE held_out
 UNION ALL
@@ -168,6 +170,11 @@ def compare_feature_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_search.compare_feature_sets(Inputs(spark, sf_dir))
 
 
+def holdout_optimism(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much the holdout score gains from scaling and selection having seen the holdout users."""
+    return model_search.measure_holdout_optimism(Inputs(spark, sf_dir))
+
+
 def tune_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten-fold accuracy on the validation sample for 1 to 59 neighbours."""
     output = new_location(spark, "tuned-knn")

@@ -104,15 +104,17 @@ def _parsed_lines(kind: str, types: dict[str, str], required: tuple[str, ...] =
         for name, to in types.items()
         if to in shapes
     )
+    texts = (f"CASE WHEN f[{at}] NOT IN {tokens} THEN f[{at}] END AS {name}" for at, name in enumerate(types, 1))
+    values = (f"CASE WHEN status = 'ok' THEN TRY_CAST({name} AS {to}) END AS {name}" for name, to in types.items())
     return f"""
 {kind}_fields AS (
     SELECT file_name, line_no, exported_at, regexp_full_match(line_text, '{pattern}') AS well_formed,
-           {", ".join(f"CASE WHEN f[{at}] NOT IN {tokens} THEN f[{at}] END AS {name}" for at, name in enumerate(types, 1))}
+           {", ".join(texts)}
     FROM (SELECT *, [{unquoted} FOR field IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS f
           FROM (SELECT DISTINCT * FROM {kind}_csv_lines) WHERE line_no <> 1 AND line_text <> '')),
 {kind}_lines AS (
     SELECT file_name, line_no, exported_at, status,
-           {", ".join(f"CASE WHEN status = 'ok' THEN TRY_CAST({name} AS {to}) END AS {name}" for name, to in types.items())}
+           {", ".join(values)}
     FROM (SELECT *, CASE WHEN NOT well_formed THEN 'malformed' WHEN {bad_number} THEN 'bad_number'
                          WHEN {" OR ".join(["false", *(f"{name} IS NULL" for name in required)])} THEN 'incomplete'
                          ELSE 'ok' END AS status

@@ -33,8 +33,19 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of settings or fitted parameters, held inside the plan so that its size is known."""
+    """A table of settings or fitted parameters. Going through Arrow spares it a Python worker."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(_to_arrow(rows, fields), fields)
+
+
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A `small_table` to join with, marked for broadcast if its size allows."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    content = _to_arrow(rows, fields)
+    table = spark.createDataFrame(content, fields)
+    return F.broadcast(table) if content.nbytes <= MAX_BROADCAST_BYTES else table

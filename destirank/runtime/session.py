@@ -19,7 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Jobs repeat the same plans for many folds, batches and models.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Two conveniences for shared, interactive sessions that slow down building and compiling plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 MAX_CONCURRENT_JOBS = 12

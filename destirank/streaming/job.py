@@ -85,5 +85,5 @@ class StreamJob(ABC):
         if self.stateful:
             # Spark advances its state as the batch is read, so read it exactly once, even when it is a repeat.
             batch = checkpoint(batch)
-        if batch_id + 1 not in self.store.versions():
+        if not self.store.has(batch_id + 1):
             self.store.commit(batch_id + 1, **self.changes(batch))

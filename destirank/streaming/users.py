@@ -58,8 +58,9 @@ class DestinationReporter(StreamJob):
             self.store.commit(0, users=users, report=self._moves(entering=users, leaving=users.limit(0)))
 
     def _moves(self, entering: DataFrame, leaving: DataFrame) -> DataFrame:
-        signed = [actual_destinations(users).withColumn("counts", F.lit(n)) for users, n in ((entering, 1), (leaving, -1))]
-        cells = union_all(*signed).groupBy("account_year", "country").agg(F.sum("counts").alias("counts"))
+        gained = actual_destinations(entering).withColumn("counts", F.lit(1))
+        lost = actual_destinations(leaving).withColumn("counts", F.lit(-1))
+        cells = union_all(gained, lost).groupBy("account_year", "country").agg(F.sum("counts").alias("counts"))
         return sum_per_code(cells, self._countries, ["account_year"], ["counts"])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:

@@ -110,8 +110,8 @@ def build() -> dict[str, list]:
         "class_scores": [_score(rng, key, model) for key in scored_ids for model in MODELS if rng.random() < 0.9],
         "class_names": [(5, "US"), (0, "nobooking"), (1, "US"), (2, "NA"), (4, ""), (6, ' say "Ünï", ok')],
         "judged_lists": [
-            (number, rng.choices(range(number % 5 + 1), k=n), rng.choices([-1.0, 0.0, 0.5], k=n), rng.choice([None, "u1"]))
-            for number, n in enumerate(lengths)
+            (at, rng.choices(range(at % 5 + 1), k=n), rng.choices([-1.0, 0.0, 0.5], k=n), rng.choice([None, "u1"]))
+            for at, n in enumerate(lengths)
         ],
         "countries": [(40, "US", "LATER"), (7, "us", "USA"), (12, "NA", "NAM"), (90, "üNÏ", "UNI"), (3, "FR", "FRA")],
     }

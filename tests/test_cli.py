@@ -20,7 +20,8 @@ def test_predictions_flow_into_the_report(spark, awkward_folder, tmp_path):
 
 def test_a_stream_catches_up_with_a_folder(spark, awkward_folder, tmp_path):
     Inputs(spark, awkward_folder)["sessions"].repartition(3).write.parquet(f"{tmp_path}/in")
-    main(["stream", "event-counts", "--input", f"sessions={tmp_path}/in", "--output", f"{tmp_path}/out", "--max-files", "2"])
+    locations = ["--input", f"sessions={tmp_path}/in", "--output", f"{tmp_path}/out"]
+    main(["stream", "event-counts", *locations, "--max-files", "2"])
     counter = EventCounter(spark, f"{tmp_path}/out")
     assert counter.store.versions() == [1, 2]
     assert_matches_sql(counter.result(), EVENT_COUNTS_SQL, awkward_folder)

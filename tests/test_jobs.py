@@ -25,7 +25,7 @@ from destirank.sources.deliveries import USER_FILES
 from destirank.sources.prediction_files import read_predictions, read_rankings
 from destirank.sources.tables import Inputs
 from tests.awkward_tables import TEST_IDS, TRAIN_IDS
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 class Stopped(Exception):
@@ -44,7 +44,8 @@ def in_long_form(spark, output: Path, table: str, keys: list[str]):
 
 def test_the_wide_feature_table_and_its_legend_hold_the_same_counts(spark, inputs, tmp_path):
     counts = event_log.build_session_features(inputs, str(tmp_path))
-    cells = in_long_form(spark, tmp_path, "wide", ["cohort", "id"]).select("cohort", "id", "family", "value", "num").collect()
+    cells = in_long_form(spark, tmp_path, "wide", ["cohort", "id"])
+    cells = cells.select("cohort", "id", "family", "value", "num").collect()
     assert len(cells) == (len(TRAIN_IDS) + len(TEST_IDS)) * spark.read.parquet(f"{tmp_path}/columns").count()
     assert_same_rows([cell for cell in cells if cell.num or cell.family == "total"], counts)
 
@@ -53,8 +54,9 @@ def test_the_log_study_writes_gaps_and_frequent_blocks(spark, inputs, tmp_path):
     event_log.study_event_log(inputs, str(tmp_path))
     gaps = dict(spark.read.parquet(f"{tmp_path}/gaps").groupBy("stage").agg(F.max("null_ratio")).collect())
     assert gaps["raw"] > gaps["filled"] == 0
-    actions, details = (in_long_form(spark, tmp_path, f"frequent_{name}", ["id"]) for name in ("action", "action_detail"))
-    assert_matches_sql(actions.union(details).select("family", "id", "value", "num"), FREQUENT_VALUE_COUNTS_SQL, inputs.folder)
+    blocks = [in_long_form(spark, tmp_path, f"frequent_{name}", ["id"]) for name in ("action", "action_detail")]
+    cells = blocks[0].union(blocks[1]).select("family", "id", "value", "num")
+    assert_matches_sql(cells, FREQUENT_VALUE_COUNTS_SQL, inputs.folder)
 
 
 def test_csv_inputs_give_what_tables_give_once_tokens_are_null(spark, small_folder, tmp_path):
@@ -106,7 +108,8 @@ def test_a_stopped_prediction_run_resumes_and_a_finished_one_starts_anew(spark,
     test = ranked.where("cohort = 'test'").select("model", "id", "rank", "country")
     assert test.count() == 2 * 5 * len(TEST_IDS)
     assert_same_rows(read_rankings(spark, f"{tmp_path}/rankings"), test)
-    assert_same_rows(read_predictions(spark, f"{tmp_path}/predictions").drop("account_year"), test.where("rank = 1").drop("rank"))
+    best = read_predictions(spark, f"{tmp_path}/predictions").drop("account_year")
+    assert_same_rows(best, test.where("rank = 1").drop("rank"))
     report = json.loads((tmp_path / "selection.json").read_text("utf-8"))
     assert report["after"]["test"] == [len(TEST_IDS), len(report["positions"])]
 
@@ -128,7 +131,8 @@ def test_a_loaded_scorer_ranks_like_the_one_that_was_saved(inputs, tmp_path):
 
 def test_tuning_delivers_the_best_settings_and_their_model(spark, small_folder, tmp_path):
     grid = {"smoothing": [1e-9, 1.0, 1e9]}
-    scores = model_search.tune(Inputs(spark, small_folder), str(tmp_path), NaiveBayesClassifier(), grid, False).collect()
+    inputs = Inputs(spark, small_folder)
+    scores = model_search.tune(inputs, str(tmp_path), NaiveBayesClassifier(), grid, select_features=False).collect()
     best = min(scores, key=lambda row: (-round(row.mean_accuracy, 9), row.smoothing)).smoothing
     assert {row.smoothing for row in scores if row.is_best} == {best}
     assert json.loads((tmp_path / "best.json").read_text()) == {"smoothing": best}
@@ -150,7 +154,8 @@ def test_the_report_agrees_with_the_forecast_file_and_can_be_rerun_alone(spark,
     report = reports.write_report(*arguments)
     assert_same_rows(report, [(cell.account_year, cell.country_iso, cell.counts) for cell in cells if cell.counts])
     reports.write_map_frames(report, str(tmp_path))
-    assert {row.frame_label for row in spark.read.parquet(f"{tmp_path}/frames/account_year=2021").collect()} == {"Year 2021"}
+    one_year = spark.read.parquet(f"{tmp_path}/frames/account_year=2021")
+    assert {row.frame_label for row in one_year.collect()} == {"Year 2021"}
 
 
 def test_a_folder_of_files_loads_like_the_line_table_and_a_rerun_doubles_nothing(spark, inputs, tmp_path):
@@ -177,7 +182,9 @@ def test_a_folder_of_files_loads_like_the_line_table_and_a_rerun_doubles_nothing
     ],
     ids=["users", "event counts"],
 )
-def test_merges_may_stop_repeat_and_come_in_any_order(spark, inputs, tmp_path, monkeypatch, kind, start, delivered, sql):
+def test_merges_may_stop_repeat_and_come_in_any_order(
+    spark, inputs, tmp_path, monkeypatch, kind, start, delivered, sql
+):
     def stop(*_: object) -> None:
         raise Stopped
 

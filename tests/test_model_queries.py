@@ -24,12 +24,14 @@ RANKERS = [
 
 def run_all(spark, folder: str, queries: list) -> dict:
     """These queries mostly wait on short stages, so they are run side by side."""
-    return dict(zip(queries, map_concurrently(spark, lambda query: query(spark, folder).collect(), queries), strict=True))
+    results = map_concurrently(spark, lambda query: query(spark, folder).collect(), queries)
+    return dict(zip(queries, results, strict=True))
 
 
 @pytest.fixture(scope="module")
 def medium(spark, medium_folder) -> dict:
-    return run_all(spark, medium_folder, [*RANKERS, models.predict_destinations, models.compare_feature_sets])
+    comparisons = [models.predict_destinations, models.compare_feature_sets, models.holdout_optimism]
+    return run_all(spark, medium_folder, [*RANKERS, *comparisons])
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,8 @@ def holdout_ndcg(rows: list, folder: str) -> float:
     lists = defaultdict(dict)
     for row in rows:
         lists[row.cohort, row.id][row.country] = row.rank
-    assert lists.keys() == {*(("holdout", key) for key in truth), *run_sql("SELECT 'test', id FROM test_users", folder)[1]}
+    _, test_users = run_sql("SELECT 'test', id FROM test_users", folder)
+    assert lists.keys() == {*(("holdout", key) for key in truth), *test_users}
     assert len(rows) == 5 * len(lists)
     assert all(sorted(ranks.values()) == [1, 2, 3, 4, 5] for ranks in lists.values())
     return fmean(1 / math.log2(lists["holdout", key].get(country, math.inf) + 1) for key, country in truth.items())
@@ -78,6 +81,14 @@ def test_event_features_add_to_the_profile(medium, baseline):
     assert baseline < sets["profile"].ndcg < min(sets["frequent"].ndcg, sets["all"].ndcg)
 
 
+def test_the_usual_holdout_score_is_close_to_the_strict_one(medium, medium_folder):
+    usual, strict = sorted(medium[models.holdout_optimism])
+    assert usual.ndcg == pytest.approx(holdout_ndcg(medium[models.rank_with_logistic], medium_folder), abs=1e-3)
+    assert (strict.prepared_on, strict.n_holdout) == ("without_holdout", usual.n_holdout)
+    assert strict.n_features != usual.n_features
+    assert strict.ndcg == pytest.approx(usual.ndcg, abs=0.1)
+
+
 def mean_accuracies(rows: list, folder: str, *keys: str) -> dict[tuple, float]:
     """Also checks that each candidate covers the sample in ten even folds."""
     (size,) = run_sql(f"SELECT count(*) FROM train_users WHERE {IN_SAMPLE}", folder)[1][0]
@@ -85,7 +96,7 @@ def mean_accuracies(rows: list, folder: str, *keys: str) -> dict[tuple, float]:
     for row in rows:
         candidates[tuple(row[key] for key in keys)].append(row)
     for folds in candidates.values():
-        assert sorted((row.fold, row.n_users) for row in folds) == [(fold, len(range(fold, size, 10))) for fold in range(10)]
+        assert sorted((row.fold, row.n_users) for row in folds) == [(at, len(range(at, size, 10))) for at in range(10)]
         assert [row.mean_accuracy for row in folds] == pytest.approx([fmean(row.accuracy for row in folds)] * 10)
     return {key: round(folds[0].mean_accuracy, 9) for key, folds in candidates.items()}
 
@@ -97,11 +108,14 @@ def test_compared_models_are_placed_by_mean_accuracy(small, small_folder):
     assert sorted({(row.place, row.model) for row in small[models.compare_models]}) == list(enumerate(expected, 1))
 
 
-@pytest.mark.parametrize(("query", "size", "count"), [(models.tune_forest, "trees", 165), (models.tune_boosting, "rounds", 18)])
+@pytest.mark.parametrize(
+    ("query", "size", "count"), [(models.tune_forest, "trees", 165), (models.tune_boosting, "rounds", 18)]
+)
 def test_tuning_marks_the_smallest_of_the_best_candidates(small, small_folder, query, size, count):
     means = mean_accuracies(small[query], small_folder, "depth", size)
     assert len(means) == count
-    assert {(row.depth, row[size]) for row in small[query] if row.is_best} == {min(means, key=lambda key: (-means[key], key))}
+    best = min(means, key=lambda key: (-means[key], key))
+    assert {(row.depth, row[size]) for row in small[query] if row.is_best} == {best}
 
 
 def test_the_saved_model_ranks_exactly_the_new_users(small, small_folder):

@@ -13,7 +13,8 @@ def brute_force(points: np.ndarray, folds: np.ndarray, k: int) -> list[tuple]:
     for query, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)
         others = sorted(np.flatnonzero(folds != folds[query]), key=lambda other: round(distances[other], 8))
-        expected += [(f"{query:06d}", rank, f"{other:06d}", float(distances[other])) for rank, other in enumerate(others[:k], 1)]
+        for rank, other in enumerate(others[:k], 1):
+            expected.append((f"{query:06d}", rank, f"{other:06d}", float(distances[other])))
     return expected
 
 

@@ -73,7 +73,8 @@ def test_every_value_gets_a_safe_column_of_its_own():
 
 
 @pytest.mark.parametrize(
-    ("query", "family", "least"), [(building_blocks.pivot_counts, "device_type", 0), (building_blocks.pivot_frequent, "action", 9)]
+    ("query", "family", "least"),
+    [(building_blocks.pivot_counts, "device_type", 0), (building_blocks.pivot_frequent, "action", 9)],
 )
 def test_pivots_hold_the_counts_of_the_log(spark, awkward_folder, query, family, least):
     _, pairs = run_sql(f"SELECT coalesce(user_id, 'NULL'), coalesce({family}, 'NULL') FROM sessions", awkward_folder)

@@ -21,7 +21,9 @@ def folder(request) -> str:
 
 def assert_frequent(estimates: dict, counts: dict, threshold: float) -> None:
     assert {key for key, n in counts.items() if n > threshold} <= estimates.keys()
-    assert all(0 <= estimate - counts[key] <= threshold / 10 and estimate > threshold for key, estimate in estimates.items())
+    for key, estimate in estimates.items():
+        assert estimate > threshold
+        assert 0 <= estimate - counts[key] <= threshold / 10
 
 
 def test_frequent_values(spark, folder):

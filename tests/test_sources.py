@@ -49,14 +49,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_pat
 
 
 def test_header_mismatches_name_the_place(spark):
-    headers = {"good": HEADER.replace("action,", '"action",'), "renamed": HEADER.replace("user_id", "id"), "long": f"{HEADER},x"}
+    headers = {
+        "good": HEADER.replace("action,", '"action",'),
+        "renamed": HEADER.replace("user_id", "id"),
+        "long": f"{HEADER},x",
+    }
     rows = [(name, 1, text) for name, text in headers.items()]
     lines = small_table(spark, rows * 2, "file_name string, line_no bigint, line_text string")
     assert_same_rows(header_mismatches(lines, SESSION_FILES), [("renamed", 0, "user_id", "id"), ("long", 6, None, "x")])
 
 
 def test_the_country_list_is_numbered_in_file_order(spark, tmp_path):
-    records = [{"name": "x", "alpha-2": "NA", "alpha-3": "NAM", "region": {"code": 2}}, {"alpha-3": "FRA", "alpha-2": "FR"}]
+    records = [{"alpha-2": "NA", "alpha-3": "NAM", "region": {"code": 2}}, {"alpha-3": "FRA", "alpha-2": "FR"}]
     (tmp_path / "list.json").write_text(json.dumps(records, indent=1))
     assert_same_rows(read_country_list(spark, str(tmp_path / "list.json")), [(0, "NA", "NAM"), (1, "FR", "FRA")])
 
@@ -64,7 +68,8 @@ def test_the_country_list_is_numbered_in_file_order(spark, tmp_path):
 def test_a_users_ranking_lines_are_adjacent_and_in_order(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.files.maxRecordsPerFile": 7})
     rows = [(model, f"u{user}", rank, f"c{9 - rank}") for rank in (3, 1, 2) for user in range(60) for model in "ab"]
-    prediction_files.write_rankings(small_table(spark, rows, "model string, id string, rank int, country string"), str(tmp_path))
+    rankings = small_table(spark, rows, "model string, id string, rank int, country string")
+    prediction_files.write_rankings(rankings, str(tmp_path))
     users = []
     for header, *lines in read_csv_files(tmp_path / "model=a"):
         assert header == ["id", "country"]
@@ -95,7 +100,8 @@ def store(spark, tmp_path):
 
 def commit(store: Store, version: int, n) -> None:
     rows = store.spark.range(2, numPartitions=1)
-    store.commit(version, sums=rows.withColumn("n", F.lit(1).cast("bigint")), log=rows, last=rows.select(F.lit(n).alias("n")))
+    ones = rows.withColumn("n", F.lit(1).cast("bigint"))
+    store.commit(version, sums=ones, log=rows, last=rows.select(F.lit(n).alias("n")))
 
 
 def test_commits_add_up_through_snapshots_and_repeats(store):
@@ -107,6 +113,14 @@ def test_commits_add_up_through_snapshots_and_repeats(store):
     assert {file.split("/")[-2] for file in store.read("sums").inputFiles()} == {"snapshot-00000002", "commit-00000003"}
 
 
+def test_versions_cannot_be_skipped(store):
+    commit(store, 1, 1)
+    assert (store.versions(), store.next_version()) == ([1], 2)
+    for version in (0, 3):
+        with pytest.raises(ValueError):
+            commit(store, version, version)
+
+
 def test_a_commit_that_stops_halfway_is_invisible_and_can_be_repeated(store):
     commit(store, 0, 0)
     with pytest.raises(Exception, match="stopped"):

@@ -40,7 +40,8 @@ def test_sums_over_shards_are_complete_at_any_fan_in(spark):
 
     with Shards(rows, 23, np.dtype([("x", "i8")]), lambda block: {"x": block["id"]}, fan_in=3) as shards:
         totals = shards.sum(emit, finish=lambda _, sums: -sums)
-    assert {key: sums.tolist() for key, sums in totals.items()} == {(0,): [-1_000, -499_500], (1, 0): [-12], (1, 1): [-11]}
+    expected = {(0,): [-1_000, -499_500], (1, 0): [-12], (1, 1): [-11]}
+    assert {key: sums.tolist() for key, sums in totals.items()} == expected
 
 
 def test_a_bootstrap_draws_each_row_about_once():
@@ -74,7 +75,8 @@ def test_the_forest_is_the_same_wherever_trunks_end(data, branch_rows):
     expected = np.zeros((5, 900, 3))
     for seed, shares in enumerate(expected):
         rules = GiniTree(seed, width=9, classes=3, depth=6)
-        grow_by_recursion(rules, bins, np.eye(3)[labels] * rules.bootstrap(keys)[:, None], np.ones(900, bool), 1, shares)
+        counts = np.eye(3)[labels] * rules.bootstrap(keys)[:, None]
+        grow_by_recursion(rules, bins, counts, np.ones(900, bool), 1, shares)
     model = ForestClassifier(trees=5, depth=6, branch_rows=branch_rows).fit(rows.repartition(3))
     np.testing.assert_allclose(column_by_id(model.transform(rows), "probability"), expected.mean(axis=0), atol=1e-6)
 
