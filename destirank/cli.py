@@ -92,7 +92,7 @@ def _stream_job(inputs: Inputs, options: Options) -> tuple[StreamJob, list[str]]
             return users.FirstActivityCounter(spark, path), ["test_users"]
         case "destinations":
             countries = read_country_list(spark, options.country_list) if options.country_list else inputs["countries"]
-            return users.DestinationReporter(spark, path, inputs["train_users"], countries), ["user_csv_lines"]
+            return users.DestinationReporter(spark, path, countries).seed(inputs["train_users"]), ["user_csv_lines"]
         case "monitor":
             return monitor.RankingMonitor(spark, path, inputs["class_names"]), ["class_scores", "train_users"]
     if not options.scorer:

@@ -25,7 +25,7 @@ from destirank.functions.ranking import top_label
 from destirank.operators.columns import union_all
 from destirank.runtime.arrays import group_members, to_lists, to_matrix
 from destirank.runtime.bounded import small_table
-from destirank.runtime.session import map_concurrently
+from destirank.runtime.session import map_concurrently, run_concurrently
 from destirank.sources.tables import write_table
 
 # The fold of rows that every fit trains on, and the fold that no row is in: its fit sees all rows.
@@ -71,14 +71,17 @@ class TrainingSet:
         rows = dataset.where(F.col("label").isNotNull()).select(
             F.col("id").cast("string"), fold.alias("fold"), F.col("label").cast("int"), feature_list(dataset)
         )
-        cells = rows.groupBy("fold", "label").agg(F.count("*").alias("n"), F.max(F.size("features")).alias("width"))
-        cells = cells.collect()
+        cells, first_row = run_concurrently(
+            rows.sparkSession,
+            rows.groupBy("fold", "label").agg(F.count("*").alias("n")).collect,
+            rows.select("features").first,
+        )
         classes = max([classes, *(cell.label + 1 for cell in cells)])
         counts = {}
         for left_out in folds:
             if others := [cell for cell in cells if cell.fold != left_out]:
                 counts[left_out] = np.bincount([cell.label for cell in others], [cell.n for cell in others], classes)
-        return cls(rows, sum(cell.n for cell in cells), cells[0].width if cells else 0, classes, counts)
+        return cls(rows, sum(cell.n for cell in cells), len(first_row.features) if cells else 0, classes, counts)
 
     @property
     def folds(self) -> list[int]:

@@ -22,29 +22,13 @@ from destirank.queries.sql_fragments import (
     stacked,
 )
 from destirank.runtime.bounded import collect_bounded, small_table
-from destirank.runtime.scratch import new_location
 from destirank.runtime.session import map_concurrently
 from destirank.schema import ACCOUNT_PARTS, ACTIVITY_PARTS, DESTINATION, EVENT_COUNT, FAMILIES, SECONDS
-from destirank.sources import csv_files
 from destirank.sources.tables import Inputs
 
 MAX_MODELS = 1_000
 
 
-def scan_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The event log as a consumer of its CSV export sees it: typed, with missing-value tokens as null."""
-    sessions, path = Inputs(spark, sf_dir)["sessions"], new_location(spark, "event-export")
-    csv_files.csv_writer(sessions).save(path)
-    return csv_files.scan_csv(spark, path, sessions.schema, multi_line=True)
-
-
-EXPORTED_EVENTS_SQL = """
-SELECT CASE WHEN COLUMNS(* EXCLUDE secs_elapsed) NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')
-            THEN COLUMNS(* EXCLUDE secs_elapsed) END,
-       CASE WHEN NOT isnan(secs_elapsed) THEN secs_elapsed END AS secs_elapsed
-FROM sessions"""
-
-
 def project(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training users without the booking date, and with the label under its reporting name."""
     train = Inputs(spark, sf_dir)["train_users"]

@@ -1,4 +1,4 @@
-"""DuckDB expressions and common table expressions that several reference statements share."""
+"""DuckDB expressions and common table expressions that the statements beside the queries share."""
 
 from collections.abc import Sequence
 

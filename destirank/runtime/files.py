@@ -24,6 +24,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of some file at or under `path` that Spark would read, without listing the rest."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        found = system.listFiles(location, True)
+        while found.hasNext():
+            name = found.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

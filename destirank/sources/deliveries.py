@@ -105,7 +105,7 @@ def _any(conditions: Sequence[Column]) -> Column:
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Data lines with a `status` and the layout's typed columns, which are null unless the line is ok."""
+    """Data lines with a `status`. Good ones have the layout's typed columns, and the others keep their text."""
     numbers = {
         field.name: parse_field(F.col(field.name), field.dataType)
         for field in layout.schema
@@ -119,7 +119,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     judged = text_fields(lines, layout).withColumns({"status": status, **numbers})
     typed = [f"if(status = '{OK}', `{name}`, NULL) AS `{name}`" for name in layout.schema.names]
-    return judged.selectExpr(*lines.columns, "status", *typed)
+    origin = [name for name in lines.columns if name != "line_text"]
+    return judged.selectExpr(*origin, "status", f"if(status = '{OK}', NULL, line_text) AS line_text", *typed)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

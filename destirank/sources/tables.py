@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,11 +19,11 @@ class MissingInputError(ValueError):
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
-    """Judge by the name's suffixes, or for a plain folder by those of the files in it."""
-    name = path.rstrip("/").rpartition("/")[2]
-    if name.endswith(".parquet"):
-        return False
-    return any("csv" in candidate.split(".")[1:] for candidate in [name, *files.list_names(spark, path)])
+    """Judge by the name's suffixes, or for a plain folder by those of a file in it."""
+    suffixes = PurePosixPath(path).suffixes
+    if not {".csv", ".parquet"}.intersection(suffixes):
+        suffixes = PurePosixPath(files.first_data_file(spark, path) or "").suffixes
+    return ".csv" in suffixes
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs over accounts and delivered user files."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +51,16 @@ class DestinationReporter(StreamJob):
 
     tables = {"users": newest_versions, "report": Keep.LATEST}
 
-    def __init__(self, spark: SparkSession, path: str, train: DataFrame, countries: DataFrame):
-        """The first start stores `train` as the starting point; later ones find it there."""
+    def __init__(self, spark: SparkSession, path: str, countries: DataFrame):
         super().__init__(spark, path)
         self._countries = countries
-        if not self.store.versions():
+
+    def seed(self, train: DataFrame) -> Self:
+        """Store the users to start from, unless an earlier start has. Call it before `start`."""
+        if not self.store.has(0):
             users = stored_versions(train, _REPORTED_COLUMNS)
             self.store.commit(0, users=users, report=self._moves(entering=users, leaving=users.limit(0)))
+        return self
 
     def _moves(self, entering: DataFrame, leaving: DataFrame) -> DataFrame:
         gained = actual_destinations(entering).withColumn("counts", F.lit(1))

@@ -69,7 +69,6 @@ EXACT_QUERIES = [
     (streams.stream_first_activity_counts, streams.FIRST_ACTIVITY_SQL),
     (streams.stream_destination_report, streams.CURRENT_DESTINATIONS_SQL),
     (streams.stream_ndcg_monitor, streams.RUNNING_QUALITY_SQL),
-    (building_blocks.scan_csv, building_blocks.EXPORTED_EVENTS_SQL),
     (building_blocks.project, building_blocks.WITHOUT_BOOKING_DATE_SQL),
     (building_blocks.select_by_type, building_blocks.TEXT_COLUMNS_SQL),
     (building_blocks.fill_categorical, building_blocks.ACQUISITION_SQL),

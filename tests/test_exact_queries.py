@@ -1,22 +1,36 @@
 """Every query with an exact result against its DuckDB statement, on generated, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from destirank.runtime.session import map_concurrently
 from tests.exact_queries import EXACT_QUERIES
 from tests.support import assert_matches_sql, plan_of
 
+SQL = dict(EXACT_QUERIES)
+FOLDERS = ("small_folder", "awkward_folder", "empty_folder")
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected checks, run ahead side by side: on such small tables a query mostly waits for its stages."""
+
+    def check(query, folder: str) -> None:
+        result = query(spark, folder)
+        assert_matches_sql(result, SQL[query], folder)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["query"], case["folder"]): pool.submit(check, case["query"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(("query", "sql"), EXACT_QUERIES, ids=[query.__name__ for query, _ in EXACT_QUERIES])
-def test_query_matches_its_sql(spark, small_folder, awkward_folder, empty_folder, query, sql):
-    def check(folder: str) -> None:
-        try:
-            result = query(spark, folder)
-            assert_matches_sql(result, sql, folder)
-        except Exception as error:
-            error.add_note(f"on the tables in {folder}")
-            raise
-        plan = plan_of(result)
-        assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
-    map_concurrently(spark, check, [small_folder, awkward_folder, empty_folder])
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(checks, query, folder):
+    checks[query, folder].result()

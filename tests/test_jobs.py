@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,6 @@ from destirank.ml.naive_bayes import NaiveBayesClassifier
 from destirank.ml.preparation import FeatureMatrix, Preparation
 from destirank.operators.aggregates import stack_counts
 from destirank.plans import deliveries, event_log, features, model_search, prediction, profile, reports, scoring
-from destirank.queries.building_blocks import EXPORTED_EVENTS_SQL
 from destirank.queries.deliveries import CURRENT_USERS_SQL, LOADED_USERS_SQL, REFRESHED_COUNTS_SQL
 from destirank.queries.events import FREQUENT_VALUE_COUNTS_SQL, SESSION_FEATURES_SQL
 from destirank.queries.profiling import USER_PROFILE_SQL
@@ -59,14 +59,15 @@ def test_the_log_study_writes_gaps_and_frequent_blocks(spark, inputs, tmp_path):
     assert_matches_sql(cells, FREQUENT_VALUE_COUNTS_SQL, inputs.folder)
 
 
-def test_csv_inputs_give_what_tables_give_once_tokens_are_null(spark, small_folder, tmp_path):
-    for name in MODEL_INPUTS:
-        duckdb.execute(f"COPY (FROM '{small_folder}/{name}.parquet') TO '{tmp_path}/{name}.csv' (HEADER)")
+def test_csv_inputs_are_read_as_pandas_reads_them(spark, small_folder, tmp_path):
     as_csv = {name: f"{tmp_path}/{name}.csv" for name in MODEL_INPUTS}
-    counts = event_log.build_session_features(Inputs(spark, locations=as_csv), f"{tmp_path}/features")
-    assert_matches_sql(counts, f"WITH sessions AS ({EXPORTED_EVENTS_SQL}) FROM ({SESSION_FEATURES_SQL})", small_folder)
-    ages = profile.profile_inputs(Inputs(spark, locations=as_csv), f"{tmp_path}/profile").where("section = 'age'")
-    assert_matches_sql(ages, f"FROM ({USER_PROFILE_SQL}) WHERE section = 'age'", small_folder)
+    for name, path in as_csv.items():
+        duckdb.execute(f"COPY (FROM '{small_folder}/{name}.parquet') TO '{path}' (HEADER)")
+        types = {"date_first_booking": "string", "signup_flow": "Int64"}
+        pd.read_csv(path, dtype=types).to_parquet(f"{tmp_path}/{name}.parquet")
+    inputs = Inputs(spark, locations=as_csv)
+    assert_matches_sql(event_log.build_session_features(inputs, f"{tmp_path}/a"), SESSION_FEATURES_SQL, str(tmp_path))
+    assert_matches_sql(profile.profile_inputs(inputs, f"{tmp_path}/b"), USER_PROFILE_SQL, str(tmp_path))
 
 
 def test_a_saved_preparation_reproduces_the_stored_features(spark, inputs, tmp_path):
