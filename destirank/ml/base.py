@@ -96,6 +96,10 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
 
 class Fits(Protocol):
     """What an algorithm has learned, for each of several folds."""

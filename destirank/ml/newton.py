@@ -79,7 +79,8 @@ def _measure(problems: list[Problem], objective: Objective) -> Emit:
 def _solve_lasso(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Minimise a quadratic model around `start` plus an L1 term, by accelerated proximal steps with restarts."""
     scale = np.sqrt(hessian.diagonal())
-    rate = 1 / (np.linalg.eigvalsh(hessian / np.outer(scale, scale))[-1] * scale**2)
+    # By diagonal dominance, steps of these sizes cannot overshoot.
+    rate = 1 / (scale * (np.abs(hessian) @ (1 / scale)))
     point, ahead, momentum = start, start, 0
     for _ in range(10_000):
         moved = ahead - rate * (gradient + hessian @ (ahead - start))
@@ -143,7 +144,7 @@ def fit_one_against_rest(
         return {"point": to_matrix(rows["features"]), "label": rows["label"], "fold": rows["fold"]}
 
     record = np.dtype([("point", "f8", (training.width,)), ("label", "i4"), ("fold", "i4")])
-    count = shard_count(training.size, record.itemsize, _MIN_SHARD_ROWS, training.spark.sparkContext.defaultParallelism)
+    count = shard_count(training.size, record.itemsize, _MIN_SHARD_ROWS, training.cores)
     rows = training.rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
     with Shards(rows, count, record, pack) as shards:
         for _ in range(max_passes):

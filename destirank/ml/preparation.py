@@ -49,10 +49,9 @@ class Feature(NamedTuple):
         return self.column_name if self.value is None else f"{self.column_name}={self.value}"
 
 
-def _place_in(values: Sequence[str], name: str, first: int = 0) -> Column:
-    """The place of column `name` among `values`, counted from `first`; null if it is not there."""
-    found = F.array_position(constant_list(values, "string"), column(name)).cast("int")
-    return F.nullifzero(found) + (first - 1)
+def _place_in(values: Sequence[str], name: str) -> Column:
+    """The place, from 1, of column `name` among `values`; 0 if it is not there."""
+    return F.array_position(constant_list(values, "string"), column(name))
 
 
 @dataclass(frozen=True)
@@ -127,17 +126,18 @@ class Preparation:
         """
         cleaned = clean_users(users)
         numbers, vocabularies = self._numbers(from_events=False), self._vocabularies(from_events=False)
-        ones = [_place_in(values, name, first) for name, (first, values) in vocabularies.items()]
-        label = _place_in(self.labels, DESTINATION) if DESTINATION in cleaned.columns else F.lit(None).cast("int")
+        places = [_place_in(values, name) for name, (_, values) in vocabularies.items()]
+        label = F.nullifzero(_place_in(self.labels, DESTINATION)) - 1 if DESTINATION in cleaned.columns else F.lit(None)
         profiles = cleaned.select(
             "cohort",
             "id",
-            label.alias("label"),
+            label.cast("int").alias("label"),
             "account_year",
             F.array(*map(F.zeroifnull, numbers)).cast("array<double>").alias("numbers"),
-            F.array(*ones).alias("ones"),
+            F.array(*places).cast("array<int>").alias("places"),
         )
-        seen = F.array_compact("ones")
+        offsets = constant_list([first - 1 for first, _ in vocabularies.values()], "int")
+        seen = F.array_compact(F.zip_with("places", offsets, lambda place, offset: F.when(place > 0, place + offset)))
         positions = constant_list(numbers.values(), "int"), seen, F.coalesce("event_positions", F.array())
         amounts = "numbers", F.array_repeat(F.lit(1.0), F.size(seen)), F.coalesce("event_amounts", F.array())
         return profiles.join(encoded_events, "id", "left").select(

@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from destirank.functions.ranking import top_label
-from destirank.operators.neighbours import HITS, NEIGHBOURS, closest, length, search_cells, search_tile, tile_rows
+from destirank.operators.neighbours import (
+    HITS,
+    NEIGHBOURS,
+    closest,
+    length,
+    neighbour_rows,
+    search_cells,
+    search_tile,
+    tile_rows,
+)
 from destirank.runtime.arrays import chunks, to_matrix
 from destirank.runtime.bounded import MAX_BROADCAST_BYTES, small_table
 from destirank.runtime.scratch import materialize
@@ -71,7 +80,7 @@ def _candidates_needed(queries: DataFrame, candidates: DataFrame, cells: _Cells,
             yield from search_tile(probes, pa.Table.from_batches([batch]), k).to_batches()
 
     labelled_by_cell = candidates.select("fold", "id", F.col("cell").alias("label"), "features")
-    truth = closest(labelled_by_cell.mapInArrow(scan, HITS), k).select("id", "neighbour_label").toArrow()
+    truth = neighbour_rows(closest(labelled_by_cell.mapInArrow(scan, HITS), k)).toArrow()
     probe_of = {key: place for place, key in enumerate(probes["id"].to_pylist())}
     rows = [probe_of[key] for key in truth["id"].to_pylist()]
     columns = np.searchsorted(cells.keys, truth["neighbour_label"].to_numpy())
@@ -81,7 +90,7 @@ def _candidates_needed(queries: DataFrame, candidates: DataFrame, cells: _Cells,
 def approximate_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, recall: float = 0.9
 ) -> DataFrame:
-    """(id, neighbour_id, neighbour_label, distance, rank): a full list for every query, with true distances.
+    """(id, rank, neighbour_id, neighbour_label, distance): a full list for every query, with true distances.
 
     Queries are (id, features) and candidates (id, label, features). About `recall` of the neighbours
     returned are among the `k` truly nearest.
@@ -89,7 +98,7 @@ def approximate_neighbours(
     spark = queries.sparkSession
     shape = queries.select(F.size("features")).first()
     if shape is None or candidates.isEmpty():
-        return closest(small_table(spark, [], HITS), k).drop("fold")
+        return neighbour_rows(small_table(spark, [], HITS))
 
     queries = queries.select(F.lit(0).alias("fold"), "id", F.lit(math.inf).alias("radius"), "features")
     candidates = candidates.select(F.lit(1).alias("fold"), "id", "label", "features")
@@ -107,4 +116,4 @@ def approximate_neighbours(
     routed = materialize(queries.withColumn("cell", cells_to_visit("features")))
     rows_per_tile = tile_rows(routed.count() * needed, shape[0], spark.sparkContext.defaultParallelism)
     visits = routed.withColumn("cell", F.explode("cell"))
-    return closest(search_cells(visits, candidates, k, rows_per_tile), k).drop("fold")
+    return neighbour_rows(closest(search_cells(visits, candidates, k, rows_per_tile), k))

@@ -1,51 +1,65 @@
 """Spark sessions for the command line, and concurrent use of one session."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Event logs compress to a few bytes per row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # Most aggregations here have a group per user, far more than the first-level hash map holds.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat the same plans for many folds, batches and models.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Two conveniences for shared, interactive sessions that slow down building and compiling plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+
+# Settings that apply unless the cluster or the command line has chosen otherwise.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Event logs compress to a few bytes per row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Most aggregations here have a group per user, far more than the first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A lookup too large to broadcast must have its hot keys split, even at the price of another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 MAX_CONCURRENT_JOBS = 12
+_SETTINGS_LOCK = threading.Lock()
+
+
+def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by `settings`."""
-    conf = SparkConf().setAppName("destirank").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session with the library's defaults, overridden by `settings`. The library works in any other, too."""
+    builder = SparkSession.builder.appName("destirank").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _apply_unset(spark, SQL_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those `settings` that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        unset = _apply_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from destirank.runtime.arrays import to_lists
+from destirank.runtime.session import map_concurrently
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -53,6 +55,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(actual, rows)
 
 
+def check_each[T](spark: SparkSession, check: Callable[[T], None], cases: Iterable[T]) -> None:
+    """Run `check` on all cases side by side. On tiny tables a job mostly waits for its stages."""
+
+    def run(case: T) -> None:
+        try:
+            check(case)
+        except Exception as error:
+            error.add_note(f"in the case {case}")
+            raise
+
+    map_concurrently(spark, run, cases)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from destirank.operators.approximate_neighbours import approximate_neighbours
-from destirank.operators.neighbours import nearest_neighbours
+from destirank.operators.neighbours import nearest_neighbours, neighbour_rows
 from destirank.queries.approximate import approx_nearest_users
 from destirank.queries.features import FEATURE_MATRIX_SQL
 from tests.support import assert_same_rows, points_table, run_sql
@@ -25,14 +25,14 @@ def test_the_search_is_exact_with_copies_ties_and_outliers(spark, k, shell_rows)
     points = np.vstack([copies, grid, rng.normal(size=(97, 3)) * 3, [[1e4, 0, 0], [1e4, 0.001, 0], [0, 0, 0]]])
     points, folds = rng.permutation(points), rng.integers(0, 3, 300)
     rows = points_table(spark, points, folds=folds)
-    found = nearest_neighbours(rows, rows, k, shell_rows).select("id", "rank", "neighbour_id", "distance")
+    found = neighbour_rows(nearest_neighbours(rows, rows, k, shell_rows)).drop("neighbour_label")
     assert_same_rows(found, brute_force(points, folds, k))
 
 
 def test_with_fewer_candidates_than_k_all_are_returned(spark):
     points, folds = np.arange(12.0).reshape(6, 2), np.array([0, 0, 0, 0, 1, 1])
     rows = points_table(spark, points, folds=folds)
-    found = nearest_neighbours(rows, rows, 58, shell_rows=2).select("id", "rank", "neighbour_id", "distance")
+    found = neighbour_rows(nearest_neighbours(rows, rows, 58, shell_rows=2)).drop("neighbour_label")
     assert_same_rows(found, brute_force(points, folds, 58))
     assert approximate_neighbours(rows.limit(2), rows).count() == 12
 

@@ -13,21 +13,22 @@ from destirank.streaming.events import FrequentValueTracker
 from destirank.streaming.job import StreamJob, read_arrivals
 from destirank.streaming.users import NewUserScorer
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, check_each
 
-STREAMS = [(query, sql) for query, sql in EXACT_QUERIES if query.__module__ == streams.__name__]
+STREAMS = {query: sql for query, sql in EXACT_QUERIES if query.__module__ == streams.__name__}
 
 
 @pytest.fixture
-def crashes(monkeypatch):
-    """Fails the first batch just after its commit and the second just before it, and restarts the job each time."""
-    pending, write_text, start = {"00000001": "after", "00000002": "before"}, files.write_text, StreamJob.start
+def crashes(monkeypatch) -> set[str]:
+    """Fails each job just after its first commit and just before its second, and restarts it both times."""
+    happened, write_text, start = set(), files.write_text, StreamJob.start
 
     def write_marker(spark, path: str, text: str = "") -> None:
-        moment = pending.pop(path.rpartition("/_commits/")[2], None)
-        if moment != "before":
+        moment = {"00000001": "after", "00000002": "before"}.get(path.rpartition("/_commits/")[2])
+        if moment != "before" or path in happened:
             write_text(spark, path, text)
-        if moment:
+        if moment and path not in happened:
+            happened.add(path)
             raise RuntimeError("planned crash")
 
     def start_until_it_holds(job: StreamJob, *sources):
@@ -41,14 +42,16 @@ def crashes(monkeypatch):
 
     monkeypatch.setattr(files, "write_text", write_marker)
     monkeypatch.setattr(StreamJob, "start", start_until_it_holds)
-    yield
-    assert not pending
+    return happened
 
 
-@pytest.mark.parametrize(("query", "sql"), STREAMS, ids=[query.__name__ for query, _ in STREAMS])
-def test_crashes_neither_lose_nor_double_anything(spark, awkward_folder, settings, crashes, query, sql):
+def test_crashes_neither_lose_nor_double_anything(spark, awkward_folder, settings, crashes):
+    def check(query) -> None:
+        assert_matches_sql(query(spark, awkward_folder), STREAMS[query], awkward_folder)
+
     settings({"spark.sql.shuffle.partitions": 2})
-    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
+    check_each(spark, check, STREAMS)
+    assert len(crashes) == 2 * len(STREAMS)
 
 
 def test_scoring_on_arrival_equals_scoring_in_one_batch(spark, awkward_folder, crashes, tmp_path):
@@ -58,6 +61,7 @@ def test_scoring_on_arrival_equals_scoring_in_one_batch(spark, awkward_folder, c
     users = both_cohorts(inputs["train_users"], inputs["test_users"]).drop("country_destination")
     streamed = NewUserScorer(spark, str(tmp_path), scorer, events).backfill(users)
     assert_same_rows(streamed, scorer.rank(users, events).select("cohort", "id", "rank", "country", "score"))
+    assert len(crashes) == 2
 
 
 def test_a_value_leaves_the_published_list_when_it_is_no_longer_frequent(spark, awkward_folder, tmp_path):

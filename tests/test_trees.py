@@ -31,7 +31,7 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
     assert np.bincount(bins[:, 0]).max() == 100
 
 
-def test_sums_over_shards_are_complete_at_any_fan_in(spark):
+def test_sums_over_shards_are_complete_at_any_fan_in_and_without_their_cache(spark):
     rows = spark.range(1_000).withColumn("shard", (F.col("id") % 23).cast("int"))
 
     def emit(shard, records):
@@ -39,6 +39,8 @@ def test_sums_over_shards_are_complete_at_any_fan_in(spark):
         yield (1, shard % 2), np.ones(1)
 
     with Shards(rows, 23, np.dtype([("x", "i8")]), lambda block: {"x": block["id"]}, fan_in=3) as shards:
+        shards.sum(emit)
+        spark.catalog.clearCache()
         totals = shards.sum(emit, finish=lambda _, sums: -sums)
     expected = {(0,): [-1_000, -499_500], (1, 0): [-12], (1, 1): [-11]}
     assert {key: sums.tolist() for key, sums in totals.items()} == expected
