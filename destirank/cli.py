@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from destirank.ml.catalog import CLASSIFIERS, GRIDS
@@ -55,6 +56,8 @@ def _score(inputs: Inputs, options: Options) -> None:
 def _report(inputs: Inputs, options: Options) -> None:
     predictions = options.predictions or f"{options.output}/predictions"
     if not options.predictions:
+        if options.model not in CLASSIFIERS:
+            raise MissingInputError(f"Without --predictions, the model must be one of {', '.join(CLASSIFIERS)}.")
         reports.write_forecast(inputs, predictions, CLASSIFIERS[options.model]())
     report = reports.write_report(inputs, predictions, options.model, options.country_list, options.output)
     reports.write_map_frames(report, options.output)
@@ -179,5 +182,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("destirank").setLevel(logging.INFO)
     try:
         options.run(Inputs(build_session(), options.data, dict(options.input)), options)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(2, f"destirank: there is nothing at {error.getMessageParameters()['path']}\n")
     except MissingInputError as error:
         parser.exit(2, f"destirank: {error}\n")

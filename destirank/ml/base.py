@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from destirank.functions.ranking import top_label
+from destirank.operators.aggregates import pair_counts
 from destirank.operators.columns import union_all
 from destirank.runtime.arrays import group_members, to_lists, to_matrix
-from destirank.runtime.bounded import small_table
+from destirank.runtime.bounded import collect_bounded, small_table
 from destirank.runtime.session import map_concurrently, run_concurrently
 from destirank.sources.tables import write_table
 
@@ -32,6 +33,8 @@ from destirank.sources.tables import write_table
 ALWAYS_FITTED = -1
 ALL_ROWS = -2
 
+_MAX_CELLS = 10_000
+
 Settings = Mapping[str, object]
 Arrays = dict[str, np.ndarray]
 
@@ -73,15 +76,15 @@ class TrainingSet:
         )
         cells, first_row = run_concurrently(
             rows.sparkSession,
-            rows.groupBy("fold", "label").agg(F.count("*").alias("n")).collect,
+            lambda: collect_bounded(pair_counts(rows, "fold", "label"), _MAX_CELLS, "pairs of fold and class"),
             rows.select("features").first,
         )
         classes = max([classes, *(cell.label + 1 for cell in cells)])
         counts = {}
         for left_out in folds:
             if others := [cell for cell in cells if cell.fold != left_out]:
-                counts[left_out] = np.bincount([cell.label for cell in others], [cell.n for cell in others], classes)
-        return cls(rows, sum(cell.n for cell in cells), len(first_row.features) if cells else 0, classes, counts)
+                counts[left_out] = np.bincount([cell.label for cell in others], [cell.num for cell in others], classes)
+        return cls(rows, sum(cell.num for cell in cells), len(first_row.features) if cells else 0, classes, counts)
 
     @property
     def folds(self) -> list[int]:

@@ -5,7 +5,7 @@ That form is what gets stored and summarised. Centring makes a vector dense, so
 rows and positions that a model needs are known.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -21,13 +21,14 @@ from destirank.operators.aggregates import value_rows
 from destirank.operators.events import fill_events, value_totals
 from destirank.operators.pivot import MAX_COLUMNS, WideLayout
 from destirank.operators.users import both_cohorts, categorical_columns, clean_users, numeric_columns
-from destirank.runtime.arrays import flat, to_lists
+from destirank.runtime.arrays import chunks, flat, to_lists
 from destirank.runtime.bounded import collect_bounded, lookup_table, small_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import run_concurrently
 from destirank.schema import ACCOUNT_PARTS, DESTINATION, EVENT_COUNT, SECONDS, TOTAL
 from destirank.sources.tables import write_table
 
+_DENSE_VALUES = 2**19
 _CATALOGUE = (
     "position int, name string, column_name string, value string, from_events boolean, "
     "mean double, divisor double, constant boolean"
@@ -54,6 +55,15 @@ def _place_in(values: Sequence[str], name: str) -> Column:
     return F.array_position(constant_list(values, "string"), column(name))
 
 
+def _dense(positions: pa.Array, amounts: pa.Array, column_of: np.ndarray) -> np.ndarray:
+    """Encoded rows as a matrix. `column_of` gives each position's column, or -1 to leave it out."""
+    rows, columns = np.repeat(np.arange(len(positions)), positions.value_lengths()), column_of[flat(positions)]
+    wanted = columns >= 0
+    matrix = np.zeros((len(positions), column_of.max() + 1))
+    matrix[rows[wanted], columns[wanted]] = flat(amounts)[wanted]
+    return matrix
+
+
 @dataclass(frozen=True)
 class Preparation:
     """The fitted state: the features in matrix order, and the destinations in label order."""
@@ -153,15 +163,10 @@ class Preparation:
         column_of[list(kept)] = np.arange(len(kept))
 
         @F.arrow_udf("array<double>")
-        def standardised(places: pa.Array, amounts: pa.Array) -> pa.Array:
-            rows = np.repeat(np.arange(len(places)), places.value_lengths())
-            columns = column_of[flat(places)]
-            wanted = columns >= 0
-            matrix = np.zeros((len(places), len(means)))
-            matrix[rows[wanted], columns[wanted]] = flat(amounts)[wanted]
-            matrix -= means
-            matrix /= divisors
-            return to_lists(matrix)
+        def standardised(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for places, amounts in batches:
+                for part in chunks(len(places), _DENSE_VALUES // len(means)):
+                    yield to_lists((_dense(places[part], amounts[part], column_of) - means) / divisors)
 
         return encoded.withColumn("features", standardised("positions", "amounts")).drop("positions", "amounts")
 
@@ -203,7 +208,7 @@ def _fit_scaling(preparation: Preparation, encoded_train: DataFrame) -> Preparat
     summary = entries.groupBy("position").agg(
         F.count("*").alias("listed"), F.avg("amount"), F.var_pop("amount"), F.min("amount"), F.max("amount")
     )
-    summaries = summary.collect()
+    summaries = collect_bounded(summary, len(preparation.features), "feature positions")
     # Numeric profile columns are listed for every user, so the largest count is the number of users.
     users = max((row.listed for row in summaries), default=0)
     features = list(preparation.features)

@@ -43,7 +43,7 @@ def approx_frequent_values(
     return leaders.where(F.col("estimate") > cutoff)
 
 
-def approx_distinct_per_value(rows: DataFrame, columns: Sequence[str], key: str, error: float = 0.02) -> DataFrame:
+def approx_distinct_per_value(rows: DataFrame, columns: Sequence[str], key: str, error: float = 0.015) -> DataFrame:
     """(column_name, value, n, approx_keys): each value's rows, and about how many distinct keys they have."""
     values = value_rows(rows, columns, keep=[key]).groupBy("column_name", "value")
     return values.agg(F.count("*").alias("n"), F.approx_count_distinct(key, error).alias("approx_keys"))

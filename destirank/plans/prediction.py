@@ -14,7 +14,6 @@ from destirank.ml.preparation import Preparation
 from destirank.operators.metrics import top_k_labels
 from destirank.plans.features import SelectedMatrix, feature_matrix
 from destirank.plans.run_log import RunLog
-from destirank.runtime import files
 from destirank.runtime.bounded import lookup_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import map_concurrently, run_concurrently
@@ -99,7 +98,7 @@ def predict_destinations(inputs: Inputs, output: str, classifiers: Sequence[Clas
     if len({classifier.name for classifier in classifiers}) < len(classifiers):
         raise ValueError("Outputs are named after the classifiers, so each kind can take part only once.")
     fingerprint = {
-        "inputs": {inputs.location(name): files.signature(spark, inputs.location(name)) for name in MODEL_INPUTS},
+        "inputs": {name: inputs.signature(name) for name in MODEL_INPUTS},
         "models": {classifier.name: classifier.settings() for classifier in classifiers},
     }
     run = RunLog(spark, output, fingerprint)

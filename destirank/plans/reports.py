@@ -11,7 +11,7 @@ from destirank.plans.prediction import rank
 from destirank.runtime.scratch import materialize
 from destirank.sources.country_list import read_country_list
 from destirank.sources.prediction_files import read_predictions, write_predictions
-from destirank.sources.tables import Inputs, write_table
+from destirank.sources.tables import Inputs, MissingInputError, write_table
 
 
 def write_forecast(inputs: Inputs, predictions_path: str, classifier: Classifier | None = None) -> None:
@@ -31,7 +31,10 @@ def write_report(
     `itemised` keeps actual and predicted users apart and lists empty cells too.
     """
     spark = inputs.spark
-    predictions = read_predictions(spark, predictions_path).where(F.col("model") == model)
+    published = read_predictions(spark, predictions_path)
+    predictions = published.where(F.col("model") == model)
+    if predictions.isEmpty() and not published.isEmpty():
+        raise MissingInputError(f"{predictions_path} holds no predictions of the model {model}.")
     build = forecast_report if itemised else destination_report
     report = build(inputs["train_users"], predictions, read_country_list(spark, country_list_path))
     return write_table(report, f"{output}/report")

@@ -1,5 +1,5 @@
 """Ready-made queries: each takes a session and the folder of the input tables, and returns a DataFrame.
 
-Queries that publish files write them to a new place in the shared checkpoint folder. Where a result can be
-stated exactly, a DuckDB statement beside the query says the same independently, and the tests compare the two.
+Queries that publish files write them to a place of their own in the shared checkpoint folder. Where a result
+can be stated exactly, a DuckDB statement beside the query says the same independently, and the tests compare the two.
 """

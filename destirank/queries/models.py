@@ -15,15 +15,18 @@ from destirank.operators.baseline import frequency_baselines
 from destirank.plans import model_search, prediction, scoring
 from destirank.plans.features import training_matrix
 from destirank.queries.sql_fragments import GAIN, HIT, IN_HOLDOUT, IN_SAMPLE, MATRIX
-from destirank.runtime.scratch import new_location
+from destirank.runtime.scratch import new_location, standing_location
 from destirank.sources.tables import Inputs
 
 _FOLD_SCORES = ("fold", "n_users", "accuracy", "mean_accuracy", "is_best")
 
 
 def predict_destinations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole prediction run: six classifiers, each with its holdout score and five destinations per user."""
-    return prediction.predict_destinations(Inputs(spark, sf_dir), new_location(spark, "prediction"))
+    """The whole prediction run: six classifiers, each with its holdout score and five destinations per user.
+
+    Called again after a stop, it keeps the models that were finished.
+    """
+    return prediction.predict_destinations(Inputs(spark, sf_dir), standing_location(spark, "prediction", sf_dir))
 
 
 def _rank_with(classifier: Classifier, spark: SparkSession, folder: str, select_features: bool = True) -> DataFrame:

@@ -26,6 +26,11 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def standing_location(spark: SparkSession, purpose: str, subject: str) -> str:
+    """The same place in the shared folder whenever `purpose` and `subject` are, for a job that can resume."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, subject).hex}"
+
+
 def temporary_folder(spark: SparkSession) -> str:
     """A new, empty place in the shared folder that lasts as long as the application."""
     return files.make_temporary_folder(spark, shared_folder(spark))

@@ -76,5 +76,10 @@ class Inputs:
             raise MissingInputError(f"No location was given for the input {name}.")
         return f"{self.folder}/{name}.parquet"
 
+    def signature(self, name: str) -> list:
+        """What changes when an input is replaced. It also checks that the input has its columns."""
+        path = self.location(name)
+        return [path, self[name].schema.simpleString(), *files.signature(self.spark, path)]
+
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location(name), TABLES[name])

@@ -13,9 +13,12 @@ def test_predictions_flow_into_the_report(spark, awkward_folder, tmp_path):
     write_country_list(Inputs(spark, awkward_folder)["countries"], f"{tmp_path}/list.json")
     common = ["--data", awkward_folder, "--output", str(tmp_path), "--model", "naive_bayes"]
     main(["predict", *common])
-    main(["report", *common, "--predictions", f"{tmp_path}/predictions", "--country-list", f"{tmp_path}/list.json"])
-    report = spark.read.parquet(f"{tmp_path}/report").collect()
-    assert sum(row.counts for row in report) == len(TRAIN_IDS) + len(TEST_IDS)
+    report = ["report", *common, "--predictions", f"{tmp_path}/predictions", "--country-list", f"{tmp_path}/list.json"]
+    main(report)
+    cells = spark.read.parquet(f"{tmp_path}/report").collect()
+    assert sum(cell.counts for cell in cells) == len(TRAIN_IDS) + len(TEST_IDS)
+    with pytest.raises(SystemExit):
+        main([*report, "--model", "never_run"])
 
 
 def test_a_stream_catches_up_with_a_folder(spark, awkward_folder, tmp_path):
@@ -27,8 +30,11 @@ def test_a_stream_catches_up_with_a_folder(spark, awkward_folder, tmp_path):
     assert_matches_sql(counter.result(), EVENT_COUNTS_SQL, awkward_folder)
 
 
-def test_a_missing_column_ends_the_run_with_a_plain_message(spark, awkward_folder, tmp_path, capsys):
-    unlabelled = f"train_users={awkward_folder}/test_users.parquet"
+@pytest.mark.parametrize(
+    ("table", "message"), [("test_users", "lacks the required columns: country_destination"), ("typo", "nothing at")]
+)
+def test_a_wrong_input_ends_the_run_with_a_plain_message(spark, awkward_folder, tmp_path, capsys, table, message):
+    wrong = f"train_users={awkward_folder}/{table}.parquet"
     with pytest.raises(SystemExit):
-        main(["predict", "--data", awkward_folder, "--input", unlabelled, "--output", str(tmp_path)])
-    assert "lacks the required columns: country_destination" in capsys.readouterr().err
+        main(["profile", "--data", awkward_folder, "--input", wrong, "--output", str(tmp_path)])
+    assert message in capsys.readouterr().err
