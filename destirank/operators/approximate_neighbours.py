@@ -1,9 +1,10 @@
 """Approximate nearest neighbours for standardised features.
 
 After standardising, a point's largest coordinate is its most unusual trait, and near points tend to share
-it. Candidates are grouped into cells by that trait and by their length. A query visits the cells in order
-of its mean squared distance to their members, until it has seen a set number of candidates. That number
-is not guessed: it is measured on a few queries whose true neighbours are found in one extra pass.
+it. Candidates are grouped into cells by that trait and by their length, and large cells are divided by the
+second trait. A query visits the cells in order of its mean squared distance to their members, until it has
+seen a set number of candidates. That number is not guessed: it is measured on a few queries whose true
+neighbours are found in one extra pass.
 """
 
 import math
@@ -29,10 +30,11 @@ from destirank.operators.neighbours import (
     tile_rows,
 )
 from destirank.runtime.arrays import chunks, to_matrix
-from destirank.runtime.bounded import MAX_BROADCAST_BYTES, small_table
+from destirank.runtime.bounded import MAX_BROADCAST_BYTES, collect_bounded, lookup_table, small_table
 from destirank.runtime.scratch import materialize
 
 _RINGS = 12
+_CELL_ROWS = 256
 _PROBE_QUERIES = 256
 _PRODUCT_CELLS = 2**21
 
@@ -48,25 +50,38 @@ class _Cells:
 
     def seen_before(self, points: np.ndarray) -> np.ndarray:
         """For each point and cell, how many candidates lie in the cells that the point visits earlier."""
-        order = np.argsort(self.mean_squares - 2 * points @ self.centres.T, axis=1)
+        order = np.argsort(self.mean_squares - 2 * points.astype(np.float32) @ self.centres.T, axis=1)
         sizes = self.sizes[order]
         seen = np.empty_like(sizes)
         np.put_along_axis(seen, order, sizes.cumsum(axis=1) - sizes, axis=1)
         return seen
 
 
-def _with_cells(candidates: DataFrame, width: int) -> DataFrame:
-    """Add `cell`. Traits share cells if the centres would otherwise outgrow a broadcast."""
-    traits = max(1, min(width, MAX_BROADCAST_BYTES // (8 * width * _RINGS)))
-    doublings = F.floor(F.log2(F.col("length") ** 2 / width)) + _RINGS // 2
+def _in_cells(candidates: DataFrame, width: int, cell_rows: int) -> DataFrame:
+    """The candidates, stored, with a `cell`. There are never more cells than centres fit in a broadcast."""
+    budget_per_level = MAX_BROADCAST_BYTES // (4 * width) // 2
+    traits = max(1, min(width, budget_per_level // _RINGS))
+    doublings = F.floor(F.log2(length() ** 2 / width)) + _RINGS // 2
     ring = F.least(F.greatest(doublings, F.lit(0)), F.lit(_RINGS - 1))
-    cell = (top_label("features") % traits * _RINGS + ring).cast("int")
-    return candidates.withColumn("length", length()).withColumn("cell", cell)
+    second_largest = F.array_max(F.array_remove("features", F.array_max("features")))
+    coarse, second = top_label("features") % traits * _RINGS + ring, F.array_position("features", second_largest)
+    stored = materialize(candidates.withColumns({"coarse": coarse, "second": F.zeroifnull(second)}))
+
+    sizes = collect_bounded(stored.groupBy("coarse").count(), traits * _RINGS, "cells")
+    total = sum(size for _, size in sizes)
+    # Finer cells mean fewer candidates to see but more centres to rank; a square root balances the two.
+    target = max(cell_rows, math.sqrt(total) / 4, total / budget_per_level)
+    ways = [math.ceil(size / target) for _, size in sizes]
+    plan = zip((row.coarse for row in sizes), ways, np.cumsum(ways) - ways, strict=True)
+    divided = stored.join(lookup_table(stored.sparkSession, plan, "coarse bigint, ways int, first_cell int"), "coarse")
+    return divided.withColumn("cell", (F.col("first_cell") + F.col("second") % F.col("ways")).cast("int"))
 
 
 def _describe_cells(candidates: DataFrame) -> _Cells:
-    centre = vector_to_array(Summarizer.mean(array_to_vector("features")))
-    summary = candidates.groupBy("cell").agg(F.count("*"), centre, F.avg(F.col("length") ** 2))
+    moments = Summarizer.metrics("count", "mean", "normL2").summary(array_to_vector("features"))
+    summary = candidates.groupBy("cell").agg(moments.alias("of"))
+    mean_square = length(vector_to_array("of.normL2")) ** 2 / F.col("of.count")
+    summary = summary.select("cell", "of.count", vector_to_array("of.mean", "float32"), mean_square.cast("float"))
     keys, sizes, centres, mean_squares = summary.toArrow().sort_by("cell").columns
     return _Cells(keys.to_numpy(), sizes.to_numpy(), to_matrix(centres), mean_squares.to_numpy())
 
@@ -88,12 +103,12 @@ def _candidates_needed(queries: DataFrame, candidates: DataFrame, cells: _Cells,
 
 
 def approximate_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, recall: float = 0.9
+    queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, recall: float = 0.9, cell_rows: int = _CELL_ROWS
 ) -> DataFrame:
     """(id, rank, neighbour_id, neighbour_label, distance): a full list for every query, with true distances.
 
     Queries are (id, features) and candidates (id, label, features). About `recall` of the neighbours
-    returned are among the `k` truly nearest.
+    returned are among the `k` truly nearest. Cells of up to `cell_rows` candidates are not divided.
     """
     spark = queries.sparkSession
     shape = queries.select(F.size("features")).first()
@@ -102,7 +117,7 @@ def approximate_neighbours(
 
     queries = queries.select(F.lit(0).alias("fold"), "id", F.lit(math.inf).alias("radius"), "features")
     candidates = candidates.select(F.lit(1).alias("fold"), "id", "label", "features")
-    candidates = materialize(_with_cells(candidates, shape[0]))
+    candidates = _in_cells(candidates, shape[0], cell_rows)
     cells = _describe_cells(candidates)
     needed = _candidates_needed(queries, candidates, cells, k, recall)
 

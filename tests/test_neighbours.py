@@ -37,6 +37,19 @@ def test_with_fewer_candidates_than_k_all_are_returned(spark):
     assert approximate_neighbours(rows.limit(2), rows).count() == 12
 
 
+def test_recall_holds_when_cells_are_divided_and_a_third_are_copies(spark):
+    rng = np.random.default_rng(0)
+    indicators = np.hstack([np.eye(size)[rng.integers(size, size=3_400)] for size in (4, 7, 12)])
+    points = np.hstack([(indicators - indicators.mean(axis=0)) / indicators.std(axis=0), rng.normal(size=(3_400, 2))])
+    queries, candidates = points[:400], points[400:]
+    candidates[::3] = candidates[0]
+    found = approximate_neighbours(points_table(spark, queries), points_table(spark, candidates), 10, cell_rows=20)
+    radii = [np.sort(np.linalg.norm(candidates - query, axis=1))[9] for query in queries]
+    is_true = [row.distance <= radii[int(row.id)] * (1 + 1e-9) for row in found.collect()]
+    assert len(is_true) == 4_000
+    assert 0.85 <= np.mean(is_true) < 1
+
+
 @pytest.mark.parametrize("folder", ["medium_folder", "awkward_folder"])
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, request, folder):
     folder = request.getfixturevalue(folder)
