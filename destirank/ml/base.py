@@ -1,4 +1,4 @@
-"""The contract that all classifiers share.
+"""The interface that all classifiers share.
 
 A classifier is a `pyspark.ml` estimator over rows with a unique `id`, a list or vector of `features` and
 an integer `label`. Its model adds `probability`, one entry per class, and `prediction`.

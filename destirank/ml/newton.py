@@ -19,8 +19,14 @@ from destirank.runtime.arrays import to_matrix
 
 _MIN_SHARD_ROWS = 2_048
 _MAX_WORKING_SET = 768
+
+# A feature joins the working set once its gradient has reached this share of the L1 penalty.
 _NEAR_ENTRY = 0.7
 
+# A pass's quadratic model is only solved until its steps have shrunk by this factor; the next pass refines it.
+_INNER_REDUCTION = 1e-4
+_MAX_INNER_STEPS = 5_000
+
 # The parts of a step at which a pass also measures the loss: none of it, all of it, then halves.
 _FRACTIONS = np.array([0.0, *0.5 ** np.arange(14)])
 
@@ -81,11 +87,13 @@ def _solve_lasso(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l
     scale = np.sqrt(hessian.diagonal())
     # By diagonal dominance, steps of these sizes cannot overshoot.
     rate = 1 / (scale * (np.abs(hessian) @ (1 / scale)))
-    point, ahead, momentum = start, start, 0
-    for _ in range(10_000):
+    point, ahead, momentum, small_enough = start, start, 0, 0.0
+    for _ in range(_MAX_INNER_STEPS):
         moved = ahead - rate * (gradient + hessian @ (ahead - start))
         following = moved - np.clip(moved, -rate * l1, rate * l1)
-        if np.abs(following - ahead).max() < 1e-11:
+        change = np.abs(following - ahead).max()
+        small_enough = small_enough or max(_INNER_REDUCTION * change, 1e-11)
+        if change < small_enough:
             return following
         momentum = 0 if (ahead - following) / rate @ (following - point) > 0 else momentum + 1
         point, ahead = following, following + momentum / (momentum + 3) * (following - point)
