@@ -8,9 +8,33 @@ from pyspark.sql import functions as F
 
 from destirank.functions.columns import or_else
 from destirank.operators.columns import fill_numeric
-from destirank.runtime.bounded import broadcast_if_small
+from destirank.runtime.bounded import broadcast_if_small, is_small
 from destirank.schema import OTHER
 
+HEAVY_KEYS = 1_000
+_MIN_HEAVY_ROWS = 100
+
+
+def join_split(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join with a `lookup` of any size that has one row per key, however unevenly `rows` hold the keys.
+
+    The `HEAVY_KEYS` most frequent keys are settled by a broadcast of their entries, so their rows are not
+    shuffled at all. No key that is shuffled has more than one in `HEAVY_KEYS` of the rows.
+    """
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") >= _MIN_HEAVY_ROWS)
+    heavy = [row.key for row in counts.orderBy(F.desc("count"), "key").limit(HEAVY_KEYS).collect()]
+    if not heavy:
+        return rows.join(lookup, list(on), how)
+    is_heavy = key.isin(heavy)
+    in_place = rows.where(is_heavy).join(broadcast_if_small(lookup.where(is_heavy)), list(on), how)
+    return in_place.unionByName(rows.where(~is_heavy).join(lookup, list(on), how))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join with a `lookup` that has one row per key: by broadcast if it measures small, else by `join_split`."""
+    return rows.join(F.broadcast(lookup), list(on), how) if is_small(lookup) else join_split(rows, lookup, on, how)
+
 
 def merge_feature_blocks(blocks: Sequence[DataFrame], key: str = "id") -> DataFrame:
     """Join blocks with one row per key side by side. The first block decides which keys there are."""
@@ -24,7 +48,7 @@ def attach_features(entities: DataFrame, features: DataFrame, key: str = "id") -
 
 def keep_values(rows: DataFrame, name: str, values: DataFrame) -> DataFrame:
     """The rows whose column `name` holds one of `values`, a table with a single column."""
-    return rows.join(broadcast_if_small(values.toDF(name)), name, "left_semi").select(*rows.columns)
+    return join_lookup(rows, values.toDF(name), [name], "left_semi").select(*rows.columns)
 
 
 def exclude_values(rows: DataFrame, name: str, tokens: Collection[str]) -> DataFrame:

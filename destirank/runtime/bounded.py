@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_SETTING = "spark.destirank.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -24,13 +25,24 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if its measured size allows.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+
+def row_bytes() -> Column:
+    """A row's size as JSON, which is close to or above what it takes in a broadcast."""
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Measure whether `table` may be broadcast."""
+    return (table.select(F.sum(row_bytes())).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows. For keys that may be hot, see `join_lookup`."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -48,4 +60,4 @@ def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     fields = StructType.fromDDL(schema)
     content = _to_arrow(rows, fields)
     table = spark.createDataFrame(content, fields)
-    return F.broadcast(table) if content.nbytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if content.nbytes <= broadcast_limit(spark) else table

@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +8,25 @@ from destirank.runtime import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without the setting. It then works in its warehouse, where a later process
+    finds what an interrupted one left.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="destirank-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(files.make_temporary_folder(spark, folder))
     return folder.rstrip("/")
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused place in the shared folder, for a job that was given no output location."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused place for a job that was given no output location. It lasts as long as the application."""
+    return f"{temporary_folder(spark)}/{purpose}"
 
 
 def standing_location(spark: SparkSession, purpose: str, subject: str) -> str:

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from destirank.runtime.bounded import TooLargeError, broadcast_if_small, collect_bounded
+from destirank.runtime.bounded import BROADCAST_SETTING, TooLargeError, broadcast_if_small, collect_bounded
 from destirank.runtime.scratch import materialize, shared_folder
 from destirank.runtime.session import fallback_settings
 from tests.support import plan_of
@@ -15,8 +15,11 @@ def test_collecting_more_than_the_bound_is_an_error(spark):
 
 
 def test_only_a_table_that_measures_small_is_broadcast(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    small, large = (spark.range(50).join(broadcast_if_small(spark.range(20), limit), "id") for limit in (1_000, 10))
+    def joined(limit: int):
+        settings({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: limit})
+        return spark.range(50).join(broadcast_if_small(spark.range(20)), "id")
+
+    small, large = joined(1_000), joined(10)
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert small.count() == large.count() == 20
@@ -32,6 +35,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_without_the_setting_works_in_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "set")
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/lake/warehouse"}, sparkContext=context)
+    assert shared_folder(session) == "file:/lake/warehouse/_checkpoints"
+
+
 def test_fallback_settings_yield_to_the_user_and_leave_no_trace(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
     with fallback_settings(spark, {chosen: "3", unset: "3"}):
