@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 ID_BYTES = 4
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_MAX_REMEMBERED_WORDS = 650_000
-_MAX_REMEMBERED_BYTES = 48
+# An entry takes about 140 bytes. Spellings are cheap to put together again, so only the early, common ones get one.
+_MAX_ENTRIES = 1_200_000
+_MAX_ENTRIES_FOR_SPELLINGS = 400_000
+_MAX_WORD_BYTES = 48
 
 # The settings of a tokenizer that lower-cases, drops white space and parts letters from punctuation.
 _WORD_NORMALIZERS = [
@@ -50,18 +52,21 @@ class _WordIds(dict):
     def __init__(self, library: tokenizers.Tokenizer):
         self._library = library
         self._merge = library.model.tokenize
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self._as_symbols = {ord(letter): library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if word.isalpha() and word.islower():
-            ids = pack_ids([token.id for token in self._merge(text)])
-        elif (plain := _PLAIN_WORD.fullmatch(text)) and (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
+        plain, limit = _PLAIN_WORD.fullmatch(text), _MAX_ENTRIES
+        if not plain:
             ids = pack_ids(self._library.encode(text, add_special_tokens=False).ids)
-        if len(self) >= _MAX_REMEMBERED_WORDS:
+        elif (letters := plain[1].lower()) == text:
+            ids = pack_ids([token.id for token in self._merge(text.translate(self._as_symbols))])
+        else:
+            ids, limit = self[letters.encode()] + self[plain[2].encode()], _MAX_ENTRIES_FOR_SPELLINGS
+        if len(self) >= _MAX_ENTRIES:
             self.clear()
-        if len(word) <= _MAX_REMEMBERED_BYTES:
+        if len(self) < limit and len(word) <= _MAX_WORD_BYTES:
             self[word] = ids
         return ids
 
