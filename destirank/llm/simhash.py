@@ -15,13 +15,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from destirank.functions.columns import column
+from destirank.functions.columns import column, constant_list
 from destirank.llm.components import connected_components, local_roots
 from destirank.llm.documents import document_key, spare_name
 from destirank.llm.texts import as_bytes, map_texts
 from destirank.operators.columns import union_all
 from destirank.operators.joins import join_lookup, join_split
-from destirank.runtime.bounded import lookup_table
 from destirank.runtime.scratch import materialize
 
 _SEED = 42
@@ -78,12 +77,14 @@ def _buckets(fingerprints: DataFrame, method: SimHash) -> DataFrame:
     masks, crowded_tables, settled = [0], [0], []
     members = fingerprints.select(F.lit(0).alias("parent"), "fingerprint")
     while True:
-        finer = [(parent, mask) for parent in crowded_tables for mask in covering_masks(method.radius, masks[parent])]
-        numbered = [(parent, table, mask) for table, (parent, mask) in enumerate(finer, len(masks))]
-        masks += [mask for _, mask in finer]
-        tables = lookup_table(members.sparkSession, numbered, "parent int, table int, mask bigint")
+        children = [[] for _ in masks]
+        for parent in crowded_tables:
+            finer = covering_masks(method.radius, masks[parent])
+            children[parent] = [{"table": table, "mask": mask} for table, mask in enumerate(finer, len(masks))]
+            masks += finer
+        tables = F.get(constant_list(children, "array<struct<table: int, mask: bigint>>"), F.col("parent"))
         bits = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
-        placed = members.join(tables, "parent").select("table", bits, "fingerprint")
+        placed = members.select("fingerprint", F.inline(tables)).select("table", bits, "fingerprint")
         crowded = materialize(placed.groupBy(_BUCKET).count().where(F.col("count") > method.bucket_size).drop("count"))
         crowded_tables = sorted(crowded.select(F.collect_set("table")).first()[0])
         if not crowded_tables:
