@@ -2,21 +2,34 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from destirank.ml.catalog import CLASSIFIERS, GRIDS
+from destirank.ml.base import Classifier
+from destirank.ml.catalog import CLASSIFIERS, GRIDS, production_classifiers, tuned_classifier
 from destirank.operators.events import value_totals
-from destirank.plans import deliveries, event_log, features, model_search, prediction, profile, reports, scoring
+from destirank.operators.users import both_cohorts
+from destirank.plans import (
+    backtest,
+    deliveries,
+    event_log,
+    features,
+    model_search,
+    model_tables,
+    prediction,
+    profile,
+    reports,
+    scoring,
+)
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import build_session
 from destirank.schema import TABLES
 from destirank.sources.country_list import read_country_list
 from destirank.sources.deliveries import SESSION_FILES, USER_FILES
-from destirank.sources.tables import Inputs, MissingInputError, write_table
-from destirank.streaming import events, monitor, users
+from destirank.sources.tables import Inputs, MissingInputError, write_once, write_table
+from destirank.streaming import events, monitor, rankings, users
 from destirank.streaming.job import StreamJob, read_arrivals
 
 Options = argparse.Namespace
@@ -30,11 +43,26 @@ _SIMPLE_JOBS: dict[str, tuple[Callable[[Inputs, str], DataFrame], str]] = {
     "features": (features.write_features, "the scaled feature matrix and its fitted preparation"),
     "select-features": (features.write_selected_features, "the matrix narrowed to the selected features"),
     "compare-models": (model_search.compare_families, "ten-fold accuracy of six untuned classifiers"),
+    "tune-and-predict": (model_search.tune_and_predict, "search the three grids, then predict with the winners"),
+    "blend": (prediction.blend_stored_models, "one ranking from the weighted scores of the stored models"),
+    "network-table": (model_tables.write_network, "the fitted neural network as a table of weights"),
+    "trees-table": (model_tables.write_boosted_trees, "boosted trees, fitted in sequence, as a table of nodes"),
 }
 
 
+def _classifier(inputs: Inputs, options: Options, name: str) -> Classifier:
+    path = dict(options.settings).get(name)
+    return tuned_classifier(inputs.spark, name, path) if path else CLASSIFIERS[name]()
+
+
 def _predict(inputs: Inputs, options: Options) -> None:
-    prediction.predict_destinations(inputs, options.output, [CLASSIFIERS[name]() for name in options.model or []])
+    names = options.model or [classifier.name for classifier in production_classifiers()]
+    prediction.predict_destinations(inputs, options.output, [_classifier(inputs, options, name) for name in names])
+
+
+def _backtest(inputs: Inputs, options: Options) -> None:
+    scores = backtest.backtest_by_year(inputs, _classifier(inputs, options, options.model))
+    write_table(scores, f"{options.output}/backtest")
 
 
 def _tune(inputs: Inputs, options: Options) -> None:
@@ -46,7 +74,7 @@ def _compare_features(inputs: Inputs, options: Options) -> None:
 
 
 def _train(inputs: Inputs, options: Options) -> None:
-    scoring.train_scorer(inputs, options.output, CLASSIFIERS[options.model]())
+    scoring.train_scorer(inputs, options.output, _classifier(inputs, options, options.model))
 
 
 def _score(inputs: Inputs, options: Options) -> None:
@@ -58,7 +86,7 @@ def _report(inputs: Inputs, options: Options) -> None:
     if not options.predictions:
         if options.model not in CLASSIFIERS:
             raise MissingInputError(f"Without --predictions, the model must be one of {', '.join(CLASSIFIERS)}.")
-        reports.write_forecast(inputs, predictions, CLASSIFIERS[options.model]())
+        reports.write_forecast(inputs, predictions, _classifier(inputs, options, options.model))
     report = reports.write_report(inputs, predictions, options.model, options.country_list, options.output)
     reports.write_map_frames(report, options.output)
 
@@ -89,10 +117,10 @@ def _stream_job(inputs: Inputs, options: Options) -> tuple[StreamJob, list[str]]
         case "frequent-values":
             return events.FrequentValueTracker(spark, path), ["sessions"]
         case "new-values":
-            vocabulary = materialize(value_totals(inputs["sessions"]))
+            vocabulary = write_once(spark, f"{path}/vocabulary", lambda: value_totals(inputs["sessions"]))
             return events.NewValueWatcher(spark, path, vocabulary), ["session_csv_lines"]
         case "first-activity":
-            return users.FirstActivityCounter(spark, path), ["test_users"]
+            return users.FirstActivityCounter(spark, path), ["train_users", "test_users"]
         case "destinations":
             countries = read_country_list(spark, options.country_list) if options.country_list else inputs["countries"]
             return users.DestinationReporter(spark, path, countries).seed(inputs["train_users"]), ["user_csv_lines"]
@@ -101,6 +129,9 @@ def _stream_job(inputs: Inputs, options: Options) -> tuple[StreamJob, list[str]]
     if not options.scorer:
         raise MissingInputError("Scoring arrivals needs --scorer.")
     scorer = scoring.Scorer.load(spark, options.scorer)
+    if options.job == "rerank":
+        accounts = both_cohorts(inputs["train_users"], inputs["test_users"])
+        return rankings.Reranker(spark, path, scorer, accounts).seed(inputs["sessions"]), ["session_csv_lines"]
     encoded_events = materialize(scorer.preparation.encode_events(inputs["sessions"]))
     return users.NewUserScorer(spark, path, scorer, encoded_events), ["test_users"]
 
@@ -111,11 +142,16 @@ def _stream(inputs: Inputs, options: Options) -> None:
     job.start(*streams, interval=options.interval).awaitTermination()
 
 
-def _named_location(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if name not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, with NAME one of {', '.join(TABLES)}")
-    return name, path
+def _named_paths(names: Collection[str]) -> dict[str, object]:
+    """How to declare a repeatable option NAME=PATH."""
+
+    def parse(text: str) -> tuple[str, str]:
+        name, _, path = text.partition("=")
+        if name not in names or not path:
+            raise argparse.ArgumentTypeError(f"expected NAME=PATH, with NAME one of {', '.join(names)}")
+        return name, path
+
+    return {"action": "append", "default": [], "type": parse, "metavar": "NAME=PATH"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,14 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable[[Inputs, Options], object], summary: str) -> Callable:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.add_argument("--data", help="folder that holds each input as NAME.parquet")
-        sub.add_argument(
-            "--input",
-            action="append",
-            default=[],
-            type=_named_location,
-            metavar="NAME=PATH",
-            help="where one input is instead: Parquet, a CSV file or a folder of CSV files",
-        )
+        sub.add_argument("--input", help="where one input is instead, as Parquet or CSV", **_named_paths(TABLES))
+        if run in (_predict, _backtest, _train, _report):
+            sub.add_argument("--settings", help="a model's best.json from tune", **_named_paths(CLASSIFIERS))
         sub.add_argument("--output", required=True, help="folder for the job's outputs")
         sub.set_defaults(run=run)
         return sub.add_argument
@@ -146,7 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--all-features", action="store_true", help="skip feature selection")
 
     option = command("predict", _predict, "the whole prediction run; resumes if it was stopped")
-    option("--model", action="append", choices=CLASSIFIERS, help="repeatable; by default all but linear_svm")
+    option("--model", action="append", choices=CLASSIFIERS, help="repeatable; by default the six usual ones")
+
+    option = command("backtest", _backtest, "NDCG@5 of each signup year, predicted from the earlier ones")
+    option("--model", default="logistic", choices=CLASSIFIERS)
 
     option = command("train", _train, "fit and save the preparation and one model")
     option("--model", default="logistic", choices=CLASSIFIERS)
@@ -166,11 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     option("kind", choices=["users", "sessions"])
 
     option = command("stream", _stream, "keep a stored table current as Parquet files arrive in an input folder")
-    jobs = "event-files event-counts frequent-values new-values first-activity destinations monitor score"
+    jobs = "event-files event-counts frequent-values new-values first-activity destinations monitor score rerank"
     option("job", choices=jobs.split())
     option("--interval", help="such as '5 minutes'; without it the job stops once it has caught up")
     option("--max-files", type=int, help="most files per batch")
-    option("--scorer", help="for score: the output of the train command")
+    option("--scorer", help="for score and rerank: the output of the train command")
     option("--country-list", help="for destinations: the JSON list, in place of the countries table")
     return parser
 

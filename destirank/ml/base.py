@@ -25,7 +25,7 @@ from destirank.functions.ranking import top_label
 from destirank.operators.aggregates import pair_counts
 from destirank.operators.columns import union_all
 from destirank.runtime.arrays import group_members, to_lists, to_matrix
-from destirank.runtime.bounded import collect_bounded, small_table
+from destirank.runtime.bounded import collect_model, small_table
 from destirank.runtime.session import map_concurrently, run_concurrently
 from destirank.sources.tables import write_table
 
@@ -33,8 +33,6 @@ from destirank.sources.tables import write_table
 ALWAYS_FITTED = -1
 ALL_ROWS = -2
 
-_MAX_CELLS = 10_000
-
 Settings = Mapping[str, object]
 Arrays = dict[str, np.ndarray]
 
@@ -76,7 +74,7 @@ class TrainingSet:
         )
         cells, first_row = run_concurrently(
             rows.sparkSession,
-            lambda: collect_bounded(pair_counts(rows, "fold", "label"), _MAX_CELLS, "pairs of fold and class"),
+            lambda: collect_model(pair_counts(rows, "fold", "label"), "pairs of fold and class"),
             rows.select("features").first,
         )
         classes = max([classes, *(cell.label + 1 for cell in cells)])

@@ -5,6 +5,7 @@ fold shares each pass over the data, and second-order steps need only a few doze
 gathered for a working set of features only, which bounds what a pass returns however wide the matrix is.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -162,4 +163,7 @@ def fit_one_against_rest(
             sums = shards.sum(_measure(unsolved, objective))
             for problem in unsolved:
                 _advance(problem, sums[problem.fold, problem.label], objective, max_working_set)
+    if unsolved := [(problem.fold, problem.label) for problem in problems if not problem.solved]:
+        message = f"After {max_passes} passes the fits for these (fold, class) pairs have not converged: {unsolved}"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
     return problems

@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from destirank.functions.columns import column, constant_list
+from destirank.functions.columns import constant_list
 from destirank.functions.numbers import truncated_total, whole_and_millionths
 from destirank.functions.sampling import in_validation_sample
 from destirank.operators.aggregates import value_rows
+from destirank.operators.encoding import replace_with_codes
 from destirank.operators.events import fill_events, value_totals
-from destirank.operators.pivot import MAX_COLUMNS, WideLayout
+from destirank.operators.pivot import WideLayout
 from destirank.operators.users import both_cohorts, categorical_columns, clean_users, numeric_columns
 from destirank.runtime.arrays import chunks, flat, to_lists
-from destirank.runtime.bounded import collect_bounded, lookup_table, small_table
+from destirank.runtime.bounded import collect_bounded, collect_model, lookup_table, small_table
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import run_concurrently
 from destirank.schema import ACCOUNT_PARTS, DESTINATION, EVENT_COUNT, SECONDS, TOTAL
@@ -50,11 +51,6 @@ class Feature(NamedTuple):
         return self.column_name if self.value is None else f"{self.column_name}={self.value}"
 
 
-def _place_in(values: Sequence[str], name: str) -> Column:
-    """The place, from 1, of column `name` among `values`; 0 if it is not there."""
-    return F.array_position(constant_list(values, "string"), column(name))
-
-
 def _dense(positions: pa.Array, amounts: pa.Array, column_of: np.ndarray) -> np.ndarray:
     """Encoded rows as a matrix. `column_of` gives each position's column, or -1 to leave it out."""
     rows, columns = np.repeat(np.arange(len(positions)), positions.value_lengths()), column_of[flat(positions)]
@@ -129,6 +125,18 @@ class Preparation:
             F.array_append("entries.amount", F.col("seconds")).cast("array<double>").alias("event_amounts"),
         )
 
+    def encode_counts(self, counts: DataFrame) -> DataFrame:
+        """The same as `encode_events`, from events already counted as (id, family, value, amount)."""
+        places = [
+            (TOTAL, name, at) if value is None else (name, value, at)
+            for at, (name, value, from_events, *_) in enumerate(self.features)
+            if from_events
+        ]
+        lookup = lookup_table(counts.sparkSession, places, "family string, value string, position int")
+        entries = F.collect_list(F.struct("position", F.col("amount").cast("double").alias("amount"))).alias("entries")
+        per_id = counts.join(lookup, ["family", "value"]).groupBy("id").agg(entries)
+        return per_id.select("id", "entries.position", "entries.amount").toDF("id", "event_positions", "event_amounts")
+
     def encode(self, users: DataFrame, encoded_events: DataFrame) -> DataFrame:
         """(cohort, id, label, account_year, positions, amounts) for raw users with a `cohort`.
 
@@ -136,18 +144,23 @@ class Preparation:
         """
         cleaned = clean_users(users)
         numbers, vocabularies = self._numbers(from_events=False), self._vocabularies(from_events=False)
-        places = [_place_in(values, name) for name, (_, values) in vocabularies.items()]
-        label = F.nullifzero(_place_in(self.labels, DESTINATION)) - 1 if DESTINATION in cleaned.columns else F.lit(None)
-        profiles = cleaned.select(
+        codes = [
+            (name, value, at)
+            for name, (first, values) in vocabularies.items()
+            for at, value in enumerate(values, first)
+        ]
+        codes += [(DESTINATION, country, label) for label, country in enumerate(self.labels)]
+        is_labelled = DESTINATION in cleaned.columns
+        dictionary = small_table(users.sparkSession, codes, "column_name string, value string, code int")
+        profiles = replace_with_codes(cleaned, [*vocabularies, *[DESTINATION] * is_labelled], dictionary).select(
             "cohort",
             "id",
-            label.cast("int").alias("label"),
+            (F.col(DESTINATION) if is_labelled else F.lit(None)).cast("int").alias("label"),
             "account_year",
             F.array(*map(F.zeroifnull, numbers)).cast("array<double>").alias("numbers"),
-            F.array(*places).cast("array<int>").alias("places"),
+            F.array(*vocabularies).cast("array<int>").alias("indicators"),
         )
-        offsets = constant_list([first - 1 for first, _ in vocabularies.values()], "int")
-        seen = F.array_compact(F.zip_with("places", offsets, lambda place, offset: F.when(place > 0, place + offset)))
+        seen = F.array_compact("indicators")
         positions = constant_list(numbers.values(), "int"), seen, F.coalesce("event_positions", F.array())
         amounts = "numbers", F.array_repeat(F.lit(1.0), F.size(seen)), F.coalesce("event_amounts", F.array())
         return profiles.join(encoded_events, "id", "left").select(
@@ -188,7 +201,7 @@ def _fit_vocabularies(train: DataFrame, sessions: DataFrame) -> Preparation:
     values = value_rows(cleaned, [*categorical_columns(cleaned), DESTINATION]).dropna().distinct()
     pairs, layout = run_concurrently(
         train.sparkSession,
-        lambda: sorted(collect_bounded(values, MAX_COLUMNS, "distinct profile values")),
+        lambda: sorted(collect_model(values, "distinct profile values")),
         lambda: WideLayout.of(value_totals(sessions)).with_totals(),
     )
     features = (

@@ -1,7 +1,7 @@
 """Encoding text as numbers, with dictionaries fitted on training rows only.
 
-A dictionary is a table, numbered in code point order. It is broadcast if it measures small and joined
-by shuffle otherwise, so a column may have any number of distinct values.
+A dictionary is a table, numbered in code point order. Each column's part of it is broadcast if it measures
+small. Otherwise only its commonest values are, so a column may have any number of values, however skewed.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from destirank.operators.aggregates import value_rows
+from destirank.operators.joins import join_lookup
 from destirank.operators.ordering import number_rows
-from destirank.runtime.bounded import broadcast_if_small, small_table
+from destirank.runtime.bounded import broadcast_limit, row_bytes, small_table
 from destirank.runtime.scratch import materialize
 from destirank.schema import UNKNOWN
 
@@ -25,22 +26,32 @@ def label_dictionary(train: DataFrame, name: str) -> DataFrame:
 def encode_label(rows: DataFrame, name: str, dictionary: DataFrame) -> DataFrame:
     """Add `label`, the code of column `name`; null for a value outside the dictionary."""
     codes = dictionary.select(F.col("country").alias(name), F.col("class_code").cast("int").alias("label"))
-    return rows.join(broadcast_if_small(codes), name, "left")
+    return join_lookup(rows, codes, [name])
 
 
 def _entry_key(name: Column, value: Column | str) -> Column:
-    return F.concat(name, F.lit("\x00"), value)
+    return F.concat(name, F.lit("\x00"), value).alias("_key")
 
 
 def replace_with_codes(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
     """Replace each of `columns` by its code in a (column_name, value, code) table; null if it has none."""
-    # With name and value in one key, all columns probe the same broadcast.
-    codes = broadcast_if_small(
-        dictionary.select(_entry_key(F.col("column_name"), "value"), F.col("code").cast("int")).toDF("_key", "_code")
-    )
+    sizes = dict(dictionary.select("column_name", row_bytes()).groupBy("column_name").sum().collect())
+    share = broadcast_limit(rows.sparkSession) / max(len(columns), 1)
+    small = [name for name in columns if sizes.get(name, 0) <= share]
+
+    def codes_of(names: Sequence[str]) -> DataFrame:
+        own = dictionary.where(F.col("column_name").isin(list(names)))
+        return own.select(_entry_key(F.col("column_name"), "value"), F.col("code").cast("int").alias("_code"))
+
+    # With name and value in one key, all small columns probe the same broadcast.
+    small_codes = F.broadcast(codes_of(small))
     for name in columns:
-        rows = rows.join(codes, _entry_key(F.lit(name), name) == F.col("_key"), "left")
-        rows = rows.withColumn(name, F.col("_code")).drop("_key", "_code")
+        keyed = rows.select("*", _entry_key(F.lit(name), name))
+        if name in small:
+            coded = keyed.join(small_codes, "_key", "left")
+        else:
+            coded = join_lookup(materialize(keyed), codes_of([name]), ["_key"])
+        rows = coded.withColumn(name, F.col("_code")).drop("_key", "_code")
     return rows
 
 

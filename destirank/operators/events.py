@@ -15,6 +15,7 @@ from destirank.functions.columns import is_missing, or_else
 from destirank.functions.numbers import truncated_sum, truncated_total, whole_and_millionths
 from destirank.operators.aggregates import count_by_key, pair_counts, value_counts, value_rows
 from destirank.operators.columns import fill_categorical, fill_numeric, project
+from destirank.operators.joins import join_lookup
 from destirank.runtime.scratch import checkpoint
 from destirank.schema import DESTINATION, EVENT_COUNT, FAMILIES, NULL_TOKEN, SECONDS, TOTAL, UNKNOWN
 
@@ -90,17 +91,6 @@ def event_counts(sessions: DataFrame, fill_ids: bool = True) -> DataFrame:
     return settle(tally(sessions, fill_ids))
 
 
-def counts_of_users(users: DataFrame, counts: DataFrame) -> DataFrame:
-    """The counts of each user. A user without events gets both totals as 0, and other ids drop out."""
-    values = F.when(F.col("value").isNull(), F.lit([SECONDS, EVENT_COUNT])).otherwise(F.array("value"))
-    return users.join(counts, "id", "left").select(
-        *users.columns,
-        or_else("family", TOTAL).alias("family"),
-        F.explode(values).alias("value"),
-        or_else("amount", 0).alias("amount"),
-    )
-
-
 def value_totals(sessions: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
     """(family, value, num) over the whole log."""
     return value_counts(fill_events(sessions), families, name="family")
@@ -121,6 +111,19 @@ def frequent_values(
     return frequent_among(checkpoint(value_totals(sessions, families)), threshold).drop("share")
 
 
+def frequent_value_counts(sessions: DataFrame, threshold: Threshold = FREQUENT) -> DataFrame:
+    """(family, id, value, num) for every frequent value, zeros included, of the ids that have any in that family."""
+    values = value_rows(fill_events(sessions), LONG_TAILED_FAMILIES, keep=["id"], name="family")
+    counts = checkpoint(pair_counts(values, *COUNT_KEY))
+    totals = counts.groupBy("family", "value").agg(F.sum("num").alias("num"))
+    frequent = checkpoint(frequent_among(totals, threshold).select("family", "value"))
+    own = F.map_from_entries(F.collect_list(F.struct("value", "num"))).alias("own")
+    maps = join_lookup(counts, frequent, ["family", "value"], "left_semi").groupBy("family", "id").agg(own)
+    lists = frequent.groupBy("family").agg(F.collect_list("value").alias("value"))
+    listed = join_lookup(maps, lists, ["family"], "inner").withColumn("value", F.explode("value"))
+    return listed.select("family", "id", "value", or_else(F.col("own")[F.col("value")], 0).alias("num"))
+
+
 def activity_totals(sessions: DataFrame) -> DataFrame:
     """Per id: total seconds, number of events, and how many of them fill each field."""
     outputs = {**{family: f"n_{family}" for family in FAMILIES}, SECONDS: "n_secs"}

@@ -1,19 +1,27 @@
-"""Wide count tables, whose columns the data decides."""
+"""Wide count tables, whose columns the data decides.
+
+Counts are gathered into one map per id, and columns are projected from the maps. That takes one aggregate
+however wide the table is, and a vocabulary too large for one table becomes several without another shuffle.
+"""
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from destirank.operators.aggregates import pair_counts, stack_counts, value_rows
+from destirank.functions.columns import constant_list
+from destirank.operators.aggregates import pair_counts, value_rows
 from destirank.operators.events import FREQUENT, Threshold, fill_events, frequent_values, value_totals
-from destirank.runtime.bounded import collect_bounded, lookup_table, small_table
+from destirank.runtime.bounded import collect_model, lookup_table, small_table
 from destirank.schema import EVENT_COUNT, FAMILIES, NULL_TOKEN, SECONDS, TOTAL
 
-MAX_COLUMNS = 100_000
-_LEGEND = "position int, column_name string, family string, value string"
+COLUMNS_PER_TABLE = 1_000
+_LEGEND = "table_name string, position int, column_name string, family string, value string"
 _NAME_LENGTH = 48
 _PLAIN = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
@@ -55,51 +63,67 @@ class WideLayout:
     @classmethod
     def of(cls, counts: DataFrame) -> Self:
         """One column for each (family, value) in `counts`."""
-        pairs = collect_bounded(counts.select("value", "family").distinct(), MAX_COLUMNS, "distinct event values")
-        pairs.sort(key=lambda pair: event_order(pair.family, pair.value))
-        return cls(tuple(WideColumn(column_name(family, value), family, value) for value, family in pairs))
+        pairs = collect_model(counts.select("family", "value").distinct(), "distinct event values")
+        return cls._of_pairs(sorted(pairs, key=lambda pair: event_order(*pair)))
+
+    @classmethod
+    def _of_pairs(cls, pairs: Iterable[tuple[str, str]]) -> Self:
+        return cls(tuple(WideColumn(column_name(family, value), family, value) for family, value in pairs))
+
+    @classmethod
+    def in_groups(cls, vocabulary: DataFrame, size: int = COLUMNS_PER_TABLE) -> Iterator[Self]:
+        """A (family, value) vocabulary of any length as consecutive layouts of `size` columns; at least one."""
+        block = F.when(F.col("family") == TOTAL, F.col("value")).otherwise(F.col("family"))
+        place = F.array_position(constant_list([SECONDS, EVENT_COUNT, *FAMILIES], "string"), block)
+        groups = batched(
+            vocabulary.select("family", "value").distinct().orderBy(place, "value").toLocalIterator(), size
+        )
+        yield cls._of_pairs(next(groups, ()))
+        yield from map(cls._of_pairs, groups)
 
     @property
     def names(self) -> list[str]:
         return [each.name for each in self.columns]
 
-    def only(self, family: str) -> Self:
-        return type(self)(tuple(each for each in self.columns if each.family == family))
-
     def with_totals(self) -> Self:
         """The layout led by both totals, whether or not the log has any event."""
         totals = (WideColumn(name, TOTAL, name) for name in (SECONDS, EVENT_COUNT))
         return type(self)((*totals, *(each for each in self.columns if each.family != TOTAL)))
 
-    def table(self, spark: SparkSession) -> DataFrame:
+    def legend(self, spark: SparkSession, table_name: str) -> DataFrame:
         """The map from column name back to family and exact value."""
-        return small_table(spark, self._entries(), _LEGEND).coalesce(1)
+        entries = [(table_name, position, *each) for position, each in enumerate(self.columns)]
+        return small_table(spark, entries, _LEGEND).coalesce(1)
+
+    def spread(self, maps: DataFrame) -> DataFrame:
+        """Replace the `counts` of `count_maps` by this layout's zero-filled columns."""
+        keys = (f"string(X'{f'{family}:{value}'.encode().hex()}')" for _, family, value in self.columns)
+        counts = (f"coalesce(counts[{key}], 0) AS {name}" for key, name in zip(keys, self.names, strict=True))
+        return maps.selectExpr(*[name for name in maps.columns if name != "counts"], *counts)
+
 
-    def _entries(self) -> list[tuple]:
-        return [(position, *each) for position, each in enumerate(self.columns)]
+def count_maps(counts: DataFrame) -> DataFrame:
+    """(id, counts) from (id, family, value, amount): each id's amounts by `family:value`."""
+    entries = F.collect_list(F.struct(F.concat_ws(":", "family", "value"), "amount"))
+    # Lists do not shrink by being gathered in part, so the rows are shuffled as they are.
+    return counts.repartition("id").groupBy("id").agg(F.map_from_entries(entries).alias("counts"))
 
-    def spread(self, counts: DataFrame) -> DataFrame:
-        """One zero-filled row for each id that has a value of this layout."""
-        positions = lookup_table(counts.sparkSession, self._entries(), _LEGEND)
-        placed = counts.join(positions, ["family", "value"]).select("id", "position", "amount")
-        # A pivot aggregates twice. Partitioning by id first lets both share one shuffle.
-        wide = placed.repartition("id").groupBy("id").pivot("position", list(range(len(self.columns))))
-        return wide.sum("amount").toDF("id", *self.names).fillna(0)
 
-    def gather(self, wide: DataFrame) -> DataFrame:
-        """Back to (family, id, value, num), zeros included."""
-        spark = wide.sparkSession
-        if not self.columns:
-            return small_table(spark, [], "family string, id string, value string, num bigint")
-        named = stack_counts(wide, ["id"]).join(lookup_table(spark, self._entries(), _LEGEND), "column_name")
-        return named.select("family", "id", "value", "num")
+def count_rows(maps: DataFrame) -> DataFrame:
+    """The inverse of `count_maps`; other columns are repeated."""
+    others = [name for name in maps.columns if name != "counts"]
+    family = F.substring_index("key", ":", 1)
+    value = F.substr("key", F.length(family) + 2)
+    entries = maps.select(*others, F.explode("counts").alias("key", "amount"))
+    return entries.select(*others, family.alias("family"), value.alias("value"), "amount")
 
 
 def pivot_counts(sessions: DataFrame, family: str, layout: WideLayout | None = None) -> DataFrame:
     """One row per id and one count column per value of `family`, or per value of a given layout."""
     layout = layout or WideLayout.of(value_totals(sessions, [family]))
-    values = value_rows(fill_events(sessions), [family], keep=["id"], name="family")
-    return layout.spread(pair_counts(values, "id", "family", "value").withColumnRenamed("num", "amount"))
+    wanted = lookup_table(sessions.sparkSession, [(each.value,) for each in layout.columns], "value string")
+    values = value_rows(fill_events(sessions), [family], keep=["id"], name="family").join(wanted, "value", "left_semi")
+    return layout.spread(count_maps(pair_counts(values, "id", "family", "value").withColumnRenamed("num", "amount")))
 
 
 def pivot_frequent(sessions: DataFrame, family: str, threshold: Threshold = FREQUENT) -> DataFrame:

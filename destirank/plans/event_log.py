@@ -6,47 +6,77 @@ from pyspark.sql import functions as F
 from destirank.functions.columns import or_else
 from destirank.operators.aggregates import total_pair_counts
 from destirank.operators.columns import union_all
-from destirank.operators.events import (
-    LONG_TAILED_FAMILIES,
-    counts_of_users,
-    event_counts,
-    fill_events,
-    frequent_among,
-    value_totals,
-)
-from destirank.operators.joins import attach_features
-from destirank.operators.pivot import WideLayout
+from destirank.operators.events import LONG_TAILED_FAMILIES, event_counts, fill_events, frequent_among, value_totals
+from destirank.operators.joins import join_lookup
+from destirank.operators.pivot import COLUMNS_PER_TABLE, WideLayout, count_maps, count_rows
 from destirank.operators.profiling import null_ratio
 from destirank.operators.users import both_cohorts
-from destirank.runtime.bounded import broadcast_if_small
+from destirank.runtime.bounded import small_table
 from destirank.runtime.scratch import materialize
-from destirank.runtime.session import run_concurrently
-from destirank.schema import FAMILIES
+from destirank.runtime.session import map_concurrently, run_concurrently
+from destirank.schema import EVENT_COUNT, FAMILIES, SECONDS, TOTAL
 from destirank.sources.tables import Inputs, write_table, write_tables
 
 
-def build_session_features(inputs: Inputs, output: str) -> DataFrame:
+def _write_wide(
+    output: str, tables: dict[str, tuple[DataFrame, DataFrame]], columns_per_table: int
+) -> dict[str, list[DataFrame]]:
+    """Write each (count maps, vocabulary) as a wide table, and `columns`, the legend of them all.
+
+    Columns beyond `columns_per_table` go on in `<name>_2`, `<name>_3` and so forth, which have the same rows.
+    """
+    spark = next(iter(tables.values()))[0].sparkSession
+
+    def write_groups(name: str) -> list[tuple[DataFrame, DataFrame]]:
+        maps, vocabulary = tables[name]
+
+        def write(group: tuple[int, WideLayout]) -> tuple[DataFrame, DataFrame]:
+            number, layout = group
+            table = name if number == 1 else f"{name}_{number}"
+            return write_table(layout.spread(maps), f"{output}/{table}"), layout.legend(spark, table)
+
+        return map_concurrently(spark, write, enumerate(WideLayout.in_groups(vocabulary, columns_per_table), 1))
+
+    written = dict(zip(tables, map_concurrently(spark, write_groups, tables), strict=True))
+    write_table(union_all(*[legend for groups in written.values() for _, legend in groups]), f"{output}/columns")
+    return {name: [stored for stored, _ in groups] for name, groups in written.items()}
+
+
+def _with_totals(counts: DataFrame, *totals: str) -> DataFrame:
+    """The vocabulary of `counts`, with `totals` even if the log is empty."""
+    always = small_table(counts.sparkSession, [(TOTAL, name) for name in totals], "family string, value string")
+    return counts.select("family", "value").union(always)
+
+
+def build_session_features(inputs: Inputs, output: str, columns_per_table: int = COLUMNS_PER_TABLE) -> DataFrame:
     """Write `wide`, one zero-filled row per user, and `columns`, its legend. Returns the same counts in long form."""
     users = both_cohorts(inputs["train_users"], inputs["test_users"]).select("cohort", "id")
-    counts = materialize(event_counts(inputs["sessions"], fill_ids=False))
-    layout = WideLayout.of(counts).with_totals()
-    write_tables(output, wide=attach_features(users, layout.spread(counts)), columns=layout.table(inputs.spark))
-    return counts_of_users(users, counts)
+    # Ids without an account stay for the moment, since their values get columns too.
+    everyone = materialize(users.join(count_maps(event_counts(inputs["sessions"], fill_ids=False)), "id", "full"))
+    no_events = F.expr(f"map('{TOTAL}:{SECONDS}', 0L, '{TOTAL}:{EVENT_COUNT}', 0L)")
+    maps = everyone.where("cohort IS NOT NULL").select("cohort", "id", F.coalesce("counts", no_events).alias("counts"))
+    _write_wide(output, {"wide": (maps, _with_totals(count_rows(everyone), SECONDS, EVENT_COUNT))}, columns_per_table)
+    return count_rows(maps)
 
 
-def spread_families(inputs: Inputs, output: str) -> DataFrame:
-    """Write one wide table per family and `columns`, their legend. Returns each stored row as a list of counts."""
-    counts = materialize(event_counts(inputs["sessions"]).where(F.col("family").isin(*FAMILIES)))
-    layout = WideLayout.of(counts)
-    wide = {family: layout.only(family).spread(counts) for family in FAMILIES}
-    stored = write_tables(output, **wide, columns=layout.table(inputs.spark))
-    listed = [
-        stored[family].selectExpr(
-            f"'{family}' AS family", "id", f"array({', '.join(layout.only(family).names)}) AS counts"
+def _as_lists(groups: list[DataFrame]) -> DataFrame:
+    """(id, counts) from the tables that one family was spread over."""
+    parts = [
+        stored.selectExpr(
+            "id", f"{number} AS part", f"CAST(array({', '.join(stored.columns[1:])}) AS array<long>) AS counts"
         )
-        for family in FAMILIES
+        for number, stored in enumerate(groups)
     ]
-    rows = union_all(*listed).withColumn("counts", F.col("counts").cast("array<bigint>"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "counts")))["counts"]
+    return union_all(*parts).groupBy("id").agg(F.flatten(in_order).alias("counts"))
+
+
+def spread_families(inputs: Inputs, output: str, columns_per_table: int = COLUMNS_PER_TABLE) -> DataFrame:
+    """Write one wide table per family and `columns`, their legend. Returns each stored row as a list of counts."""
+    maps = materialize(count_maps(event_counts(inputs["sessions"]).where(F.col("family").isin(*FAMILIES))))
+    tables = {family: (maps, count_rows(maps).where(F.col("family") == family)) for family in FAMILIES}
+    stored = _write_wide(output, tables, columns_per_table)
+    rows = union_all(*[_as_lists(stored[family]).select(F.lit(family).alias("family"), "*") for family in FAMILIES])
     return rows.withColumn("total", F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n))
 
 
@@ -59,31 +89,27 @@ def _check_totals(counts: DataFrame, direct_totals: DataFrame) -> None:
         raise RuntimeError(f"The per-id counts do not add up; did the log change while it was read? {mismatch}")
 
 
-def study_event_log(inputs: Inputs, output: str) -> DataFrame:
+def study_event_log(inputs: Inputs, output: str, columns_per_table: int = COLUMNS_PER_TABLE) -> DataFrame:
     """Examine the log on its own, without any user table.
 
     Writes `gaps` (types and null ratios before and after filling), `counts`, `totals` per action and action
     detail, `frequent`, the wide tables `frequent_action`, `frequent_action_detail` and `wide`, and their
-    legend `columns`. Returns the counts, marked where the value is frequent.
+    legend `columns`. Returns the counts, marked where the value is frequent. An id's only total is its seconds.
     """
     spark, sessions = inputs.spark, inputs["sessions"]
     stages = {"raw": sessions.withColumnRenamed("user_id", "id"), "filled": fill_events(sessions)}
     gaps = union_all(*[null_ratio(rows).withColumn("stage", F.lit(stage)) for stage, rows in stages.items()])
-    stored = write_tables(
-        output, gaps=gaps, counts=event_counts(sessions), totals=value_totals(sessions, LONG_TAILED_FAMILIES)
-    )
+    counts = event_counts(sessions).where((F.col("family") != TOTAL) | (F.col("value") == SECONDS))
+    stored = write_tables(output, gaps=gaps, counts=counts, totals=value_totals(sessions, LONG_TAILED_FAMILIES))
     counts, totals = stored["counts"], stored["totals"]
     frequent = write_table(frequent_among(totals), f"{output}/frequent")
+    marked = join_lookup(counts, frequent.select("family", "value", F.lit(True).alias("frequent")), ["family", "value"])
 
-    layout, frequent_layout, _ = run_concurrently(
-        spark,
-        lambda: WideLayout.of(counts).with_totals(),
-        lambda: WideLayout.of(frequent),
-        lambda: _check_totals(counts, totals),
+    tables = {"wide": (materialize(count_maps(counts)), _with_totals(counts, SECONDS))}
+    for family in LONG_TAILED_FAMILIES:
+        is_own = F.col("family") == family
+        tables[f"frequent_{family}"] = count_maps(marked.where(is_own & F.col("frequent"))), frequent.where(is_own)
+    run_concurrently(
+        spark, lambda: _write_wide(output, tables, columns_per_table), lambda: _check_totals(counts, totals)
     )
-    blocks = {f"frequent_{family}": frequent_layout.only(family).spread(counts) for family in LONG_TAILED_FAMILIES}
-    write_tables(output, wide=layout.spread(counts), columns=layout.table(spark), **blocks)
-
-    marks = broadcast_if_small(frequent.select("family", "value", F.lit(True).alias("frequent")))
-    marked = counts.join(marks, ["family", "value"], "left")
     return marked.select(*counts.columns, or_else("frequent", False).alias("frequent"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from destirank.functions.ranking import gain_at
 from destirank.functions.sampling import in_holdout
 from destirank.ml.base import ALL_ROWS, ALWAYS_FITTED, Classifier, ClassifierModel
+from destirank.ml.blending import blend
 from destirank.ml.catalog import production_classifiers
 from destirank.ml.preparation import Preparation
+from destirank.operators.joins import decode_label
 from destirank.operators.metrics import top_k_labels
 from destirank.plans.features import SelectedMatrix, feature_matrix
 from destirank.plans.run_log import RunLog
@@ -69,8 +71,8 @@ def publish(ranked: DataFrame, output: str) -> DataFrame:
     scores, *_ = run_concurrently(
         ranked.sparkSession,
         lambda: write_table(holdout_scores(ranked), f"{output}/holdout_scores"),
-        lambda: write_rankings(test, f"{output}/rankings", keep_other_models=False),
-        lambda: write_predictions(test.where(F.col("rank") == 1), f"{output}/predictions", keep_other_models=False),
+        lambda: write_rankings(test, f"{output}/rankings"),
+        lambda: write_predictions(test.where(F.col("rank") == 1), f"{output}/predictions"),
     )
     per_model = scores.collect()
     for model, users, ndcg in per_model:
@@ -124,3 +126,11 @@ def predict_destinations(inputs: Inputs, output: str, classifiers: Sequence[Clas
     scores = publish(ranked, output)
     run.finish()
     return ranked.join(scores, "model", "left").select("model", "cohort", "id", "rank", "country", "holdout_ndcg")
+
+
+def blend_stored_models(inputs: Inputs, output: str) -> DataFrame:
+    """Rank every scored id by the blend of the stored models, and write `rankings` for those without a label."""
+    best = top_k_labels(materialize(blend(inputs["class_scores"])), scores="score")
+    ranked = decode_label(best, "class_code", inputs["class_names"])
+    write_rankings(ranked.where("NOT labelled").withColumn("model", F.lit("blend")), f"{output}/rankings")
+    return ranked.select("id", "rank", "class_code", "country", "score", "labelled", "weights", "loss")

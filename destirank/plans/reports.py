@@ -20,7 +20,7 @@ def write_forecast(inputs: Inputs, predictions_path: str, classifier: Classifier
     rows, preparation = materialize(selected.rows()), selected.matrix.preparation
     model = (classifier or BoostingClassifier()).fit(rows)
     ranked = rank(model, rows.where(F.col("cohort") == "test"), preparation)
-    write_predictions(ranked.where(F.col("rank") == 1), predictions_path)
+    write_predictions(ranked.where(F.col("rank") == 1), predictions_path, [model.classifier.name])
 
 
 def write_report(

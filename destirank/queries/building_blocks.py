@@ -21,13 +21,9 @@ from destirank.queries.sql_fragments import (
     number_or_zero,
     stacked,
 )
-from destirank.runtime.bounded import collect_bounded, small_table
-from destirank.runtime.session import map_concurrently
 from destirank.schema import ACCOUNT_PARTS, ACTIVITY_PARTS, DESTINATION, EVENT_COUNT, FAMILIES, SECONDS
 from destirank.sources.tables import Inputs
 
-MAX_MODELS = 1_000
-
 
 def project(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training users without the booking date, and with the label under its reporting name."""
@@ -263,11 +259,13 @@ STACKED_TOTALS_SQL = f"WITH {EVENTS} SELECT id, value AS column_name, amount AS
 
 def attach_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each test user's number of events, 0 if they have none."""
-    return joins.attach_features(Inputs(spark, sf_dir)["test_users"].select("id"), count_by_key(spark, sf_dir))
+    inputs = Inputs(spark, sf_dir)
+    counts = aggregates.count_by_key(events.fill_events(inputs["sessions"], fill_ids=False), "id", EVENT_COUNT)
+    return joins.attach_features(inputs["test_users"].select("id"), counts)
 
 
-TEST_USER_ACTIVITY_SQL = f"""
-SELECT id, coalesce(num_of_action, 0) AS num_of_action FROM test_users LEFT JOIN ({EVENTS_PER_ID_SQL}) USING (id)"""
+TEST_USER_ACTIVITY_SQL = """
+SELECT id, count(user_id) AS num_of_action FROM test_users LEFT JOIN sessions ON user_id = id GROUP BY id"""
 
 
 def keep_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -391,10 +389,7 @@ WITH {SCORES} SELECT model, label, count(*) AS n_users, avg({HIT}) AS accuracy F
 
 def ndcg_evaluator(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored model's NDCG@5 as Spark ML's tuning tools would see it."""
-    scores = Inputs(spark, sf_dir)["class_scores"].where(F.col("label").isNotNull())
-    models = [row.model for row in collect_bounded(scores.select("model").distinct(), MAX_MODELS, "models")]
-    values = map_concurrently(spark, NdcgEvaluator().evaluate, [scores.where(scores.model == name) for name in models])
-    return small_table(spark, zip(models, values, strict=True), "model string, ndcg double")
+    return NdcgEvaluator().evaluate_groups(Inputs(spark, sf_dir)["class_scores"], ["model"])
 
 
 NDCG_PER_MODEL_SQL = f"WITH {SCORES} SELECT model, avg({GAIN}) AS ndcg FROM true_ranks GROUP BY model"

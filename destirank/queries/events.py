@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from destirank.operators import events
 from destirank.operators.aggregates import pair_counts, total_pair_counts, value_rows
-from destirank.operators.columns import union_all
 from destirank.operators.joins import keep_values
-from destirank.operators.pivot import WideLayout, pivot_counts
 from destirank.plans.event_log import build_session_features, spread_families, study_event_log
 from destirank.queries.sql_fragments import EVENTS, TOTAL_SECONDS, USER_EVENTS, USERS
 from destirank.runtime.scratch import new_location
@@ -27,13 +25,14 @@ SELECT cohort, id, 'total', unnest(['secs_elapsed', 'num_of_action']), 0 FROM us
 
 
 def explore_session_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole study of the log: every id's totals and counts, with frequent values marked."""
+    """The whole study of the log: every id's seconds and counts, with frequent values marked."""
     return study_event_log(Inputs(spark, sf_dir), new_location(spark, "event-study"))
 
 
 EVENT_STUDY_SQL = f"""
 WITH {EVENTS}
-SELECT id, family, value, amount, num IS NOT NULL AS frequent FROM counts LEFT JOIN frequent USING (family, value)"""
+SELECT id, family, value, amount, num IS NOT NULL AS frequent FROM counts LEFT JOIN frequent USING (family, value)
+WHERE family <> 'total' OR value = 'secs_elapsed'"""
 
 
 def user_activity_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,10 +88,7 @@ WITH {EVENTS} SELECT * FROM filled WHERE action IN (SELECT value FROM frequent W
 
 def frequent_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Zero-filled counts of only the frequent actions and action details, for the ids that have any."""
-    sessions = Inputs(spark, sf_dir)["sessions"]
-    frequent = WideLayout.of(events.frequent_values(sessions))
-    layouts = {family: frequent.only(family) for family in events.LONG_TAILED_FAMILIES}
-    return union_all(*[layout.gather(pivot_counts(sessions, family, layout)) for family, layout in layouts.items()])
+    return events.frequent_value_counts(Inputs(spark, sf_dir)["sessions"])
 
 
 FREQUENT_VALUE_COUNTS_SQL = f"""

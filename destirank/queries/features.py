@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from destirank.operators import encoding, splits
+from destirank.operators import encoding, scaling, splits
 from destirank.operators.users import categorical_columns
 from destirank.plans import features
 from destirank.queries.profiling import clean_users
@@ -74,8 +74,8 @@ FEATURE_MATRIX_SQL = f"WITH {MATRIX} SELECT cohort, id, label, account_year, fea
 
 def scaler_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalogue of the matrix: each position's origin, mean and divisor."""
-    catalogue = features.training_matrix(Inputs(spark, sf_dir)).preparation.catalogue(spark)
-    return catalogue.select("position", "column_name", "value", "mean", "divisor", "constant")
+    inputs = Inputs(spark, sf_dir)
+    return scaling.scaler_statistics(inputs["train_users"], inputs["sessions"])
 
 
 SCALER_STATISTICS_SQL = f"""

@@ -8,11 +8,12 @@ from destirank.ml.boosting import BoostingClassifier
 from destirank.ml.forest import ForestClassifier
 from destirank.ml.knn import KnnClassifier
 from destirank.ml.naive_bayes import NaiveBayesClassifier
-from destirank.ml.spark_ml import LogisticClassifier, NeuralNetClassifier
+from destirank.ml.network import NeuralNetClassifier
+from destirank.ml.spark_ml import LogisticClassifier
 from destirank.ml.svm import LinearSvmClassifier
 from destirank.ml.validation import cross_validate, with_folds
 from destirank.operators.baseline import frequency_baselines
-from destirank.plans import model_search, prediction, scoring
+from destirank.plans import backtest, model_search, model_tables, prediction, scoring
 from destirank.plans.features import training_matrix
 from destirank.queries.sql_fragments import GAIN, HIT, IN_HOLDOUT, IN_SAMPLE, MATRIX
 from destirank.runtime.scratch import new_location, standing_location
@@ -216,3 +217,28 @@ def tune_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten-fold accuracy on the validation sample for 18 combinations of boosting rounds and depth."""
     scores = model_search.tune(Inputs(spark, sf_dir), new_location(spark, "tuned-boosting"), BoostingClassifier())
     return scores.select("rounds", "depth", *_FOLD_SCORES)
+
+
+def tune_and_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five destinations per holdout and test user by KNN, forest and boosting, each with the best of its grid."""
+    return model_search.tune_and_predict(Inputs(spark, sf_dir), new_location(spark, "tuned-run"))
+
+
+def backtest_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """NDCG@5 of each signup year under a logistic model of the earlier years, beside ranking by frequency."""
+    return backtest.backtest_by_year(Inputs(spark, sf_dir))
+
+
+def blend_stored_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five destinations per scored user by the best weighted mix of the stored models."""
+    return prediction.blend_stored_models(Inputs(spark, sf_dir), new_location(spark, "blend"))
+
+
+def fit_penalised_network(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every weight of the neural network, fitted with its penalty on all training users."""
+    return model_tables.write_network(Inputs(spark, sf_dir), new_location(spark, "network"))
+
+
+def fit_sequential_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node of 60 rounds of boosted trees, one per destination, each round fitted after the one before."""
+    return model_tables.write_boosted_trees(Inputs(spark, sf_dir), new_location(spark, "boosted-trees"))

@@ -8,6 +8,7 @@ from destirank.operators.joins import decode_label, lookup_code
 from destirank.operators.metrics import top_k_labels
 from destirank.plans.reports import write_forecast, write_map_frames, write_report
 from destirank.queries.sql_fragments import SCORES, YEAR, code_of
+from destirank.runtime.bounded import collect_model
 from destirank.runtime.scratch import new_location
 from destirank.schema import DESTINATION
 from destirank.sources import prediction_files
@@ -22,6 +23,10 @@ def _reported_predictions(inputs: Inputs) -> DataFrame:
     return report.predicted_destinations(scores, inputs["class_names"], inputs["test_users"])
 
 
+def _stored_models(inputs: Inputs) -> list[str]:
+    return [row.model for row in collect_model(inputs["class_scores"].select("model").distinct(), "models")]
+
+
 def _published_country_list(inputs: Inputs, output: str) -> str:
     path = f"{output}/countries.json"
     write_country_list(inputs["countries"], path)
@@ -40,7 +45,7 @@ def write_top_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each test user's best-scored destination per stored model, as read back from the published files."""
     inputs, path = Inputs(spark, sf_dir), new_location(spark, "predictions")
     best = report.predicted_destinations(inputs["class_scores"], inputs["class_names"], inputs["test_users"])
-    prediction_files.write_predictions(best, path)
+    prediction_files.write_predictions(best, path, _stored_models(inputs))
     return prediction_files.read_predictions(spark, path)
 
 
@@ -52,7 +57,8 @@ def write_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unlabelled user's five best destinations per stored model, as read back from the published files."""
     inputs, path = Inputs(spark, sf_dir), new_location(spark, "rankings")
     ranked = top_k_labels(inputs["class_scores"].where(F.col("label").isNull()))
-    prediction_files.write_rankings(decode_label(ranked, "class_code", inputs["class_names"]), path)
+    named = decode_label(ranked, "class_code", inputs["class_names"])
+    prediction_files.write_rankings(named, path, _stored_models(inputs))
     return prediction_files.read_rankings(spark, path)
 
 
@@ -78,7 +84,7 @@ FROM train_users"""
 def destination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actual plus predicted first destinations per signup year and country code."""
     inputs, output = Inputs(spark, sf_dir), new_location(spark, "destination-report")
-    prediction_files.write_predictions(_reported_predictions(inputs), f"{output}/predictions")
+    prediction_files.write_predictions(_reported_predictions(inputs), f"{output}/predictions", [REPORTED_MODEL])
     country_list = _published_country_list(inputs, output)
     return write_report(inputs, f"{output}/predictions", REPORTED_MODEL, country_list, output)
 

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 BROADCAST_SETTING = "spark.destirank.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 2**20
+MODEL_ROWS_SETTING = "spark.destirank.maxModelRows"
+MAX_MODEL_ROWS = 1_000_000
 
 
 class TooLargeError(ValueError):
@@ -25,6 +27,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def collect_model(rows: DataFrame, what: str) -> list[Row]:
+    """Rows that the application has to hold, such as a model's features or classes, sorted by their first column."""
+    limit = int(rows.sparkSession.conf.get(MODEL_ROWS_SETTING, str(MAX_MODEL_ROWS)))
+    return collect_bounded(rows, limit, f"{what}; {MODEL_ROWS_SETTING} sets that limit")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor at once."""
     return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))

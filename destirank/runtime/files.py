@@ -76,6 +76,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for those that this run has written itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder inside `parent` that is removed again when the application ends."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from destirank.runtime import files
-from destirank.runtime.bounded import collect_bounded
+from destirank.runtime.bounded import collect_model
 
-MAX_ENTRIES = 100_000
 _RECORDS = "array<struct<`alpha-2`: string, `alpha-3`: string, entry_no: bigint>>"
 
 
@@ -27,5 +26,5 @@ def read_country_list(spark: SparkSession, path: str) -> DataFrame:
 def write_country_list(countries: DataFrame, path: str) -> None:
     """Publish the `countries` table as one JSON array in `entry_no` order."""
     renamed = countries.withColumnsRenamed({"alpha_2": "alpha-2", "alpha_3": "alpha-3"})
-    entries = sorted(collect_bounded(renamed, MAX_ENTRIES, "country codes"), key=lambda entry: entry.entry_no)
+    entries = sorted(collect_model(renamed, "country codes"), key=lambda entry: entry.entry_no)
     files.write_json(countries.sparkSession, path, [entry.asDict() for entry in entries])

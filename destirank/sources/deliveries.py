@@ -40,10 +40,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Number the lines of the files in `folder`; a file's modification time is its `exported_at`.
 
     Large files are read in parallel splits. Each split counts its own lines, and only those counts are
-    added up per file.
+    added up per file. A file that was delivered into several sub-folders gives each line once, as it first came.
     """
     lines = materialize(
-        spark.read.text(folder).select(
+        spark.read.text(folder, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
@@ -54,12 +54,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("split"))
     shifts = lines.groupBy("path", "split").agg((last_line_no - F.max("serial")).alias("shift"))
-    return lines.join(shifts, ["path", "split"]).select(
+    numbered = lines.join(shifts, ["path", "split"]).select(
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("serial") + F.col("shift")).alias("line_no"),
-        "exported_at",
-        "line_text",
+        F.struct("exported_at", "line_text").alias("delivery"),
     )
+    return numbered.groupBy(LINE_KEY).agg(F.min("delivery").alias("delivery")).select(*LINE_KEY, "delivery.*")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding, checking and writing the tables that jobs exchange."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
@@ -50,6 +50,14 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, built only if no earlier run has completed it. For state that must outlast restarts."""
+    if not files.exists(spark, f"{path}/_complete"):
+        write_table(build(), path)
+        files.write_text(spark, f"{path}/_complete")
+    return spark.read.parquet(path)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables side by side, each to `<folder>/<name>`, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession

@@ -32,8 +32,8 @@ class FirstActivityCounter(StreamJob):
     output_mode = "update"
     stateful = True
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return clean_users(stream).groupBy(*_DAY_AND_CHANNEL).agg(F.count("*").alias("n_users"))
+    def plan(self, *streams: DataFrame) -> DataFrame:
+        return clean_users(union_all(*streams)).groupBy(*_DAY_AND_CHANNEL).agg(F.count("*").alias("n_users"))
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"daily": batch}

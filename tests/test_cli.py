@@ -1,10 +1,13 @@
+import json
+
 import pytest
 
 from destirank.cli import main
-from destirank.queries.streams import EVENT_COUNTS_SQL
+from destirank.queries.streams import EVENT_COUNTS_SQL, FIRST_ACTIVITY_SQL, NEW_EVENT_VALUES_SQL
 from destirank.sources.country_list import write_country_list
 from destirank.sources.tables import Inputs
-from destirank.streaming.events import EventCounter
+from destirank.streaming.events import EventCounter, NewValueWatcher
+from destirank.streaming.users import FirstActivityCounter
 from tests.awkward_tables import TEST_IDS, TRAIN_IDS
 from tests.support import assert_matches_sql
 
@@ -38,3 +41,28 @@ def test_a_wrong_input_ends_the_run_with_a_plain_message(spark, awkward_folder,
     with pytest.raises(SystemExit):
         main(["profile", "--data", awkward_folder, "--input", wrong, "--output", str(tmp_path)])
     assert message in capsys.readouterr().err
+
+
+def test_first_activity_counts_both_user_tables(spark, awkward_folder, tmp_path):
+    for name in "train_users", "test_users":
+        Inputs(spark, awkward_folder)[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    main(["stream", "first-activity", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert_matches_sql(FirstActivityCounter(spark, f"{tmp_path}/out").result(), FIRST_ACTIVITY_SQL, awkward_folder)
+
+
+def test_the_watched_vocabulary_stays_fixed_over_restarts(spark, awkward_folder, empty_folder, tmp_path):
+    lines = Inputs(spark, awkward_folder)["session_csv_lines"]
+    locations = ["--input", f"session_csv_lines={tmp_path}/in", "--output", f"{tmp_path}/out"]
+    for arrived, log_folder in (lines.limit(0), awkward_folder), (lines, empty_folder):
+        arrived.write.parquet(f"{tmp_path}/in", mode="append")
+        main(["stream", "new-values", "--data", log_folder, *locations])
+    watcher = NewValueWatcher(spark, f"{tmp_path}/out", spark.read.parquet(f"{tmp_path}/out/vocabulary"))
+    assert_matches_sql(watcher.result(), NEW_EVENT_VALUES_SQL, awkward_folder)
+
+
+def test_a_model_is_trained_with_saved_settings(spark, awkward_folder, tmp_path):
+    (tmp_path / "best.json").write_text('{"rounds": 2, "depth": 1}')
+    options = ["--model", "boosting", "--settings", f"boosting={tmp_path}/best.json"]
+    main(["train", "--data", awkward_folder, "--output", str(tmp_path), *options])
+    settings = json.loads((tmp_path / "model/model.json").read_text())["settings"]
+    assert (settings["rounds"], settings["depth"]) == (2, 1)

@@ -38,7 +38,8 @@ def inputs(spark, awkward_folder) -> Inputs:
 
 
 def in_long_form(spark, output: Path, table: str, keys: list[str]):
-    wide, legend = spark.read.parquet(f"{output}/{table}"), spark.read.parquet(f"{output}/columns")
+    wide = spark.read.parquet(f"{output}/{table}")
+    legend = spark.read.parquet(f"{output}/columns").where(f"table_name = '{table}'")
     return stack_counts(wide, keys).join(legend, "column_name")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from destirank.queries import models, reports, streams
 from destirank.queries.deliveries import CURRENT_USERS_SQL
-from destirank.queries.sql_fragments import IN_HOLDOUT, IN_SAMPLE
+from destirank.queries.sql_fragments import IN_HOLDOUT, IN_SAMPLE, YEAR
 from destirank.runtime.session import map_concurrently
 from tests.support import run_sql
 
@@ -19,6 +19,7 @@ RANKERS = [
     models.rank_with_boosting,
     models.rank_with_linear_svm,
     streams.stream_score_new_users,
+    streams.stream_rerank_on_events,
 ]
 
 
@@ -31,7 +32,7 @@ def run_all(spark, folder: str, queries: list) -> dict:
 @pytest.fixture(scope="module")
 def medium(spark, medium_folder) -> dict:
     comparisons = [models.predict_destinations, models.compare_feature_sets, models.holdout_optimism]
-    return run_all(spark, medium_folder, [*RANKERS, *comparisons])
+    return run_all(spark, medium_folder, [*RANKERS, *comparisons, models.backtest_by_year])
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,20 @@ def test_the_usual_holdout_score_is_close_to_the_strict_one(medium, medium_folde
     assert strict.ndcg == pytest.approx(usual.ndcg, abs=0.1)
 
 
+def test_each_year_is_predicted_from_the_earlier_ones(medium, medium_folder):
+    _, users = run_sql(f"SELECT {YEAR} AS year, country_destination FROM train_users WHERE year NOTNULL", medium_folder)
+    rows = sorted(medium[models.backtest_by_year])
+    assert [row.account_year for row in rows] == sorted({year for year, _ in users})[1:]
+    for row in rows:
+        earlier = [country for year, country in users if year < row.account_year]
+        leaders = sorted(set(earlier), key=lambda country: (-earlier.count(country), country))[:5]
+        gains = {country: 1 / math.log2(rank + 1) for rank, country in enumerate(leaders, 1)}
+        own = [gains.get(country, 0) for year, country in users if year == row.account_year]
+        assert (row.n_fitted, row.n_users, row.baseline_ndcg) == (len(earlier), len(own), pytest.approx(fmean(own)))
+    assert rows[0].n_features < rows[-1].n_features
+    assert rows[-1].ndcg > rows[-1].baseline_ndcg + 0.05
+
+
 def mean_accuracies(rows: list, folder: str, *keys: str) -> dict[tuple, float]:
     """Also checks that each candidate covers the sample in ten even folds."""
     (size,) = run_sql(f"SELECT count(*) FROM train_users WHERE {IN_SAMPLE}", folder)[1][0]

@@ -81,7 +81,7 @@ def test_a_users_ranking_lines_are_adjacent_and_in_order(spark, settings, tmp_pa
 def test_rewriting_a_model_leaves_the_others_alone(spark, tmp_path):
     def write(*rows: tuple) -> None:
         table = small_table(spark, rows, "model string, id string, country string, account_year int")
-        prediction_files.write_predictions(table, str(tmp_path))
+        prediction_files.write_predictions(table, str(tmp_path), {row[0] for row in rows})
 
     write(("a", "old", "US", 2020), ("b", "", None, None))
     write(("a", " new\r\n", "", 2021))
@@ -90,6 +90,15 @@ def test_rewriting_a_model_leaves_the_others_alone(spark, tmp_path):
     assert_same_rows(stored, [("a", " new\r\n", "", 2021), ("b", "", None, None)])
 
 
+@pytest.mark.parametrize("model", ["a", "é b*~%/+", ""])
+def test_a_rerun_without_rows_leaves_none_of_the_old_ones(spark, tmp_path, model):
+    rows = [(model, "old", "US", 2020), ("other", "kept", "FR", 2021)]
+    table = small_table(spark, rows, "model string, id string, country string, account_year int")
+    prediction_files.write_predictions(table, str(tmp_path))
+    prediction_files.write_predictions(table.limit(0), str(tmp_path), [model])
+    assert_same_rows(prediction_files.read_predictions(spark, str(tmp_path)), rows[1:])
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     def add_up(rows):
@@ -113,6 +122,16 @@ def test_commits_add_up_through_snapshots_and_repeats(store):
     assert {file.split("/")[-2] for file in store.read("sums").inputFiles()} == {"snapshot-00000002", "commit-00000003"}
 
 
+def test_a_run_removes_the_folders_of_its_own_that_snapshots_have_replaced(spark, store, tmp_path):
+    commit(Store(spark, store.path, dict.fromkeys(["sums", "log", "last"], Keep.ALL)), 0, 0)
+    for version in range(1, 7):
+        commit(store, version, version)
+    left = sorted((path.name[0], int(path.name[-1])) for path in (tmp_path / "sums").iterdir())
+    assert left == [("c", 0), ("c", 5), ("c", 6), ("s", 4), ("s", 6)]
+    assert_same_rows(store.read("sums"), [(0, 7), (1, 7)])
+    assert (store.read("log").count(), store.read("last").first().n) == (14, 6)
+
+
 def test_versions_cannot_be_skipped(store):
     commit(store, 1, 1)
     assert (store.versions(), store.next_version()) == ([1], 2)

@@ -126,3 +126,11 @@ def test_overlapping_trees_reach_the_same_loss_on_one_shard_or_many(spark, data)
     one, many = map_concurrently(spark, fit, [10_000, 100])
     assert many == pytest.approx(one, rel=1e-3)
     assert one == pytest.approx(loss(boost_in_sequence(bins, labels, 20, 3)), rel=0.03)
+
+
+def test_without_overlap_boosting_is_the_textbook_one_at_depth_six(spark):
+    points, labels = clustered_points(4_000, width=3)
+    rows = points_table(spark, points, labels)
+    bins = to_bins(points, bin_edges(TrainingSet.of(rows, [ALL_ROWS])))
+    found = column_by_id(BoostingClassifier(rounds=3, depth=6, overlap=False).fit(rows).transform(rows), "probability")
+    np.testing.assert_allclose(found, boost_in_sequence(bins, labels, 3, 6), atol=1e-4)
