@@ -35,7 +35,8 @@ MAX_CONCURRENT_JOBS = 12
 _SETTINGS_LOCK = threading.Lock()
 
 
-def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those `settings` that the user has not chosen, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -46,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the library's defaults, overridden by `settings`. The library works in any other, too."""
     builder = SparkSession.builder.appName("destirank").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _apply_unset(spark, SQL_DEFAULTS)
+    apply_unset(spark, SQL_DEFAULTS)
     return spark
 
 
@@ -54,7 +55,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those `settings` that the user has not chosen."""
     with _SETTINGS_LOCK:
-        unset = _apply_unset(spark, settings)
+        unset = apply_unset(spark, settings)
         try:
             yield
         finally:
