@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from destirank.functions.columns import column, or_else
-from destirank.llm.texts import whole_text
+from destirank.llm.expressions import whole_text
 from destirank.runtime.scratch import materialize
 from destirank.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from destirank.functions.columns import column, or_else
 from destirank.llm.documents import document_key, join_few, spare_name
-from destirank.llm.texts import has_word, let
+from destirank.llm.expressions import has_word, let
 from destirank.operators.joins import join_lookup
 from destirank.runtime.scratch import materialize
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from destirank.functions.columns import column, or_else
 from destirank.llm.documents import with_fields
-from destirank.llm.texts import Words, has_word, let, map_texts, to_struct
+from destirank.llm.expressions import has_word, let
+from destirank.llm.texts import Words, map_texts, to_struct
 
 _SYMBOLS = "[#*$%&|<>]"
 _MEASURES = "n_words long, word_chars long, n_repeat_words long, n_repeats long, longest_repeat long, covered double"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from destirank.functions.columns import or_else
+from destirank.llm.expressions import whole_text
 
 PORTION_BYTES = 2 * 2**20
 
@@ -19,21 +19,6 @@ PORTION_BYTES = 2 * 2**20
 _ROW_BYTES = 512
 
 
-def whole_text(text: Column | str) -> Column:
-    """`text`, with null read as empty and broken UTF-8 as replacement characters."""
-    return F.make_valid_utf8(or_else(text, ""))
-
-
-def has_word(text: Column | str) -> Column:
-    """Words are separated by ASCII white space throughout this package."""
-    return F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once per row however often `use` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose first column holds about `PORTION_BYTES`. A text is never cut."""
     ends = np.cumsum(pc.binary_length(batch[0]).to_numpy().astype(np.int64) + _ROW_BYTES)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from destirank.functions.columns import column
 from destirank.llm.documents import Examples, spare_name
+from destirank.llm.expressions import has_word
 from destirank.llm.lexicon import FOLDS, LOOKALIKES, Lexicon, bare_words, fold_of_example, words_and_stems
-from destirank.llm.texts import Words, has_word, map_texts, to_numpy
+from destirank.llm.texts import Words, map_texts, to_numpy
 from destirank.runtime.arrays import to_lists
 from destirank.runtime.bounded import small_table
 from destirank.runtime.scratch import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from destirank.functions.columns import column, or_else
-from destirank.llm.texts import let
+from destirank.llm.expressions import let
 
 # Kana and Han are written without spaces, so each of their characters is a word.
 _WORD = r"[^\s\p{Punct}぀-鿿]+|[぀-鿿]"
