@@ -97,9 +97,13 @@ class WideLayout:
 
     def spread(self, maps: DataFrame) -> DataFrame:
         """Replace the `counts` of `count_maps` by this layout's zero-filled columns."""
-        keys = (f"string(X'{f'{family}:{value}'.encode().hex()}')" for _, family, value in self.columns)
-        counts = (f"coalesce(counts[{key}], 0) AS {name}" for key, name in zip(keys, self.names, strict=True))
-        return maps.selectExpr(*[name for name in maps.columns if name != "counts"], *counts)
+        others = [name for name in maps.columns if name != "counts"]
+        keys = constant_list([f"{family}:{value}" for _, family, value in self.columns], "string")
+        zeros = F.map_from_arrays(keys, constant_list([0] * len(self.columns), "bigint"))
+        # Zipping hashes the keys and keeps the first map's order; looking each column up would search the map.
+        dense = F.map_values(F.map_zip_with(zeros, "counts", lambda _, zero, own: F.coalesce(own, zero)))
+        columns = (f"get(counts, {place}) AS {name}" for place, name in enumerate(self.names))
+        return maps.select(*others, dense.alias("counts")).selectExpr(*others, *columns)
 
 
 def count_maps(counts: DataFrame) -> DataFrame:

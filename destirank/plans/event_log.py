@@ -12,7 +12,7 @@ from destirank.operators.pivot import COLUMNS_PER_TABLE, WideLayout, count_maps,
 from destirank.operators.profiling import null_ratio
 from destirank.operators.users import both_cohorts
 from destirank.runtime.bounded import small_table
-from destirank.runtime.scratch import materialize
+from destirank.runtime.scratch import checkpoint, materialize
 from destirank.runtime.session import map_concurrently, run_concurrently
 from destirank.schema import EVENT_COUNT, FAMILIES, SECONDS, TOTAL
 from destirank.sources.tables import Inputs, write_table, write_tables
@@ -52,7 +52,7 @@ def build_session_features(inputs: Inputs, output: str, columns_per_table: int =
     """Write `wide`, one zero-filled row per user, and `columns`, its legend. Returns the same counts in long form."""
     users = both_cohorts(inputs["train_users"], inputs["test_users"]).select("cohort", "id")
     # Ids without an account stay for the moment, since their values get columns too.
-    everyone = materialize(users.join(count_maps(event_counts(inputs["sessions"], fill_ids=False)), "id", "full"))
+    everyone = checkpoint(users.join(count_maps(event_counts(inputs["sessions"], fill_ids=False)), "id", "full"))
     no_events = F.expr(f"map('{TOTAL}:{SECONDS}', 0L, '{TOTAL}:{EVENT_COUNT}', 0L)")
     maps = everyone.where("cohort IS NOT NULL").select("cohort", "id", F.coalesce("counts", no_events).alias("counts"))
     _write_wide(output, {"wide": (maps, _with_totals(count_rows(everyone), SECONDS, EVENT_COUNT))}, columns_per_table)
