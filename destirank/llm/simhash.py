@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from destirank.functions.columns import column, constant_list
 from destirank.llm.components import connected_components, local_roots
-from destirank.llm.documents import document_key, spare_name
+from destirank.llm.documents import document_key, join_few, spare_name
 from destirank.llm.texts import as_bytes, map_texts
 from destirank.operators.columns import union_all
 from destirank.operators.joins import join_lookup, join_split
@@ -162,7 +162,10 @@ def drop_near_duplicates(
 
     It has the group's smallest id. Null ids come last, and a tie in the id goes by a hash of the text.
     """
-    name = spare_name(docs, "document")
-    leaders = _groups(docs, method, text, key).where("document = leader").select(F.col("leader").alias(name))
-    leading = docs.withColumn(name, document_key(key, text)).join(leaders, name, "left_semi")
-    return leading.dropDuplicates([name]).drop(name)
+    document, stays = spare_name(docs, "document"), spare_name(docs, "stays")
+    rows = _groups(docs, method, text, key).groupBy("document", "leader").count()
+    doubtful = rows.where("document != leader OR count > 1").select("document", F.expr("document = leader"))
+    verdicts, keyed = materialize(doubtful.toDF(document, stays)), docs.withColumn(document, document_key(key, text))
+    untouched = join_few(keyed, verdicts, document, "left").where(F.col(stays).isNull())
+    repeated_leaders = join_few(keyed, verdicts.where(stays), document).dropDuplicates([document])
+    return untouched.unionByName(repeated_leaders).drop(document, stays)
