@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from destirank.functions.columns import column, or_else
 from destirank.llm.documents import document_key, join_few, spare_name
 from destirank.llm.expressions import has_word, let
-from destirank.operators.joins import join_lookup
+from destirank.operators.joins import join_lookup, join_split
 from destirank.runtime.scratch import materialize
 
 MIN_CHARS = 20
@@ -99,11 +99,11 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = fetched.select("document", F.inline(picked).alias("number", "line"))
     blocks = materialize(_blocks(lines.select(F.struct("document", "number").alias("place"), "line")))
 
-    variants = _variants(_sharing(blocks, "rest"))
+    variants = _variants(materialize(_sharing(blocks, "rest")))
     earliest = variants.groupBy(F.col("offer").alias("key")).agg(
         F.min(F.struct("place", "rest", "block")).alias("earlier")
     )
-    met = join_lookup(variants, materialize(earliest), ["key"], "inner").where("earlier.place < place")
+    met = join_split(variants, materialize(earliest), ["key"], "inner").where("earlier.place < place")
     return met.where("rest = earlier.rest AND levenshtein(block, earlier.block, 1) >= 0").select("place")
 
 
@@ -128,7 +128,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, text: str = "tex
         )
     )
     originals = distinct.where("copies > 1").select("digest", F.col("place").alias("original"))
-    exact = join_lookup(hashed, originals, ["digest"], "inner").where("place != original").select("place")
+    exact = join_split(hashed, originals, ["digest"], "inner").where("place != original").select("place")
     return _by_document(exact.union(_near_repeats(texts, distinct)))
 
 
