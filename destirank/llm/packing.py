@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from destirank.functions.columns import column, or_else
 from destirank.llm.texts import as_bytes, flat_map_texts
-from destirank.llm.tokenizer import ID_BYTES, pack_ids, share_tokenizer
+from destirank.llm.tokenizer import ID_BYTES, MEMO_WORDS, pack_ids, share_tokenizer
 
 
 class Placement(NamedTuple):
@@ -37,7 +37,8 @@ class Packing:
 
     n tokens cost `linear_cost * n + quadratic_cost * n**2`; the default ratio is that of a transformer of width
     1,024. No document is cut to fill a gap of less than `min_gap`. A pool holds about `pool_size` documents,
-    or sequence-long stretches of longer ones, which bounds the memory of a task.
+    or sequence-long stretches of longer ones, which bounds the memory of a task. `memo_words` trades a worker's
+    memory against the time for encoding, and changes no result.
     """
 
     capacity: int = 2048
@@ -46,6 +47,7 @@ class Packing:
     quadratic_cost: float = 1 / (6 * 1024)
     min_gap: int = 16
     pool_size: int = 4096
+    memo_words: int = MEMO_WORDS
 
     def cost(self, length: int) -> float:
         return self.linear_cost * length + self.quadratic_cost * length**2
@@ -85,8 +87,8 @@ class Packing:
 
 def _stretches(docs: DataFrame, tokenizer_path: str | None, packing: Packing, text: str, key: str) -> DataFrame:
     """The ids of every document in stretches of at most one sequence. `repeat` tells rows with one id apart."""
-    tokenizer, end = share_tokenizer(docs.sparkSession, tokenizer_path), pack_ids([packing.end_id])
-    seen = Counter()
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path, packing.memo_words)
+    end, seen = pack_ids([packing.end_id]), Counter()
 
     def cut(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
         encode, rows = tokenizer().encode, []

@@ -8,22 +8,34 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from destirank.llm.expressions import whole_text
+from destirank.runtime.session import apply_unset
 
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2**20
 
 # Charged per text, so that a portion of tiny texts has a bounded number of rows too.
 _ROW_BYTES = 512
 
+# Spark's own limit is 64 MB, and both the JVM and Python hold several copies of a batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * PORTION_BYTES // 4)}
+
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose first column holds about `PORTION_BYTES`. A text is never cut."""
     ends = np.cumsum(pc.binary_length(batch[0]).to_numpy().astype(np.int64) + _ROW_BYTES)
     bounds = [0, *(np.flatnonzero(np.diff(ends // PORTION_BYTES)) + 1), len(batch)]
-    return (batch[start:stop] for start, stop in pairwise(bounds) if start < stop)
+    yield from (batch[start:stop] for start, stop in pairwise(bounds) if start < stop)
+    # Workers outlive their tasks, and Arrow would keep the memory of its busiest moment.
+    pa.default_memory_pool().release_unused()
+
+
+def _arguments(text: Column | str, more: Iterable[Column]) -> list[Column]:
+    """The columns to hand to Python. Unless the user has chosen a size, the session's batches become small."""
+    apply_unset(SparkSession.active(), _SMALL_BATCHES)
+    return [value.alias(f"_{place}") for place, value in enumerate([whole_text(text), *more])]
 
 
 def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column | str, *more: Column) -> Column:
@@ -35,9 +47,8 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column
             for portion in _portions(pa.RecordBatch.from_struct_array(batch)):
                 yield function(*portion.columns)
 
-    arguments = [value.alias(f"_{place}") for place, value in enumerate([whole_text(text), *more])]
     # Otherwise the optimizer copies the call into every filter on its result.
-    return mapped.asNondeterministic()(F.struct(*arguments))
+    return mapped.asNondeterministic()(F.struct(*_arguments(text, more)))
 
 
 def flat_map_texts(
@@ -50,8 +61,7 @@ def flat_map_texts(
             for portion in _portions(batch):
                 yield from function(*portion.columns)
 
-    arguments = [value.alias(f"_{place}") for place, value in enumerate([whole_text(text), *more])]
-    return rows.select(*arguments).mapInArrow(mapped, schema)
+    return rows.select(*_arguments(text, more)).mapInArrow(mapped, schema)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -13,9 +13,8 @@ from pyspark.sql import SparkSession
 ID_BYTES = 4
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# An entry takes about 140 bytes. Spellings are cheap to put together again, so only the early, common ones get one.
-_MAX_ENTRIES = 1_200_000
-_MAX_ENTRIES_FOR_SPELLINGS = 400_000
+# How many words a worker remembers the ids of, at about 140 bytes each.
+MEMO_WORDS = 1_200_000
 _MAX_WORD_BYTES = 48
 
 # The settings of a tokenizer that lower-cases, drops white space and parts letters from punctuation.
@@ -47,24 +46,28 @@ def _encodes_word_by_word(definition: dict) -> bool:
 
 
 class _WordIds(dict):
-    """The ids of recently seen words. `Word,` is put together from the entries for `word` and `,`."""
+    """The ids of recently seen words. `Word,` is put together from the entries for `word` and `,`.
 
-    def __init__(self, library: tokenizers.Tokenizer):
+    That is cheap, so such spellings get an entry only while the memo is young, which favours the common ones.
+    """
+
+    def __init__(self, library: tokenizers.Tokenizer, capacity: int):
         self._library = library
+        self._capacity = capacity
         self._merge = library.model.tokenize
         letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
         self._as_symbols = {ord(letter): library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        plain, limit = _PLAIN_WORD.fullmatch(text), _MAX_ENTRIES
+        plain, limit = _PLAIN_WORD.fullmatch(text), self._capacity
         if not plain:
             ids = pack_ids(self._library.encode(text, add_special_tokens=False).ids)
         elif (letters := plain[1].lower()) == text:
             ids = pack_ids([token.id for token in self._merge(text.translate(self._as_symbols))])
         else:
-            ids, limit = self[letters.encode()] + self[plain[2].encode()], _MAX_ENTRIES_FOR_SPELLINGS
-        if len(self) >= _MAX_ENTRIES:
+            ids, limit = self[letters.encode()] + self[plain[2].encode()], self._capacity // 3
+        if len(self) >= self._capacity:
             self.clear()
         if len(self) < limit and len(word) <= _MAX_WORD_BYTES:
             self[word] = ids
@@ -74,11 +77,11 @@ class _WordIds(dict):
 class Tokenizer:
     """Encodes and decodes exactly as the tokenizers library does, with no truncation, padding or framing tokens."""
 
-    def __init__(self, definition: str, word_by_word: bool):
+    def __init__(self, definition: str, word_by_word: bool, memo_words: int = MEMO_WORDS):
         self._library = tokenizers.Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._ids_of_word = _WordIds(self._library).__getitem__ if word_by_word else None
+        self._ids_of_word = _WordIds(self._library, memo_words).__getitem__ if word_by_word else None
         added = self._library.get_added_tokens_decoder().values()
         self.longest_added_token = max((len(token.content.encode()) for token in added), default=0)
 
@@ -91,13 +94,16 @@ class Tokenizer:
         return self._library.decode(ids, skip_special_tokens=False)
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], Tokenizer]:
+def share_tokenizer(
+    spark: SparkSession, path: str | None = None, memo_words: int = MEMO_WORDS
+) -> Callable[[], Tokenizer]:
     """Broadcast a tokenizer file. The function returned gives the tokenizer inside a task.
 
     Only the application needs the file. Without a `path` it is `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
-    shared = spark.sparkContext.broadcast({"arguments": (definition, _encodes_word_by_word(json.loads(definition)))})
+    arguments = definition, _encodes_word_by_word(json.loads(definition)), memo_words
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def load() -> Tokenizer:
         # A worker keeps a broadcast value between tasks, and so the words it has learned.
