@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from destirank.llm.documents import read_documents, spare_name
 from destirank.llm.expressions import has_word
 from destirank.llm.line_dedup import drop_repeated_lines
-from destirank.llm.packing import pack_documents
+from destirank.llm.packing import Packing, pack_documents
 from destirank.llm.pii import PersonalDataModel
 from destirank.llm.queries import THRESHOLD, fit_toxicity, with_checksums
 from destirank.llm.simhash import drop_near_duplicates
 from destirank.runtime.scratch import materialize
 from destirank.runtime.session import build_session
 
+# By the last stage the executors hold what four others left behind, so the tokenizer gets less memory.
+_PACKING = Packing(memo_words=300_000)
+
 
 def _recount(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` up to date after texts were rewritten. A null text keeps what it had."""
@@ -54,7 +57,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their ids and places. A null or empty text is its end token alone."""
-    return with_checksums(pack_documents(docs))
+    return with_checksums(pack_documents(docs, packing=_PACKING))
 
 
 STAGES = [
