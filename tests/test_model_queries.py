@@ -6,10 +6,13 @@ from statistics import fmean
 
 import pytest
 
+from destirank.ml.spark_ml import LogisticClassifier
+from destirank.plans.features import SelectedMatrix, training_matrix
 from destirank.queries import models, reports, streams
 from destirank.queries.deliveries import CURRENT_USERS_SQL
 from destirank.queries.sql_fragments import IN_HOLDOUT, IN_SAMPLE, YEAR
 from destirank.runtime.session import map_concurrently
+from destirank.sources.tables import Inputs
 from tests.support import run_sql
 
 RANKERS = [
@@ -143,3 +146,21 @@ def test_the_forecast_report_counts_every_user_once(small, small_folder):
     sizes = run_sql("SELECT (SELECT count(*) FROM train_users), (SELECT count(*) FROM test_users)", small_folder)[1][0]
     rows = small[reports.forecast_to_report]
     assert (sum(row.actual for row in rows), sum(row.predicted for row in rows)) == sizes
+
+
+@pytest.fixture(scope="module")
+def large(spark, large_folder) -> dict:
+    return run_all(spark, large_folder, [models.predict_destinations, models.fit_penalised_network])
+
+
+def test_twenty_thousand_users_put_the_models_well_above_ranking_by_frequency(large, large_folder):
+    (floor,) = run_sql(f"SELECT ndcg FROM ({models.BASELINE_SQL}) WHERE baseline = 'overall'", large_folder)[1][0]
+    for model in "logistic", "forest", "neural_net", "boosting":
+        rows = [row for row in large[models.predict_destinations] if row.model == model]
+        assert holdout_ndcg(rows, large_folder) > floor + 0.1
+
+
+def test_twenty_thousand_users_are_fitted_better_by_the_network_than_by_a_logistic_model(spark, large, large_folder):
+    rows = SelectedMatrix.fit(training_matrix(Inputs(spark, large_folder))).rows()
+    (loss,) = LogisticClassifier().fit(rows).transform(rows).selectExpr("avg(-ln(probability[label]))").first()
+    assert large[models.fit_penalised_network][0].objective < loss
