@@ -114,8 +114,10 @@ def _prune(counts: DataFrame, max_nodes: int) -> DataFrame:
     """Each language's most frequent nodes, within its equal share of `max_nodes`.
 
     The cut is by count, and no node is more frequent than its context or its ending, so what stays is a tree.
+    Counts are taken in eight steps per doubling, so a language is summed up by some hundred rows at any size.
     """
-    sizes = materialize(counts.groupBy("lang", "count").agg(F.count("*").alias("nodes")))
+    steps = counts.groupBy("lang", F.floor(8 * F.log2("count")).alias("step"))
+    sizes = materialize(steps.agg(F.min("count").alias("count"), F.count("*").alias("nodes")))
     share = max_nodes // max(sizes.select("lang").distinct().count(), 1)
     running = sizes.withColumn("nodes", F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("count"))))
     least = running.where(F.col("nodes") <= share).groupBy("lang").agg(F.min("count").alias("least"))
