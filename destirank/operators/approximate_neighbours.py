@@ -29,6 +29,7 @@ from destirank.operators.neighbours import (
     search_tile,
     tile_rows,
 )
+from destirank.operators.sparse_points import SparsePoints
 from destirank.runtime.arrays import chunks, to_matrix
 from destirank.runtime.bounded import MAX_BROADCAST_BYTES, collect_bounded, lookup_table, small_table
 from destirank.runtime.scratch import materialize
@@ -128,7 +129,10 @@ def approximate_neighbours(
         visited = [cells.keys[wanted] for part in parts for wanted in cells.seen_before(points[part]) < needed]
         return pa.array(visited, pa.list_(pa.int32()))
 
-    routed = materialize(queries.withColumn("cell", cells_to_visit("features")))
+    form = SparsePoints.fit(candidates)
+    routed = queries.select("fold", "id", "radius", form.packed(), cells_to_visit("features").alias("cell"))
+    routed = materialize(routed)
     rows_per_tile = tile_rows(routed.count() * needed, shape[0], spark.sparkContext.defaultParallelism)
     visits = routed.withColumn("cell", F.explode("cell"))
-    return neighbour_rows(closest(search_cells(visits, candidates, k, rows_per_tile), k))
+    hits = search_cells(visits, candidates.select("*", form.packed()), form, k, rows_per_tile)
+    return neighbour_rows(closest(hits, k))

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from destirank.operators.approximate_neighbours import approximate_neighbours
-from destirank.operators.neighbours import nearest_neighbours, neighbour_rows
+from destirank.operators.neighbours import nearest_neighbours, neighbour_rows, without_spare_copies
+from destirank.operators.sparse_points import SparsePoints
 from destirank.queries.approximate import approx_nearest_users
 from destirank.queries.features import FEATURE_MATRIX_SQL
 from tests.support import assert_same_rows, points_table, run_sql
@@ -29,6 +30,18 @@ def test_the_search_is_exact_with_copies_ties_and_outliers(spark, k, shell_rows)
     assert_same_rows(found, brute_force(points, folds, k))
 
 
+def test_sparse_points_keep_every_value_and_spare_copies_go_before_the_shuffle(spark):
+    points = np.tile([0.25, -3.0, 7.0], (40, 1))
+    points[:3] = [[0.0, 1e300, 7.0], [0.25, -3.0, 1e-300], [1 / 3, 2 / 3, -7.0]]
+    rows = points_table(spark, points, folds=np.zeros(40, int)).repartition(4)
+    form = SparsePoints.fit(rows)
+    kept = without_spare_copies(rows.select("id", "fold", form.packed()), 2)
+    assert "Partial" in kept._jdf.queryExecution().executedPlan().toString()
+    restored = form.with_features(kept.toArrow().sort_by("id"))
+    assert restored["features"].to_pylist() == points[:5].tolist()
+    assert [len(point) for point in restored["point"].to_pylist()] == [24, 12, 36, 0, 0]
+
+
 def test_with_fewer_candidates_than_k_all_are_returned(spark):
     points, folds = np.arange(12.0).reshape(6, 2), np.array([0, 0, 0, 0, 1, 1])
     rows = points_table(spark, points, folds=folds)
