@@ -1,138 +1,87 @@
 """Approximate nearest neighbours for standardised features.
 
-After standardising, a point's largest coordinate is its most unusual trait, and near points tend to share
-it. Candidates are grouped into cells by that trait and by their length, and large cells are divided by the
-second trait. A query visits the cells in order of its mean squared distance to their members, until it has
-seen a set number of candidates. That number is not guessed: it is measured on a few queries whose true
-neighbours are found in one extra pass.
+A query goes down a `CellIndex` level by level and keeps its nearest cells until they hold a set number of
+candidates; in the end it is compared with the members of those alone. The numbers are not guessed: they are
+measured on a few queries whose true neighbours are found in one extra pass.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from destirank.functions.ranking import top_label
+from destirank.operators.cell_index import CellIndex
 from destirank.operators.neighbours import (
     HITS,
     NEIGHBOURS,
     closest,
-    length,
     neighbour_rows,
     search_cells,
     search_tile,
     tile_rows,
+    without_spare_copies,
 )
 from destirank.operators.sparse_points import SparsePoints
-from destirank.runtime.arrays import chunks, to_matrix
-from destirank.runtime.bounded import MAX_BROADCAST_BYTES, collect_bounded, lookup_table, small_table
+from destirank.runtime.bounded import broadcast_if_small, small_table
 from destirank.runtime.scratch import materialize
 
-_RINGS = 12
-_CELL_ROWS = 256
-_PROBE_QUERIES = 256
-_PRODUCT_CELLS = 2**21
 
-
-@dataclass(frozen=True)
-class _Cells:
-    """Each cell's key, ascending, with its size, its centre and the mean squared length of its members."""
-
-    keys: np.ndarray
-    sizes: np.ndarray
-    centres: np.ndarray
-    mean_squares: np.ndarray
-
-    def seen_before(self, points: np.ndarray) -> np.ndarray:
-        """For each point and cell, how many candidates lie in the cells that the point visits earlier."""
-        order = np.argsort(self.mean_squares - 2 * points.astype(np.float32) @ self.centres.T, axis=1)
-        sizes = self.sizes[order]
-        seen = np.empty_like(sizes)
-        np.put_along_axis(seen, order, sizes.cumsum(axis=1) - sizes, axis=1)
-        return seen
-
-
-def _in_cells(candidates: DataFrame, width: int, cell_rows: int) -> DataFrame:
-    """The candidates, stored, with a `cell`. There are never more cells than centres fit in a broadcast."""
-    budget_per_level = MAX_BROADCAST_BYTES // (4 * width) // 2
-    traits = max(1, min(width, budget_per_level // _RINGS))
-    doublings = F.floor(F.log2(length() ** 2 / width)) + _RINGS // 2
-    ring = F.least(F.greatest(doublings, F.lit(0)), F.lit(_RINGS - 1))
-    second_largest = F.array_max(F.array_remove("features", F.array_max("features")))
-    coarse, second = top_label("features") % traits * _RINGS + ring, F.array_position("features", second_largest)
-    stored = materialize(candidates.withColumns({"coarse": coarse, "second": F.zeroifnull(second)}))
-
-    sizes = collect_bounded(stored.groupBy("coarse").count(), traits * _RINGS, "cells")
-    total = sum(size for _, size in sizes)
-    # Finer cells mean fewer candidates to see but more centres to rank; a square root balances the two.
-    target = max(cell_rows, math.sqrt(total) / 4, total / budget_per_level)
-    ways = [math.ceil(size / target) for _, size in sizes]
-    plan = zip((row.coarse for row in sizes), ways, np.cumsum(ways) - ways, strict=True)
-    divided = stored.join(lookup_table(stored.sparkSession, plan, "coarse bigint, ways int, first_cell int"), "coarse")
-    return divided.withColumn("cell", (F.col("first_cell") + F.col("second") % F.col("ways")).cast("int"))
-
-
-def _describe_cells(candidates: DataFrame) -> _Cells:
-    moments = Summarizer.metrics("count", "mean", "normL2").summary(array_to_vector("features"))
-    summary = candidates.groupBy("cell").agg(moments.alias("of"))
-    mean_square = length(vector_to_array("of.normL2")) ** 2 / F.col("of.count")
-    summary = summary.select("cell", "of.count", vector_to_array("of.mean", "float32"), mean_square.cast("float"))
-    keys, sizes, centres, mean_squares = summary.toArrow().sort_by("cell").columns
-    return _Cells(keys.to_numpy(), sizes.to_numpy(), to_matrix(centres), mean_squares.to_numpy())
-
-
-def _candidates_needed(queries: DataFrame, candidates: DataFrame, cells: _Cells, k: int, recall: float) -> float:
-    """How many candidates a query must see to meet `recall` of its true neighbours, on average."""
-    probes = queries.orderBy(F.xxhash64("id")).limit(_PROBE_QUERIES).toArrow()
+def _true_paths(probes: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """(id, path): where in the index each true neighbour of each probe lies."""
+    asking = index.form.with_features(probes.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from search_tile(probes, pa.Table.from_batches([batch]), k).to_batches()
+            yield from search_tile(asking, pa.Table.from_batches([batch]), k).to_batches()
+
+    hits = index.members.select("fold", "id", "label", "features").mapInArrow(scan, HITS)
+    truth = materialize(neighbour_rows(closest(hits, k)).select("id", "neighbour_id"))
+    paths = index.members.select(F.col("id").alias("neighbour_id"), "path")
+    return materialize(paths.join(broadcast_if_small(truth), "neighbour_id").select("id", "path"))
 
-    labelled_by_cell = candidates.select("fold", "id", F.col("cell").alias("label"), "features")
-    truth = neighbour_rows(closest(labelled_by_cell.mapInArrow(scan, HITS), k)).toArrow()
-    probe_of = {key: place for place, key in enumerate(probes["id"].to_pylist())}
-    rows = [probe_of[key] for key in truth["id"].to_pylist()]
-    columns = np.searchsorted(cells.keys, truth["neighbour_label"].to_numpy())
-    return max(k, np.quantile(cells.seen_before(to_matrix(probes["features"]))[rows, columns], recall) + 1)
+
+def _budgets(probes: DataFrame, index: CellIndex, k: int, recall: float) -> list[float]:
+    """Per level, how many candidates a query must keep in view. All levels share the loss that `recall` allows."""
+    truth, choices, budgets = _true_paths(probes, index, k), index.at_root(probes), []
+    for level in range(len(index.levels)):
+        choices = index.descend(probes, choices, level)
+        wanted = truth.select("id", F.get("path", F.least(F.lit(level), F.size("path") - 1)).alias("cell"))
+        met = wanted.join(choices, ["id", "cell"], "left").select(F.coalesce("seen", F.lit(math.inf)))
+        share = recall ** ((level + 1) / len(index.levels))
+        budgets.append(max(k, float(np.quantile(met.toArrow()[0], share, method="higher")) + 1))
+        choices = choices.where(F.col("seen") < budgets[-1])
+    return budgets
 
 
 def approximate_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, recall: float = 0.9, cell_rows: int = _CELL_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = NEIGHBOURS,
+    recall: float = 0.9,
+    cell_rows: int = 256,
+    probe_queries: int = 256,
 ) -> DataFrame:
     """(id, rank, neighbour_id, neighbour_label, distance): a full list for every query, with true distances.
 
-    Queries are (id, features) and candidates (id, label, features). About `recall` of the neighbours
-    returned are among the `k` truly nearest. Cells of up to `cell_rows` candidates are not divided.
+    Queries are (id, features) and candidates (id, label, features). About `recall` of the neighbours returned are
+    among the `k` truly nearest, as measured on `probe_queries` of the queries; more of them meet `recall` more
+    closely. Cells of up to `cell_rows` candidates, or `k`, are not divided.
     """
     spark = queries.sparkSession
-    shape = queries.select(F.size("features")).first()
-    if shape is None or candidates.isEmpty():
+    if queries.isEmpty() or candidates.isEmpty():
         return neighbour_rows(small_table(spark, [], HITS))
 
-    queries = queries.select(F.lit(0).alias("fold"), "id", F.lit(math.inf).alias("radius"), "features")
-    candidates = candidates.select(F.lit(1).alias("fold"), "id", "label", "features")
-    candidates = _in_cells(candidates, shape[0], cell_rows)
-    cells = _describe_cells(candidates)
-    needed = _candidates_needed(queries, candidates, cells, k, recall)
-
-    @F.arrow_udf("array<int>")
-    def cells_to_visit(features: pa.Array) -> pa.Array:
-        points = to_matrix(features)
-        parts = chunks(len(points), _PRODUCT_CELLS // len(cells.keys))
-        visited = [cells.keys[wanted] for part in parts for wanted in cells.seen_before(points[part]) < needed]
-        return pa.array(visited, pa.list_(pa.int32()))
-
     form = SparsePoints.fit(candidates)
-    routed = queries.select("fold", "id", "radius", form.packed(), cells_to_visit("features").alias("cell"))
-    routed = materialize(routed)
-    rows_per_tile = tile_rows(routed.count() * needed, shape[0], spark.sparkContext.defaultParallelism)
-    visits = routed.withColumn("cell", F.explode("cell"))
-    hits = search_cells(visits, candidates.select("*", form.packed()), form, k, rows_per_tile)
-    return neighbour_rows(closest(hits, k))
+    queries = materialize(queries.select(F.lit(0).alias("fold"), "id", F.lit(math.inf).alias("radius"), form.packed()))
+    candidates = candidates.select(F.lit(1).alias("fold"), "id", "label", "features", form.packed())
+    index = CellIndex.build(without_spare_copies(candidates, k), form, max(cell_rows, k))
+    budgets = _budgets(materialize(queries.orderBy(F.xxhash64("id")).limit(probe_queries)), index, k, recall)
+
+    choices = index.at_root(queries)
+    for level, budget in enumerate(budgets):
+        choices = index.descend(queries, choices, level, budget)
+    rows_per_tile = tile_rows(queries.count() * budgets[-1], form.width, spark.sparkContext.defaultParallelism)
+    return neighbour_rows(closest(search_cells(choices.join(queries, "id"), index.members, form, k, rows_per_tile), k))
