@@ -1,46 +1,37 @@
 """Training rows held in blocks for algorithms that pass over them many times.
 
-A pass computes sums, such as gradients or histograms, per block. The sums are added within each task and
-then across tasks by a shuffle, so only results of the size of the model ever leave the executors. Blocks
-are checkpointed as well as cached: a lost executor costs a reread, not a rerun of earlier passes.
+A pass computes vectors, such as gradients or histograms, per block, and Spark adds them up by key, so only
+results of the size of the model ever leave the executors. Blocks are checkpointed as well as cached: a lost
+executor costs a reread, not a rerun of earlier passes.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from destirank.operators.columns import union_all
+from destirank.runtime.arrays import to_lists
 from destirank.runtime.scratch import checkpoint
 
 MAX_SHARD_BYTES = 64 * 2**20
 _SHARDS_PER_TASK = 8
 _FAN_IN = 64
-_COMBINE_BYTES = 256 * 2**20
-_BATCH_BYTES = 8 * 2**20
 
 _BLOCKS = "shard int, records binary"
-_SUMS = "key array<int>, source int, sums binary"
-_ARROW_SUMS = pa.schema({"key": pa.list_(pa.int32()), "source": pa.int32(), "sums": pa.binary()})
+_SUMS = "key array<int>, sums array<double>"
 
 Key = tuple[int, ...]
 Emit = Callable[[int, np.ndarray], Iterable[tuple[Key, np.ndarray]]]
 Finish = Callable[[Key, np.ndarray], np.ndarray]
 
 
-class _Part(NamedTuple):
-    """The sums of one key from one source: a task, or later a group of tasks."""
-
-    key: Key
-    source: int
-    sums: np.ndarray
-
-
 def shard_count(rows: int, row_bytes: int, min_rows: int, parallelism: int) -> int:
     """As many shards as there are cores if each gets `min_rows`, and more if memory demands it."""
     return max(math.ceil(rows * row_bytes / MAX_SHARD_BYTES), min(parallelism, math.ceil(rows / min_rows)))
@@ -56,47 +47,24 @@ def _read_blocks(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterato
             yield shard.as_py(), np.frombuffer(content.as_buffer(), record)
 
 
-def _to_batches(parts: Iterable[_Part], finish: Finish | None, precision: type) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for key, source, sums in parts:
-        content = np.asarray(finish(key, sums) if finish else sums, precision).tobytes()
-        rows.append({"key": key, "source": source, "sums": content})
-        size += len(content)
-        if size > _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _ARROW_SUMS)
-            rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _ARROW_SUMS)
-
-
-def _combine_in_task(parts: Iterable[_Part]) -> Iterator[_Part]:
-    """Add up equal keys as far as memory allows, and pass the rest on as it is."""
-    held, size = {}, 0
-    for part in parts:
-        if part.key in held:
-            held[part.key].sums[:] += part.sums
-        elif size < _COMBINE_BYTES:
-            held[part.key] = part._replace(sums=part.sums.copy())
-            size += part.sums.nbytes
-        else:
-            yield part
-    yield from held.values()
+def _sums_row(key: Key, sums: np.ndarray) -> pa.RecordBatch:
+    values = np.asarray(sums, np.float64).reshape(1, -1)
+    return pa.record_batch({"key": to_lists(np.array([key], np.int32)), "sums": to_lists(values)})
 
 
-def _merge_sources(
-    partial: DataFrame, partitions: int, fan_in: int, finish: Finish | None, precision: type
-) -> DataFrame:
-    """Add up the sums of every `fan_in` sources, so that no task receives a key from all of them."""
-
-    def total(rows: Iterable[dict]) -> np.ndarray:
-        return sum(np.frombuffer(row["sums"], precision).astype(np.float64) for row in rows)
+def _read_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
+    for batch in batches:
+        for key, sums in zip(batch["key"], batch["sums"], strict=True):
+            yield tuple(key.as_py()), sums.values.to_numpy()
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        groups = itertools.groupby(rows, lambda row: (tuple(row["key"]), row["source"] // fan_in))
-        return _to_batches((_Part(*group, total(members)) for group, members in groups), finish, precision)
 
-    grouped = partial.repartition(partitions, "key", F.expr(f"source div {fan_in}"))
-    return grouped.sortWithinPartitions("key", "source").mapInArrow(merge, _SUMS)
+def _add_up(parts: DataFrame, tasks: int, fan_in: int) -> DataFrame:
+    """One row per key. Many tasks are added in groups of `fan_in` first, so that no reducer reads from them all."""
+    total = Summarizer.sum(F.col("sums")).alias("sums")
+    vectors = parts.withColumns({"sums": array_to_vector("sums"), "group": F.floor(F.spark_partition_id() / fan_in)})
+    if tasks > fan_in:
+        vectors = vectors.groupBy("key", "group").agg(total)
+    return vectors.groupBy("key").agg(total).withColumn("sums", vector_to_array("sums"))
 
 
 class Shards:
@@ -119,13 +87,16 @@ class Shards:
                 records[field] = values
             return pa.Table.from_batches([_block(group["shard"][0].as_py(), records)])
 
-        self._parallelism = rows.sparkSession.sparkContext.defaultParallelism
+        parallelism = rows.sparkSession.sparkContext.defaultParallelism
         self._count = count
         self._record = record
         self._fan_in = fan_in
-        self._tasks = min(count, max(self._parallelism, math.ceil(count / _SHARDS_PER_TASK)))
+        self._tasks = min(count, max(parallelism, math.ceil(count / _SHARDS_PER_TASK)))
         blocks = rows.repartitionById(self._tasks, "shard").groupBy("shard").applyInArrow(packed, _BLOCKS)
-        self._blocks = checkpoint(blocks).persist()
+        self._hold(blocks)
+
+    def _hold(self, blocks: DataFrame) -> None:
+        self._blocks, self._in_lanes = checkpoint(blocks).persist(), {}
 
     def __enter__(self) -> Self:
         return self
@@ -143,33 +114,30 @@ class Shards:
 
         return self._blocks.mapInArrow(run, schema)
 
-    def sum(
-        self, emit: Emit, finish: Finish | None = None, keys_are_local: bool = False, precision: type = np.float64
-    ) -> dict[Key, np.ndarray]:
-        """One pass: add up by key what `emit(shard, records)` yields, and condense each total with `finish`.
+    def sum(self, *emitters: Emit, finish: Finish | None = None) -> dict[Key, np.ndarray]:
+        """One pass: add up by key what each `emit(shard, records)` yields, and condense each total with `finish`.
 
-        `keys_are_local` promises that no key comes from two shards, which makes the shuffle needless.
-        Sums travel in the given `precision` but are always added in double precision.
+        Every emitter reads the blocks in tasks of its own. Together they yield a key at most once per block.
         """
-        record, is_complete = self._record, keys_are_local or self._count == 1
+        record, is_whole = self._record, self._count == 1
+
+        def finished(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_sums_row(key, finish(key, sums)) for key, sums in _read_sums(batches))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            task = TaskContext.get().partitionId()
-            parts = (
-                _Part(key, task, np.asarray(sums, np.float64).ravel())
-                for block in _read_blocks(batches, record)
-                for key, sums in emit(*block)
-            )
-            if is_complete:
-                return _to_batches(parts, finish, precision)
-            return _to_batches(_combine_in_task(parts), None, precision)
-
-        totals, sources, merged = self._blocks.mapInArrow(run, _SUMS), self._tasks, is_complete
-        while not merged:
-            sources = math.ceil(sources / self._fan_in)
-            merged, partitions = sources == 1, max(sources, min(self._tasks, self._parallelism))
-            totals = _merge_sources(totals, partitions, self._fan_in, finish if merged else None, precision)
-        return {tuple(row["key"]): np.frombuffer(row["sums"], precision) for row in totals.toArrow().to_pylist()}
+            for batch in batches:
+                for lane, block in zip(batch["lane"].to_pylist(), _read_blocks([batch], record), strict=True):
+                    parts = (_sums_row(*part) for part in emitters[lane](*block))
+                    yield from finished(parts) if finish and is_whole else parts
+
+        if len(emitters) not in self._in_lanes:
+            lanes = [self._blocks.withColumn("lane", F.lit(lane)) for lane in range(len(emitters))]
+            self._in_lanes[len(lanes)] = union_all(*lanes)
+        totals = self._in_lanes[len(emitters)].mapInArrow(run, _SUMS)
+        if not is_whole:
+            totals = _add_up(totals, self._tasks, self._fan_in)
+            totals = totals.mapInArrow(finished, _SUMS) if finish else totals
+        return dict(_read_sums(totals.toArrow().to_batches()))
 
     def update(self, change: Callable[[int, np.ndarray], np.ndarray]) -> None:
         """Replace every block by `change(shard, records)`."""
@@ -178,5 +146,5 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_block(shard, change(shard, records)) for shard, records in _read_blocks(batches, record))
 
-        self._blocks = checkpoint(earlier.mapInArrow(run, _BLOCKS)).persist()
+        self._hold(earlier.mapInArrow(run, _BLOCKS))
         earlier.unpersist()

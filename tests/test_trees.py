@@ -10,6 +10,7 @@ from destirank.ml.forest import ForestClassifier
 from destirank.ml.gini import GiniTree
 from destirank.ml.shards import Shards
 from destirank.ml.trees import BINS, bin_edges, to_bins
+from destirank.runtime.bounded import BROADCAST_SETTING
 from destirank.runtime.session import map_concurrently
 from tests.support import clustered_points, column_by_id, points_table
 
@@ -83,6 +84,15 @@ def test_the_forest_is_the_same_wherever_trunks_end(data, branch_rows):
     np.testing.assert_allclose(column_by_id(model.transform(rows), "probability"), expected.mean(axis=0), atol=1e-6)
 
 
+def test_the_forest_votes_alike_in_groves_of_any_size(data, settings):
+    rows, _, _ = data
+    model = ForestClassifier(trees=5, depth=8, branch_rows=500).fit(rows)
+    in_one_grove = column_by_id(model.transform(rows), "probability")
+    for grove_bytes in (3_000, 1):
+        settings({BROADCAST_SETTING: grove_bytes})
+        np.testing.assert_array_equal(column_by_id(model.transform(rows), "probability"), in_one_grove)
+
+
 def boost_in_sequence(bins: np.ndarray, labels: np.ndarray, rounds: int, depth: int) -> np.ndarray:
     """Textbook boosting, one finished tree after another, at rate 0.2."""
     truth = np.eye(3)[labels]
@@ -128,6 +138,16 @@ def test_overlapping_trees_reach_the_same_loss_on_one_shard_or_many(spark, data)
     assert one == pytest.approx(loss(boost_in_sequence(bins, labels, 20, 3)), rel=0.03)
 
 
+def test_boosted_models_that_share_rows_each_leave_out_their_own_fold(spark):
+    (points, labels), folds = clustered_points(1_500, width=3), np.arange(1_500) // 500
+    rows = points_table(spark, points, labels, folds=folds)
+    bins = to_bins(points, bin_edges(TrainingSet.of(rows, [ALL_ROWS])))
+    model = BoostingClassifier(rounds=18, depth=1).fit_folds(rows, [0, 1, 2])
+    for fold in range(3):
+        found, own = column_by_id(model.transform(rows.withColumn("fold", F.lit(fold))), "probability"), folds != fold
+        np.testing.assert_allclose(found[own], boost_in_sequence(bins[own], labels[own], 18, 1), atol=1e-4)
+
+
 def test_without_overlap_boosting_is_the_textbook_one_at_depth_six(spark):
     points, labels = clustered_points(4_000, width=3)
     rows = points_table(spark, points, labels)
