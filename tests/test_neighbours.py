@@ -1,7 +1,10 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from destirank.operators.approximate_neighbours import approximate_neighbours
+from destirank.operators.cell_index import CellIndex
 from destirank.operators.neighbours import nearest_neighbours, neighbour_rows, without_spare_copies
 from destirank.operators.sparse_points import SparsePoints
 from destirank.queries.approximate import approx_nearest_users
@@ -50,6 +53,18 @@ def test_with_fewer_candidates_than_k_all_are_returned(spark):
     assert approximate_neighbours(rows.limit(2), rows).count() == 12
 
 
+def test_cells_are_divided_until_all_are_small_and_hold_every_point_once(spark):
+    points = np.random.default_rng(0).normal(size=(1_500, 4)) + [50, 0, 0, 0]
+    rows = points_table(spark, points)
+    index = CellIndex.build(rows, SparsePoints.fit(rows), leaf_rows=200)
+    members = index.members.collect()
+    leaves = {cell.cell: cell.size for level in index.levels for cell in level.where("is_leaf").collect()}
+    assert len(index.levels) >= 3
+    assert sorted(int(member.id) for member in members) == list(range(1_500))
+    assert Counter(member.path[-1] for member in members) == leaves
+    assert max(leaves.values()) <= 200
+
+
 def test_recall_holds_when_cells_are_divided_and_a_third_are_copies(spark):
     rng = np.random.default_rng(0)
     indicators = np.hstack([np.eye(size)[rng.integers(size, size=3_400)] for size in (4, 7, 12)])
