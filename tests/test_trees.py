@@ -9,7 +9,7 @@ from destirank.ml.boosting import BoostingClassifier
 from destirank.ml.forest import ForestClassifier
 from destirank.ml.gini import GiniTree
 from destirank.ml.shards import Shards
-from destirank.ml.trees import BINS, bin_edges, to_bins
+from destirank.ml.trees import BINS, MAX_BINS, bin_edges, to_bins
 from destirank.runtime.bounded import BROADCAST_SETTING
 from destirank.runtime.session import map_concurrently
 from tests.support import clustered_points, column_by_id, points_table
@@ -32,6 +32,18 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
     assert np.bincount(bins[:, 0]).max() == 100
 
 
+@pytest.mark.parametrize("classifier", [ForestClassifier(trees=5, depth=1), BoostingClassifier(rounds=1, depth=1)])
+def test_more_bins_reach_a_threshold_that_few_bins_miss(spark, classifier):
+    values = np.arange(2_000) % 100
+    rows = points_table(spark, values[:, None].astype(float), (values >= 48).astype(int))
+
+    def mistakes(bins: int) -> int:
+        return classifier.using(bins=bins).fit(rows).transform(rows).where("prediction != label").count()
+
+    few, many = map_concurrently(spark, mistakes, [4, MAX_BINS])
+    assert few > many == 0
+
+
 def test_sums_over_shards_are_complete_at_any_fan_in_and_without_their_cache(spark):
     rows = spark.range(1_000).withColumn("shard", (F.col("id") % 23).cast("int"))
 
