@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from destirank.ml import forest
 from destirank.ml.base import ALL_ROWS, TrainingSet, softmax
 from destirank.ml.boosting import BoostingClassifier
 from destirank.ml.forest import ForestClassifier
@@ -96,6 +97,16 @@ def test_the_forest_is_the_same_wherever_trunks_end(data, branch_rows):
     np.testing.assert_allclose(column_by_id(model.transform(rows), "probability"), expected.mean(axis=0), atol=1e-6)
 
 
+def test_trees_that_share_a_task_share_its_rows(spark, data, monkeypatch):
+    rows, _, _ = data
+    dealt, union_all = [], forest.union_all
+    monkeypatch.setattr(forest, "union_all", lambda *parts: dealt.extend(parts) or union_all(*parts))
+    ForestClassifier(trees=60, depth=4).fit(rows)
+    parcels = union_all(*[part for part in dealt if "bundle" in part.columns]).collect()
+    copies = sum(len(parcel.rows) for parcel in parcels) / (900 * (9 + 4))
+    assert 1 <= copies <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_the_forest_votes_alike_in_groves_of_any_size(data, settings):
     rows, _, _ = data
     model = ForestClassifier(trees=5, depth=8, branch_rows=500).fit(rows)
