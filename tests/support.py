@@ -9,10 +9,13 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from destirank.runtime.arrays import to_lists
 from destirank.runtime.session import map_concurrently
+from destirank.schema import TABLES
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -77,6 +80,14 @@ def read_csv_files(folder: Path) -> list[list[list[str]]]:
     return [list(csv.reader(io.StringIO(file.read_text("utf-8")))) for file in sorted(folder.glob("*.csv"))]
 
 
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
+    """Write input tables from tuples, or from dictionaries that leave out their nulls."""
+    for name, rows in tables.items():
+        records = [row if isinstance(row, dict) else dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def points_table(spark: SparkSession, points: np.ndarray, labels=None, folds=None) -> DataFrame:
     """(id, fold, label, features) rows whose ids sort like their row numbers."""
     blank = np.zeros(len(points))

@@ -4,10 +4,7 @@ import math
 import os
 from datetime import datetime
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from destirank.plans import event_log
 from destirank.plans.deliveries import load_files
@@ -15,7 +12,7 @@ from destirank.queries import building_blocks, evaluation, events, features, mod
 from destirank.schema import TABLES
 from destirank.sources.deliveries import SESSION_FILES, read_lines
 from destirank.sources.tables import Inputs
-from tests.support import assert_same_rows, check_each
+from tests.support import assert_same_rows, check_each, write_tables
 
 THIRD_PLACE = 1 / math.log2(4)
 SECOND_PLACE = 1 / math.log2(3)
@@ -92,24 +89,18 @@ EXPECTED = {
     building_blocks.attach_features: [("NULL", 0), ("c", 1)],
     building_blocks.ndcg_evaluator: [("m", (1 + SECOND_PLACE) / 2), ("n", (THIRD_PLACE + 1) / 2)],
     evaluation.accuracy_and_confusion: [
-        (
-            "m", 0, 0, "US", "US", 1, 0.5
-        ), ("m", 1, 0, "FR", "US", 1, 0.5), ("n", 0, 1, "US", "FR", 1, 0.5), ("n", 1, 1, "FR", "FR", 1, 0.5)
+        ("m", 0, 0, "US", "US", 1, 0.5),
+        ("m", 1, 0, "FR", "US", 1, 0.5),
+        ("n", 0, 1, "US", "FR", 1, 0.5),
+        ("n", 1, 1, "FR", "FR", 1, 0.5),
     ],
     features.encode_labels: [("a", 1, "US"), ("b", 0, "FR")],
 }
 
 
-def _write(folder, tables: dict[str, list]) -> str:
-    for name, rows in tables.items():
-        records = [row if isinstance(row, dict) else dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    return _write(tmp_path_factory.mktemp("by-hand"), ROWS)
+    return write_tables(tmp_path_factory.mktemp("by-hand"), ROWS)
 
 
 def test_queries_give_the_rows_worked_out_by_hand(spark, folder):
@@ -133,14 +124,15 @@ def test_mirrored_models_are_blended_evenly(spark, folder):
 def test_a_blend_weighs_each_model_by_the_users_that_only_it_explains(spark, tmp_path):
     lists = {"m": [1.0, 0.0], "n": [0.0, 1.0], "useless": [0.1, 0.1]}
     scores = [(str(user), model, 0, int(user == 0), own) for user in range(4) for model, own in lists.items()]
-    row = models.blend_stored_models(spark, _write(tmp_path, {"class_scores": scores, "class_names": []})).first()
+    folder = write_tables(tmp_path, {"class_scores": scores, "class_names": []})
+    row = models.blend_stored_models(spark, folder).first()
     assert row.weights == pytest.approx([0.75, 0.25, 0], abs=1e-3)
     assert row.loss == pytest.approx(-0.75 * math.log(0.75) - 0.25 * math.log(0.25), abs=2e-4)
 
 
 def test_a_family_of_twenty_thousand_values_is_spread_over_several_tables(spark, tmp_path):
     log = [(f"u{value % 2}", f"{value:05d}", "t", "d", "v", 1.0) for value in range(20_000)]
-    rows = event_log.spread_families(Inputs(spark, _write(tmp_path, {"sessions": log})), f"{tmp_path}/out")
+    rows = event_log.spread_families(Inputs(spark, write_tables(tmp_path, {"sessions": log})), f"{tmp_path}/out")
     expected = [("action", "u0", [1, 0] * 10_000, 10_000), ("action", "u1", [0, 1] * 10_000, 10_000)]
     assert_same_rows(rows.where("family = 'action'"), expected)
     last = spark.read.parquet(f"{tmp_path}/out/columns").where("value = '19999'")
