@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,11 @@ class Packing:
 
 
 def _stretches(docs: DataFrame, tokenizer_path: str | None, packing: Packing, text: str, key: str) -> DataFrame:
-    """The ids of every document in stretches of at most one sequence. `repeat` tells rows with one id apart."""
+    """The ids of every document in stretches of at most one sequence.
+
+    `repeat` numbers only rows that agree in both id and text. They are interchangeable, so a retried task gives
+    the same stretches in whatever order it meets its rows.
+    """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path, packing.memo_words)
     end, seen = pack_ids([packing.end_id]), Counter()
 
@@ -94,10 +99,10 @@ def _stretches(docs: DataFrame, tokenizer_path: str | None, packing: Packing, te
         encode, rows = tokenizer().encode, []
         for row, (content, doc_id) in enumerate(zip(as_bytes(texts), keys.to_pylist(), strict=True)):
             ids = encode(content) + end
-            n_tokens = len(ids) // ID_BYTES
-            seen[doc_id] += 1
+            n_tokens, document = len(ids) // ID_BYTES, (doc_id, xxhash.xxh3_128_intdigest(content))
+            seen[document] += 1
             for start in range(0, n_tokens, packing.capacity):
-                rows.append((row, seen[doc_id], start, n_tokens, _part(ids, start, packing.capacity)))
+                rows.append((row, seen[document], start, n_tokens, _part(ids, start, packing.capacity)))
         owners, *values = map(list, zip(*rows, strict=True))
         yield pa.record_batch([keys.take(owners), *values], ["doc_id", "repeat", "start", "doc_tokens", "ids"])
 
@@ -122,14 +127,15 @@ def pack_documents(
     A document is its ids and then `end_id`, so a null or empty text is one token. A piece is `length` of them,
     after the first `start`, at `offset` in its sequence; `ids` holds them as unsigned 32-bit little-endian
     numbers. Every id lies in exactly one piece, however long its document. Every row is packed, repeated or
-    without an id, and other columns are ignored. With unique ids the result does not depend on partitioning.
+    without an id, and other columns are ignored. The order of the rows never matters, and their partitioning
+    only if some agree in both id and text.
     """
     # A token stands for at least one byte, so this errs towards small pools.
     most_stretches = F.sum(1 + F.floor(F.octet_length(or_else(column(text), "")) / packing.capacity))
     pools = math.ceil((docs.select(most_stretches).first()[0] or 1) / packing.pool_size)
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")])
+        pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
         ids, starts, number = pool["ids"].to_pylist(), pool["start"].to_pylist(), pool["pool"][0].as_py()
         pieces = packing.place([len(each) // ID_BYTES for each in ids])
         items = [piece.item for piece in pieces]
@@ -145,7 +151,7 @@ def pack_documents(
         return pa.table(columns)
 
     stretches = _stretches(docs, tokenizer_path, packing, text, key)
-    pooled = stretches.withColumn("pool", F.pmod(F.xxhash64("doc_id", "repeat", "start"), pools))
+    pooled = stretches.withColumn("pool", F.pmod(F.xxhash64("doc_id", "repeat", "start", "ids"), pools))
     numbers = ", ".join(f"{name} bigint" for name in ("start", "length", "doc_tokens", "sequence_id", "offset"))
     return pooled.groupBy("pool").applyInArrow(pack, f"doc_id {dict(pooled.dtypes)['doc_id']}, {numbers}, ids binary")
 

@@ -74,6 +74,13 @@ def test_partitioning_does_not_change_the_packing(spark):
     assert bag(spread) == bag(together)
 
 
+def test_a_retry_that_meets_repeated_ids_in_another_order_packs_alike(spark):
+    docs = documents(spark, [(None if n % 2 else 7, prose(n % 25, 30 + n % 25)) for n in range(90)]).coalesce(1)
+    orders = docs.sortWithinPartitions("text"), docs.sortWithinPartitions("text", ascending=False)
+    rising, falling = (pack_documents(rows, packing=Packing(128, pool_size=40)).collect() for rows in orders)
+    assert bag(rising) == bag(falling)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def piece(sequence: int, offset: int, *ids: int) -> tuple:
         return sequence, offset, len(ids), np.array(ids, "<u4").tobytes()
