@@ -85,6 +85,24 @@ def likeness(left: Column, right: Column) -> Column:
     return or_else(F.try_divide(F.size(shared), F.size(either)), 1.0)
 
 
+def matches(left: Column, right: Column) -> Column:
+    """Where two texts agree: for each hash that both kept, its first `left` and `right` position; by the left one.
+
+    Both fingerprints are sorted together so that those two entries become neighbours. Repeats are never paired out.
+    """
+
+    def entries(fingerprint: Column, sign: int) -> Column:
+        return F.transform(fingerprint, lambda kept: F.struct(kept.hash, (sign * (kept.position + 1)).alias("place")))
+
+    def match(first: Column, second: Column) -> Column:
+        positions = F.struct((-first.place - 1).alias("left"), (second.place - 1).alias("right"))
+        return F.when((first.hash == second.hash) & (first.place < 0) & (second.place > 0), positions)
+
+    merged = F.sort_array(F.concat(entries(left, -1), entries(right, 1)))
+    found = let(merged, lambda bound: F.zip_with(bound, F.slice(bound, 2, F.size(bound)), match))
+    return F.sort_array(F.array_compact(found))
+
+
 def written(fingerprint: Column | str) -> Column:
     """A fingerprint as text: `hash:position`, the hash in hexadecimal, joined by commas."""
     entries = F.transform(

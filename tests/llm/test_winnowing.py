@@ -4,8 +4,8 @@ import string
 import pytest
 import xxhash
 
-from destirank.llm.winnowing import Winnowing, fingerprint_documents, written
-from tests.llm.support import ODD_ROWS, assert_extras_survive, bag, documents, prose
+from destirank.llm.winnowing import Winnowing, fingerprint_documents, matches, written
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, assert_extras_survive, bag, documents, prose
 from tests.support import plan_of
 
 _WORD = re.compile(rf"[^\s{re.escape(string.punctuation)}぀-鿿]+|[぀-鿿]", re.ASCII)
@@ -49,6 +49,22 @@ def test_twelve_shared_words_are_always_found_at_their_positions(spark):
         assert row.near_quote == 1 / len({each.hash for each in row.fingerprint})
 
 
+def test_matches_give_the_first_positions_of_every_shared_hash(spark):
+    passage = prose(1, 60)
+    pairs = [
+        (f"{prose(2, 30)} {passage} {passage}", f"{prose(3, 7)} {passage}"),
+        (prose(4, 50), prose(5, 50)),
+        *((text, text) for text in ODD_TEXTS),
+    ]
+    rows = fingerprint_documents(spark.createDataFrame(pairs, "text string, other string"), {"other": "other"})
+    found = rows.withColumn("matches", matches(rows.fingerprint, rows.other_fingerprint)).collect()
+    for row in found:
+        left, right = dict(reversed(row.fingerprint)), dict(reversed(row.other_fingerprint))
+        assert list(map(tuple, row.matches)) == sorted((left[each], right[each]) for each in left.keys() & right.keys())
+    assert {each.left - each.right for each in found[0].matches} == {23}
+    assert found[1].matches == []
+
+
 def test_likeness_runs_from_unrelated_to_equal(spark):
     pairs = [(prose(1, 50), prose(1, 50)), (prose(1, 50), prose(2, 50)), (None, ""), ("word", None)]
     rows = fingerprint_documents(spark.createDataFrame(pairs, "text string, other string"), {"other": "other"})
