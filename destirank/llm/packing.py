@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from destirank.functions.columns import column, or_else
-from destirank.llm.texts import as_bytes, flat_map_texts
-from destirank.llm.tokenizer import ID_BYTES, MEMO_WORDS, pack_ids, share_tokenizer
+from destirank.llm.texts import flat_map_texts
+from destirank.llm.tokenizer import ID_BYTES, pack_ids, share_tokenizer
 
 
 class Placement(NamedTuple):
@@ -38,8 +38,7 @@ class Packing:
 
     n tokens cost `linear_cost * n + quadratic_cost * n**2`; the default ratio is that of a transformer of width
     1,024. No document is cut to fill a gap of less than `min_gap`. A pool holds about `pool_size` documents,
-    or sequence-long stretches of longer ones, which bounds the memory of a task. `memo_words` trades a worker's
-    memory against the time for encoding, and changes no result.
+    or sequence-long stretches of longer ones, which bounds the memory of a task.
     """
 
     capacity: int = 2048
@@ -48,7 +47,6 @@ class Packing:
     quadratic_cost: float = 1 / (6 * 1024)
     min_gap: int = 16
     pool_size: int = 4096
-    memo_words: int = MEMO_WORDS
 
     def cost(self, length: int) -> float:
         return self.linear_cost * length + self.quadratic_cost * length**2
@@ -89,17 +87,17 @@ class Packing:
 def _stretches(docs: DataFrame, tokenizer_path: str | None, packing: Packing, text: str, key: str) -> DataFrame:
     """The ids of every document in stretches of at most one sequence.
 
-    `repeat` numbers only rows that agree in both id and text. They are interchangeable, so a retried task gives
+    `repeat` numbers only rows that agree in id and tokens. They are interchangeable, so a retried task gives
     the same stretches in whatever order it meets its rows.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path, packing.memo_words)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     end, seen = pack_ids([packing.end_id]), Counter()
 
     def cut(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
-        encode, rows = tokenizer().encode, []
-        for row, (content, doc_id) in enumerate(zip(as_bytes(texts), keys.to_pylist(), strict=True)):
-            ids = encode(content) + end
-            n_tokens, document = len(ids) // ID_BYTES, (doc_id, xxhash.xxh3_128_intdigest(content))
+        rows = []
+        for row, (encoded, doc_id) in enumerate(zip(tokenizer().encode_many(texts), keys.to_pylist(), strict=True)):
+            ids = encoded + end
+            n_tokens, document = len(ids) // ID_BYTES, (doc_id, xxhash.xxh3_128_intdigest(ids))
             seen[document] += 1
             for start in range(0, n_tokens, packing.capacity):
                 rows.append((row, seen[document], start, n_tokens, _part(ids, start, packing.capacity)))
@@ -128,7 +126,7 @@ def pack_documents(
     after the first `start`, at `offset` in its sequence; `ids` holds them as unsigned 32-bit little-endian
     numbers. Every id lies in exactly one piece, however long its document. Every row is packed, repeated or
     without an id, and other columns are ignored. The order of the rows never matters, and their partitioning
-    only if some agree in both id and text.
+    only if some agree in id and tokens.
     """
     # A token stands for at least one byte, so this errs towards small pools.
     most_stretches = F.sum(1 + F.floor(F.octet_length(or_else(column(text), "")) / packing.capacity))

@@ -7,9 +7,15 @@ from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
+from destirank.llm.merges import SIMPLE_WORD, Merges
+from destirank.llm.texts import Words, as_bytes, to_numpy
+
 ID_BYTES = 4
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -77,11 +83,12 @@ class _WordIds(dict):
 class Tokenizer:
     """Encodes and decodes exactly as the tokenizers library does, with no truncation, padding or framing tokens."""
 
-    def __init__(self, definition: str, word_by_word: bool, memo_words: int = MEMO_WORDS):
+    def __init__(self, definition: str, word_by_word: bool, merges: Merges | None = None):
+        self._merges = merges if word_by_word else None
         self._library = tokenizers.Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._ids_of_word = _WordIds(self._library, memo_words).__getitem__ if word_by_word else None
+        self._ids_of_word = _WordIds(self._library, MEMO_WORDS).__getitem__ if word_by_word else None
         added = self._library.get_added_tokens_decoder().values()
         self.longest_added_token = max((len(token.content.encode()) for token in added), default=0)
 
@@ -90,19 +97,31 @@ class Tokenizer:
             return b"".join(map(self._ids_of_word, text.split()))
         return pack_ids(self._library.encode(text.decode(), add_special_tokens=False).ids)
 
+    def encode_many(self, texts: pa.Array) -> list[bytes]:
+        """`encode` for each of the `texts`. Their distinct simple words are merged together, which is far cheaper."""
+        if self._merges is None or not len(texts):
+            return list(map(self.encode, as_bytes(texts)))
+        words = Words.of(texts)
+        is_short = to_numpy(pc.binary_length(words.vocabulary)) <= _MAX_WORD_BYTES
+        is_simple = is_short & to_numpy(pc.match_substring_regex(words.vocabulary, SIMPLE_WORD))
+        others = pa.array(map(self.encode, as_bytes(words.vocabulary.filter(~is_simple))), pa.binary())
+        encoded = pa.concat_arrays([others, self._merges.encode(words.vocabulary.filter(is_simple))])
+        places = np.where(is_simple, len(others) + np.cumsum(is_simple), np.cumsum(~is_simple)) - 1
+        by_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(words.total())), encoded.take(places[words.codes]))
+        return pc.binary_join(by_text, b"").to_pylist()
+
     def decode(self, ids: list[int]) -> str:
         return self._library.decode(ids, skip_special_tokens=False)
 
 
-def share_tokenizer(
-    spark: SparkSession, path: str | None = None, memo_words: int = MEMO_WORDS
-) -> Callable[[], Tokenizer]:
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], Tokenizer]:
     """Broadcast a tokenizer file. The function returned gives the tokenizer inside a task.
 
     Only the application needs the file. Without a `path` it is `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
-    arguments = definition, _encodes_word_by_word(json.loads(definition)), memo_words
+    parsed = json.loads(definition)
+    arguments = definition, _encodes_word_by_word(parsed), Merges.of(parsed["model"])
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def load() -> Tokenizer:
