@@ -1,7 +1,6 @@
 """Byte-pair merging of many words at once, for a tokenizer that marks the ends of words."""
 
-from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -32,8 +31,7 @@ def _byte_symbols() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
-@dataclass(frozen=True)
-class Merges:
+class Merges(NamedTuple):
     """The id of each byte inside a run and at its end; and by rank, the pairs of ids that merge and their results."""
 
     inner: np.ndarray

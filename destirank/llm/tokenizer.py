@@ -121,14 +121,15 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[]
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
     parsed = json.loads(definition)
-    arguments = definition, _encodes_word_by_word(parsed), Merges.of(parsed["model"])
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
+    arguments, merges = (definition, _encodes_word_by_word(parsed)), Merges.of(parsed["model"])
+    # Executors need not have this package, so a broadcast holds none of its classes.
+    shared = spark.sparkContext.broadcast({"arguments": arguments, "merges": merges and tuple(merges)})
 
     def load() -> Tokenizer:
         # A worker keeps a broadcast value between tasks, and so the words it has learned.
         state = shared.value
         if "loaded" not in state:
-            state["loaded"] = Tokenizer(*state["arguments"])
+            state["loaded"] = Tokenizer(*state["arguments"], state["merges"] and Merges(*state["merges"]))
         return state["loaded"]
 
     return load

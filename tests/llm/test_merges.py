@@ -1,6 +1,8 @@
 import json
+import pickle
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from destirank.llm.merges import SIMPLE_WORD, Merges
-from destirank.llm.tokenizer import Tokenizer, pack_ids
+from destirank.llm.tokenizer import Tokenizer, pack_ids, share_tokenizer
 from tests.llm.support import ODD_TEXTS, prose, tokenizer_file
 
 SIMPLE_CHARACTERS = [char for char in map(chr, range(0x10000)) if re.fullmatch(SIMPLE_WORD, char)]
@@ -44,5 +46,11 @@ def test_arbitrary_batches(assert_encoded_as_by_the_library, texts):
     assert_encoded_as_by_the_library(texts)
 
 
+def test_the_broadcast_can_be_read_by_executors_without_this_package():
+    spark = Mock()
+    share_tokenizer(spark)
+    assert b"destirank" not in pickle.dumps(spark.sparkContext.broadcast.call_args.args)
+
+
 def test_a_tokenizer_without_word_ends_is_left_to_the_library():
     assert Merges.of(json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8"))["model"]) is None
