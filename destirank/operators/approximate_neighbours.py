@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from destirank.operators.cell_index import CellIndex
+from destirank.operators.cell_index import CellIndex, visitors_by_cell
 from destirank.operators.neighbours import (
     HITS,
     NEIGHBOURS,
@@ -21,23 +21,26 @@ from destirank.operators.neighbours import (
     neighbour_rows,
     search_cells,
     search_tile,
-    tile_rows,
+    tile_capacity,
+    tile_queries,
+    with_radius,
     without_spare_copies,
 )
 from destirank.operators.sparse_points import SparsePoints
+from destirank.operators.tiles import Side
 from destirank.runtime.bounded import broadcast_if_small, small_table
 from destirank.runtime.scratch import materialize
 
 
 def _true_paths(probes: DataFrame, index: CellIndex, k: int) -> DataFrame:
     """(id, path): where in the index each true neighbour of each probe lies."""
-    asking = index.form.with_features(probes.toArrow())
+    asking, form = probes.toArrow(), index.form
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from search_tile(asking, pa.Table.from_batches([batch]), k).to_batches()
+            yield from search_tile(asking, pa.Table.from_batches([batch]), form, k).to_batches()
 
-    hits = index.members.select("fold", "id", "label", "features").mapInArrow(scan, HITS)
+    hits = index.members.select("fold", "id", "label", "point").mapInArrow(scan, HITS)
     truth = materialize(neighbour_rows(closest(hits, k)).select("id", "neighbour_id"))
     paths = index.members.select(F.col("id").alias("neighbour_id"), "path")
     return materialize(paths.join(broadcast_if_small(truth), "neighbour_id").select("id", "path"))
@@ -56,6 +59,29 @@ def _budgets(probes: DataFrame, index: CellIndex, k: int, recall: float) -> list
     return budgets
 
 
+def _search_leaves(
+    queries: DataFrame, choices: DataFrame, index: CellIndex, k: int, queries_per_tile: int, members_per_tile: int
+) -> DataFrame:
+    """`HITS` among the members of the chosen leaves.
+
+    A query goes first to the district of its nearest leaf. The others then return only what can improve on that.
+    """
+    is_home = F.col("district") == F.first("district").over(Window.partitionBy("id").orderBy("seen"))
+    by_district = choices.withColumn("is_home", is_home).groupBy("id", "district", "is_home")
+    visits = materialize(by_district.agg(F.collect_list("cell").alias("cells")))
+    members = index.members_by_district().select("district", "cell", "fold", "id", "label", "point")
+
+    def search(asking: DataFrame, wanted: DataFrame) -> DataFrame:
+        sides = Side(wanted.join(asking, "id"), "id", queries_per_tile), Side(members, "id", members_per_tile)
+        return search_cells(*sides, "district", index.form, k, visitors_by_cell)
+
+    first, elsewhere = closest(search(queries, visits.where("is_home")), k), visits.where("NOT is_home")
+    if elsewhere.isEmpty():
+        return first
+    first = materialize(first)
+    return closest(search(with_radius(queries.drop("radius"), first, k), elsewhere).unionByName(first), k)
+
+
 def approximate_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -76,12 +102,16 @@ def approximate_neighbours(
 
     form = SparsePoints.fit(candidates)
     queries = materialize(queries.select(F.lit(0).alias("fold"), "id", F.lit(math.inf).alias("radius"), form.packed()))
-    candidates = candidates.select(F.lit(1).alias("fold"), "id", "label", "features", form.packed())
-    index = CellIndex.build(without_spare_copies(candidates, k), form, max(cell_rows, k))
+    candidates = candidates.select(F.lit(1).alias("fold"), "id", "label", form.packed())
+    candidates = materialize(without_spare_copies(candidates, k))
+    count, capacity = tile_capacity(candidates)
+    # Districts are uneven, so they are planned to fill only two thirds of a tile.
+    districts = math.ceil(1.5 * count / capacity)
+    index = CellIndex.build(candidates, form, max(cell_rows, k), districts)
     budgets = _budgets(materialize(queries.orderBy(F.xxhash64("id")).limit(probe_queries)), index, k, recall)
 
     choices = index.at_root(queries)
     for level, budget in enumerate(budgets):
         choices = index.descend(queries, choices, level, budget)
-    rows_per_tile = tile_rows(queries.count() * budgets[-1], form.width, spark.sparkContext.defaultParallelism)
-    return neighbour_rows(closest(search_cells(choices.join(queries, "id"), index.members, form, k, rows_per_tile), k))
+    even_share = queries.count() * districts / spark.sparkContext.defaultParallelism
+    return neighbour_rows(_search_leaves(queries, choices, index, k, tile_queries(even_share, capacity, k), capacity))

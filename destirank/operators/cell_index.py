@@ -3,9 +3,13 @@
 After standardising, a point's largest coordinate is its most unusual trait, and near points tend to share it.
 The top cells group points by that trait and by their length. A cell that is still large is divided in the same
 way, by the coordinate in which a point departs most from the cell's centre, and so on down.
+
+A query asks many small cells, most of them of short points. Cells of a similar mean length therefore form a
+*district*, and a query is shuffled once to each district that it needs, with the list of its cells there.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,61 +20,89 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from destirank.functions.columns import constant_list
 from destirank.functions.ranking import top_label
 from destirank.operators.columns import union_all
 from destirank.operators.joins import join_lookup
 from destirank.operators.neighbours import length
 from destirank.operators.sparse_points import SparsePoints
 from destirank.operators.tiles import Side, cogroup_in_tiles
-from destirank.runtime.arrays import chunks, to_matrix
+from destirank.runtime.arrays import chunks, flat, group_members, to_matrix
 from destirank.runtime.scratch import materialize
 
 _ROOT = 0
 _RINGS = 12
 _FAN_OUT = 16
 _TILE_VALUES = 2**22
+_TILE_QUERIES = 2**15
+
+# Centres are far fewer than points, so on the way down a task takes those of several districts.
+_DISTRICTS_PER_REGION = 4
 
 # Only points that differ by no more than rounding get this deep. They stay together in one cell.
 _MAX_LEVELS = 64
 
-_CHOICES = "id string, cell bigint, size bigint, is_leaf boolean, gap double"
+_CHOICES = "id string, cell bigint, size bigint, is_leaf boolean, district int, gap double"
 
 
-def _departure() -> Column:
+def _departure(form: SparsePoints) -> Column:
     """The coordinate and the direction in which each point is farthest from its `centre`, as one number."""
 
     @F.arrow_udf("bigint")
-    def farthest(features: pa.Array, centre: pa.Array) -> pa.Array:
-        offsets = to_matrix(features) - to_matrix(centre)
-        return pa.array(np.hstack([offsets, -offsets]).argmax(axis=1))
+    def farthest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for point, centre in batches:
+            for part in chunks(len(point), form.block_rows):
+                offsets = form.dense(point[part]) - to_matrix(centre[part])
+                yield pa.array(np.hstack([offsets, -offsets]).argmax(axis=1))
+
+    return farthest("point", "centre")
+
 
-    return farthest("features", "centre")
+def _region() -> Column:
+    return F.floor(F.col("district") / _DISTRICTS_PER_REGION).alias("region")
 
 
-def _describe(members: DataFrame, leaf_rows: float) -> DataFrame:
-    """Each cell with its size, its centre and the mean squared length of its members."""
+def _describe(members: DataFrame, form: SparsePoints, leaf_rows: float, borders: Sequence[float]) -> DataFrame:
+    """Each cell with its size, its centre, its members' mean squared length, its district and its parent's region."""
     moments = Summarizer.metrics("count", "mean", "normL2").summary(array_to_vector("features")).alias("of")
-    size, summary = F.col("of.count"), members.groupBy("parent", "cell").agg(moments)
+    keys = "region", "parent", "cell"
+    size, summary = F.col("of.count"), members.select(*keys, form.unpacked()).groupBy(*keys).agg(moments)
     described = {
         "size": size,
         "is_leaf": size <= leaf_rows,
         "centre": vector_to_array("of.mean"),
         "mean_square": length(vector_to_array("of.normL2")) ** 2 / size,
     }
-    return materialize(summary.withColumns(described).drop("of"))
+    district = F.size(F.filter(constant_list(borders, "double"), lambda border: border < F.col("mean_square")))
+    return materialize(summary.withColumns(described).withColumn("district", district).drop("of"))
 
 
-def _nearest_cells(queries: pa.Table, cells: pa.Table, budget: float) -> pa.Table:
-    """`_CHOICES`: each query's nearest cells, until they hold `budget` points."""
-    points, centres, sizes = to_matrix(queries["features"]), to_matrix(cells["centre"]), cells["size"].to_numpy()
+def visitors_by_cell(
+    visits: pa.Table, members: pa.Table, name: str = "cell"
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell in the column `name`, the row numbers of the visits whose `cells` list it and of its members."""
+    wanted, places = visits["cells"].combine_chunks(), dict(group_members(members[name].to_numpy()))
+    owners = np.arange(len(wanted)).repeat(wanted.value_lengths())
+    return ((owners[entries], places[cell]) for cell, entries in group_members(flat(wanted)) if cell in places)
+
+
+def _nearest_cells(visits: pa.Table, cells: pa.Table, form: SparsePoints, budget: float) -> pa.Table:
+    """`_CHOICES`: the nearest children of the cells that each visit lists, until they hold `budget` points."""
+    cells = cells.sort_by("cell")
+    centres, squares, sizes = to_matrix(cells["centre"]), cells["mean_square"].to_numpy(), cells["size"].to_numpy()
     chosen = []
-    for part in chunks(len(points), _TILE_VALUES // len(cells)):
-        gaps = cells["mean_square"].to_numpy() - 2 * points[part] @ centres.T
-        order = np.argsort(gaps, axis=1)
-        row, place = np.nonzero(sizes[order].cumsum(axis=1) - sizes[order] < budget)
-        found = cells.select(["cell", "size", "is_leaf"]).take(order[row, place])
-        found = found.add_column(0, "id", queries["id"].take(row + part.start))
-        chosen.append(found.append_column("gap", pa.array(gaps[row, order[row, place]])))
+    for block in (visits[part] for part in chunks(len(visits), min(form.block_rows, _TILE_VALUES // len(cells)))):
+        points, gaps = form.dense(block["point"]), np.full((len(block), len(cells)), np.inf)
+        for rows, children in visitors_by_cell(block, cells, "parent"):
+            gaps[rows[:, None], children] = squares[children] - 2 * points[rows] @ centres[children].T
+        nearest = []
+        for own in gaps:
+            met = np.flatnonzero(own != np.inf)
+            met = met[np.argsort(own[met])]
+            nearest.append(met[sizes[met].cumsum() - sizes[met] < budget])
+        row, col = np.arange(len(block)).repeat([len(each) for each in nearest]), np.concatenate(nearest)
+        found = cells.select(["cell", "size", "is_leaf", "district"]).take(col)
+        chosen.append(found.add_column(0, "id", block["id"].take(row)).append_column("gap", pa.array(gaps[row, col])))
     return pa.concat_tables(chosen)
 
 
@@ -83,28 +115,38 @@ class CellIndex:
     members: DataFrame
 
     @classmethod
-    def build(cls, points: DataFrame, form: SparsePoints, leaf_rows: int) -> Self:
-        """Index all `points`, which have `features`. Cells of more than `leaf_rows` are divided."""
-        doublings = F.floor(F.log2(length() ** 2 / form.width)) + _RINGS // 2
+    def build(cls, points: DataFrame, form: SparsePoints, leaf_rows: int, districts: int = 1) -> Self:
+        """Index all `points`, which have `features` or a packed `point`. Cells of more than `leaf_rows` are divided."""
+        points = points.select("*", form.unpacked() if "point" in points.columns else form.packed())
+        doublings = F.floor(F.log2(F.col("square") / form.width)) + _RINGS // 2
         top_cell = F.xxhash64(top_label("features"), F.least(F.greatest(doublings, F.lit(0)), F.lit(_RINGS - 1)))
-        start = {"parent": F.lit(_ROOT).cast("bigint"), "cell": top_cell, "path": F.array().cast("array<bigint>")}
-        moving, levels, settled = points.withColumns(start), [], []
+        start = {"region": F.lit(0).cast("bigint"), "parent": F.lit(_ROOT).cast("bigint"), "cell": top_cell}
+        placed = points.withColumn("square", length() ** 2).withColumns(start).drop("features")
+        moving, levels, settled = materialize(placed.withColumn("path", F.array("cell"))), [], []
+        shares = [number / districts for number in range(1, districts)]
+        borders = moving.approxQuantile("square", shares, 1e-3) if shares else []
         while True:
-            moving = materialize(moving.withColumn("path", F.array_append("path", F.col("cell"))))
-            levels.append(_describe(moving, leaf_rows if len(levels) + 1 < _MAX_LEVELS else math.inf))
-            large = levels[-1].where("NOT is_leaf").select("cell", "size", "centre")
+            levels.append(_describe(moving, form, leaf_rows if len(levels) + 1 < _MAX_LEVELS else math.inf, borders))
+            large = levels[-1].where("NOT is_leaf").select("cell", "size", "centre", _region())
             if large.isEmpty():
                 return cls(form, levels, union_all(*settled, moving))
             settled.append(join_lookup(moving, large.select("cell"), ["cell"], "left_anti"))
             ways = F.least(F.ceil(4 * F.col("size") / leaf_rows), F.lit(_FAN_OUT))
             child = F.xxhash64("cell", F.pmod(F.xxhash64("cell", _departure()), ways))
-            divided = join_lookup(moving, large, ["cell"], "inner")
-            moving = divided.withColumns({"parent": F.col("cell"), "cell": child}).drop("size", "centre")
+            divided = join_lookup(moving.drop("region"), large, ["cell"], "inner")
+            divided = divided.withColumns({"parent": F.col("cell"), "cell": child}).drop("size", "centre")
+            moving = materialize(divided.withColumn("path", F.array_append("path", F.col("cell"))))
+
+    def members_by_district(self) -> DataFrame:
+        """The `members` with the `district` of their leaf."""
+        leaves = union_all(*[level.where("is_leaf").select("cell", "district") for level in self.levels])
+        return join_lookup(self.members, leaves, ["cell"], "inner")
 
     @staticmethod
     def at_root(queries: DataFrame) -> DataFrame:
         """The choices that every query begins with."""
-        return queries.select("id", *map(F.lit, (_ROOT, 0, False, 0.0))).toDF("id", "cell", "size", "is_leaf", "gap")
+        root = {"cell": _ROOT, "size": 0, "is_leaf": False, "district": 0, "gap": 0.0}
+        return queries.select("id", *[F.lit(value).alias(name) for name, value in root.items()])
 
     def descend(self, queries: DataFrame, choices: DataFrame, level: int, budget: float = math.inf) -> DataFrame:
         """Replace the cells that the (id, point) `queries` have chosen by their children in `level`.
@@ -117,13 +159,14 @@ class CellIndex:
         def choose(visitors: pa.Table, children: pa.Table) -> pa.Table:
             if not len(visitors) or not len(children):
                 return pa.table({})
-            return _nearest_cells(form.with_features(visitors), children, budget)
+            return _nearest_cells(visitors, children, form, budget)
 
-        visits = choices.where("NOT is_leaf").select("id", F.col("cell").cast("bigint").alias("parent"))
+        cells = F.collect_list(F.col("cell").cast("bigint")).alias("cells")
+        visits = choices.where("NOT is_leaf").groupBy("id", _region()).agg(cells)
         children = cogroup_in_tiles(
-            Side(visits.join(queries.select("id", "point"), "id"), "id", tile_rows),
+            Side(visits.join(queries.select("id", "point"), "id"), "id", min(_TILE_QUERIES, 2 * tile_rows)),
             Side(self.levels[level], "cell", tile_rows),
-            ["parent"],
+            ["region"],
         ).applyInArrow(choose, _CHOICES)
         ranked = children.union(choices.where("is_leaf").select(*children.columns))
         seen = F.sum("size").over(Window.partitionBy("id").orderBy("gap", "cell")) - F.col("size")
