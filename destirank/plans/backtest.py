@@ -9,7 +9,7 @@ from destirank.functions.columns import constant_list
 from destirank.functions.dates import date_parts
 from destirank.functions.ranking import gain_at
 from destirank.ml.base import Classifier
-from destirank.ml.preparation import FeatureMatrix
+from destirank.ml.preparation import CountedLog, FeatureMatrix
 from destirank.ml.spark_ml import LogisticClassifier
 from destirank.plans.prediction import rank
 from destirank.runtime.bounded import collect_model, small_table
@@ -25,8 +25,8 @@ def backtest_by_year(inputs: Inputs, classifier: Classifier | None = None) -> Da
 
     `baseline_ndcg` is that of ranking by the earlier years' destination counts. Users without a year take no part.
     """
-    train, sessions, year_of = inputs["train_users"], inputs["sessions"], date_parts("date_account_created")[0]
-    dated = train.where(year_of.isNotNull())
+    sessions, year_of = CountedLog.of(inputs["sessions"]), date_parts("date_account_created")[0]
+    dated = inputs["train_users"].where(year_of.isNotNull())
     cells = collect_model(dated.groupBy(year_of.alias("year"), DESTINATION).count(), "pairs of year and destination")
 
     def evaluate(year: int) -> tuple:
