@@ -177,3 +177,14 @@ def test_without_overlap_boosting_is_the_textbook_one_at_depth_six(spark):
     bins = to_bins(points, bin_edges(TrainingSet.of(rows, [ALL_ROWS])))
     found = column_by_id(BoostingClassifier(rounds=3, depth=6, overlap=False).fit(rows).transform(rows), "probability")
     np.testing.assert_allclose(found, boost_in_sequence(bins, labels, 3, 6), atol=1e-4)
+
+
+def test_boosted_models_that_fill_the_cores_shuffle_no_histograms(spark, monkeypatch):
+    monkeypatch.setattr("destirank.ml.shards.MAX_SHARD_BYTES", 60_000)
+    monkeypatch.setattr("destirank.ml.shards._add_up", lambda *_, **__: pytest.fail("Histograms were shuffled."))
+    (points, labels), folds = clustered_points(1_600, width=3), np.arange(1_600) // 400
+    rows = points_table(spark, points, labels, folds=folds)
+    model = BoostingClassifier(rounds=3, depth=1).fit_folds(rows, range(4))
+    bins, own = to_bins(points, model.fits.parameters[0]["edges"]), folds != 0
+    found = column_by_id(model.transform(rows.withColumn("fold", F.lit(0))), "probability")
+    np.testing.assert_allclose(found[own], boost_in_sequence(bins[own], labels[own], 3, 1), atol=1e-4)
