@@ -8,7 +8,7 @@ from destirank.operators.aggregates import total_pair_counts
 from destirank.operators.columns import union_all
 from destirank.operators.events import LONG_TAILED_FAMILIES, event_counts, fill_events, frequent_among, value_totals
 from destirank.operators.joins import join_lookup
-from destirank.operators.pivot import COLUMNS_PER_TABLE, WideLayout, count_maps, count_rows
+from destirank.operators.pivot import COLUMNS_PER_TABLE, WideLayout, count_maps, count_rows, restrict_maps
 from destirank.operators.profiling import null_ratio
 from destirank.operators.users import both_cohorts
 from destirank.runtime.bounded import small_table
@@ -105,10 +105,11 @@ def study_event_log(inputs: Inputs, output: str, columns_per_table: int = COLUMN
     frequent = write_table(frequent_among(totals), f"{output}/frequent")
     marked = join_lookup(counts, frequent.select("family", "value", F.lit(True).alias("frequent")), ["family", "value"])
 
-    tables = {"wide": (materialize(count_maps(counts)), _with_totals(counts, SECONDS))}
+    maps = materialize(count_maps(counts))
+    tables = {"wide": (maps, _with_totals(counts, SECONDS))}
     for family in LONG_TAILED_FAMILIES:
-        is_own = F.col("family") == family
-        tables[f"frequent_{family}"] = count_maps(marked.where(is_own & F.col("frequent"))), frequent.where(is_own)
+        own = frequent.where(F.col("family") == family)
+        tables[f"frequent_{family}"] = restrict_maps(maps, own), own
     run_concurrently(
         spark, lambda: _write_wide(output, tables, columns_per_table), lambda: _check_totals(counts, totals)
     )
