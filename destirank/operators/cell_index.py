@@ -132,7 +132,7 @@ class CellIndex:
                 return cls(form, levels, union_all(*settled, moving))
             settled.append(join_lookup(moving, large.select("cell"), ["cell"], "left_anti"))
             ways = F.least(F.ceil(4 * F.col("size") / leaf_rows), F.lit(_FAN_OUT))
-            child = F.xxhash64("cell", F.pmod(F.xxhash64("cell", _departure()), ways))
+            child = F.xxhash64("cell", F.pmod(F.xxhash64("cell", _departure(form)), ways))
             divided = join_lookup(moving.drop("region"), large, ["cell"], "inner")
             divided = divided.withColumns({"parent": F.col("cell"), "cell": child}).drop("size", "centre")
             moving = materialize(divided.withColumn("path", F.array_append("path", F.col("cell"))))
