@@ -1,5 +1,6 @@
-from destirank.operators.events import add_tallies
+from destirank.operators.events import add_tallies, event_counts, settle, tally
 from destirank.runtime.bounded import small_table
+from destirank.schema import SESSIONS
 from tests.support import assert_same_rows, plan_of
 
 
@@ -9,3 +10,17 @@ def test_stored_tallies_are_not_held_in_memory_before_their_shuffle(spark):
     added = add_tallies(small_table(spark, rows, schema))
     assert "Aggregate" not in plan_of(added).split("Exchange")[-1]
     assert_same_rows(added, [("a", "total", "secs_elapsed", 4, 1_200_000), rows[-1]])
+
+
+def test_a_tally_is_counted_in_chunks_and_equals_one_aggregation(spark, settings, monkeypatch):
+    # Events made up for the test.
+    seconds = 0.7, 0.7, -2.25, None, float("nan")
+    events = [(user, "show", None, "show", str(time), time) for time in seconds for user in ("a", None, "NULL", "a")]
+    log = small_table(spark, events, SESSIONS.toDDL())
+    assert "Aggregate" not in plan_of(tally(log))
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    monkeypatch.setattr("destirank.operators.event_chunks._CHUNK_BYTES", 1)
+    for fill_ids in True, False:
+        assert_same_rows(settle(tally(log, fill_ids)), event_counts(log, fill_ids))
+    assert tally(log.limit(0)).isEmpty()
